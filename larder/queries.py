@@ -11,8 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import reports
+from larder.plans import analytics, checks, decode, history, profiles, reports
 from larder.plans.firstload import FirstLoad
+from larder.sources.tables import Sources
 
 # Run date of the monthly ledger queries: the ledger covers the month before it.
 LEDGER_RUN_DATE = dt.date(2024, 3, 15)
@@ -121,3 +122,173 @@ def courier_ledger_order_grain(spark: SparkSession, root: str) -> DataFrame:
 def courier_ledger_all_months(spark: SparkSession, root: str) -> DataFrame:
     """Line-grain ledger backfilled for every month of the history in one pass."""
     return _ledger(spark, root, None, "line")
+
+
+# ---------------------------------------------------------------- history
+def _history_sources(spark: SparkSession, root: str):
+    return Sources(spark, root).read("restaurant_docs")
+
+
+def restaurant_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.restaurant_history(_history_sources(spark, root)).select(
+        "restaurant_id", "restaurant_name", "active_from", "active_to"
+    )
+
+
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.product_history(_history_sources(spark, root)).select(
+        "product_id", "restaurant_id", "product_name", "product_price", "active_from", "active_to"
+    )
+
+
+def restaurant_names_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return history.names_as_of(history.restaurant_history(_history_sources(spark, root)))
+
+
+def current_menu(spark: SparkSession, root: str) -> DataFrame:
+    docs = _history_sources(spark, root)
+    return history.current_menu(history.product_history(docs), history.restaurant_history(docs))
+
+
+def sales_at_order_time(spark: SparkSession, root: str) -> DataFrame:
+    w = FirstLoad(spark, root)
+    lines = decode.chosen_lines(decode.event_lines(w.stg_bonus_events))
+    return history.sales_at_order_time(lines, w.stg_orders, history.product_history(w.src.read("restaurant_docs")))
+
+
+def settlement_report_all_versions(spark: SparkSession, root: str) -> DataFrame:
+    w = FirstLoad(spark, root)
+    docs = w.src.read("restaurant_docs")
+    lines = decode.chosen_lines(decode.event_lines(w.stg_bonus_events))
+    rep = history.settlement_all_versions(lines, w.dm_orders, history.product_history(docs), history.restaurant_history(docs))
+    return rep.rows.select(*reports.SETTLEMENT_COLUMNS)
+
+
+def courier_name_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.courier_name_history(Sources(spark, root).read("courier_feed"))
+
+
+# ---------------------------------------------------------------- analyses
+def order_status_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_status_daily(FirstLoad(spark, root).stg_orders)
+
+
+def order_fulfilment_time(spark: SparkSession, root: str) -> DataFrame:
+    w = FirstLoad(spark, root)
+    return analytics.order_fulfilment_time(w.stg_orders, w.stg_deliveries)
+
+
+def top_dishes_monthly(spark: SparkSession, root: str) -> DataFrame:
+    w = FirstLoad(spark, root)
+    return analytics.top_dishes_monthly(w.fct_product_sales, w.dm_orders)
+
+
+def bonus_balance_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.bonus_balance_daily(FirstLoad(spark, root).stg_bonus_events)
+
+
+def user_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    w = FirstLoad(spark, root)
+    return analytics.user_order_summary(w.stg_orders, w.src.read("user_docs", "object_id"))
+
+
+def rating_distribution_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rating_distribution_monthly(FirstLoad(spark, root).stg_deliveries)
+
+
+def cooking_time_by_restaurant(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cooking_time_by_restaurant(FirstLoad(spark, root).stg_orders)
+
+
+def courier_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.courier_daily_activity(FirstLoad(spark, root).dm_deliveries)
+
+
+def settlement_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.settlement_monthly_rollup(settlement_report(spark, root))
+
+
+def settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    w = FirstLoad(spark, root)
+    return analytics.settlement_reconciliation(
+        reports.settlement_lines(w.fct_product_sales, w.dm_orders, w.dm_restaurants, w.dm_products)
+    )
+
+
+def approx_distinct_users_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_users_daily(FirstLoad(spark, root).stg_orders)
+
+
+def approx_delivery_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    w = FirstLoad(spark, root)
+    return analytics.approx_delivery_time_quantiles(w.stg_orders, w.stg_deliveries)
+
+
+def approx_top_dishes(spark: SparkSession, root: str) -> DataFrame:
+    w = FirstLoad(spark, root)
+    return analytics.approx_top_dishes(decode.chosen_lines(decode.event_lines(w.stg_bonus_events)))
+
+
+# ---------------------------------------------------------------- checks and profiles
+def _staged(w: FirstLoad) -> dict[str, DataFrame]:
+    return {
+        "stg_users": w.stg_users,
+        "stg_restaurants": w.stg_restaurants,
+        "stg_orders": w.stg_orders,
+        "stg_couriers": w.stg_couriers,
+        "stg_deliveries": w.stg_deliveries,
+    }
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return checks.not_null(_staged(FirstLoad(spark, root)))
+
+
+def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    w = FirstLoad(spark, root)
+    return checks.ranges(w.stg_bonus_events, w.stg_bonus_ranks, w.stg_restaurants, w.stg_orders, w.stg_deliveries)
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    w = FirstLoad(spark, root)
+    docs = {t: w.src.read(t, "object_id", "update_ts", "payload") for t in ("user_docs", "restaurant_docs", "order_docs")}
+    return checks.unique(w.stg_bonus_events, w.stg_restaurants, docs)
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return checks.foreign_keys(FirstLoad(spark, root).src)
+
+
+def check_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return checks.payloads(FirstLoad(spark, root).src)
+
+
+def late_events(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.late_events(FirstLoad(spark, root).src.read("bonus_outbox", "id", "event_ts"))
+
+
+def resent_events(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.resent_events(FirstLoad(spark, root).src.read("bonus_outbox"))
+
+
+def stale_exports(spark: SparkSession, root: str) -> DataFrame:
+    src = FirstLoad(spark, root).src
+    return profiles.stale_exports({t: src.read(t, "object_id", "update_ts", "exported_at") for t in ("user_docs", "restaurant_docs", "order_docs")})
+
+
+def repeated_rows_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.repeated_rows_profile(FirstLoad(spark, root).src)
+
+
+def outbox_daily_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.outbox_daily_profile(FirstLoad(spark, root).src.read("bonus_outbox"))
+
+
+def closed_orders_without_sales(spark: SparkSession, root: str) -> DataFrame:
+    w = FirstLoad(spark, root)
+    return profiles.closed_orders_without_sales(w.stg_orders, w.stg_bonus_events)
+
+
+def order_payment_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    w = FirstLoad(spark, root)
+    return profiles.order_payment_mismatch(w.stg_orders, decode.chosen_lines(decode.event_lines(w.stg_bonus_events)))
