@@ -57,10 +57,11 @@ orders_decoded AS (
          coalesce(json_extract_string(payload, '$.restaurant.id'),
                   json_extract_string(json_extract_string(payload, '$.restaurant'), '$.id')) AS restaurant_id,
          TRY_CAST(json_extract_string(payload, '$.date') AS TIMESTAMP) AS order_ts,
+         json_extract_string(payload, '$.date') AS date_text,
          json_extract_string(payload, '$.final_status') AS order_status
   FROM stg_orders_raw),
 dm_orders AS (
-  SELECT o.* FROM orders_decoded o
+  SELECT o.* EXCLUDE (date_text) FROM orders_decoded o
   JOIN dm_users u ON u.user_id = o.user_id
   JOIN dm_restaurants r ON r.restaurant_id = o.restaurant_id
   JOIN dm_timestamps t ON t.ts = o.order_ts),

@@ -38,9 +38,37 @@ def duck_rows(con, sql: str):
     return cols, Counter(tuple(norm(v) for v in row) for row in rel.fetchall())
 
 
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if abs(x - y) > 1e-6 * max(1.0, abs(x), abs(y)):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _pair_floats(missing: Counter, extra: Counter):
+    """Match leftover rows that differ only by float rounding."""
+    extra_rows = list(extra.elements())
+    left = Counter()
+    for row in missing.elements():
+        for i, cand in enumerate(extra_rows):
+            if _close(row, cand):
+                extra_rows.pop(i)
+                break
+        else:
+            left[row] += 1
+    return left, Counter(extra_rows)
+
+
 def assert_same(spark_df, con, sql: str):
     cols, expected = duck_rows(con, sql)
     got = rows_of(spark_df, cols)
     missing = expected - got
     extra = got - expected
+    if missing and len(missing) < 2000:
+        missing, extra = _pair_floats(missing, extra)
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]} (got {sum(got.values())}, want {sum(expected.values())})"
