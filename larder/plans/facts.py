@@ -23,7 +23,11 @@ def sales_fact(stg_events: DataFrame, products_current: DataFrame, dm_orders: Da
         "product_id",
         "reason",
     )
-    chosen = decode.chosen_lines(lines)
+    return resolve_lines(decode.chosen_lines(lines), products_current, dm_orders), rejected
+
+
+def resolve_lines(chosen: DataFrame, products_current: DataFrame, dm_orders: DataFrame) -> Resolved:
+    """Chosen sales lines resolved to current product versions and orders."""
     res = resolve(
         chosen,
         "fct_product_sales",
@@ -45,4 +49,4 @@ def sales_fact(stg_events: DataFrame, products_current: DataFrame, dm_orders: Da
         "product_ref",
         "order_ref",
     )
-    return Resolved(loaded, res.misses), rejected
+    return Resolved(loaded, res.misses)

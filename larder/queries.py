@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import analytics, checks, decode, history, profiles, reports
+from larder.plans import analytics, checks, decode, history, profiles, reports, runs
 from larder.plans.firstload import FirstLoad
 from larder.sources.tables import Sources
 
@@ -292,3 +292,32 @@ def closed_orders_without_sales(spark: SparkSession, root: str) -> DataFrame:
 def order_payment_mismatch(spark: SparkSession, root: str) -> DataFrame:
     w = FirstLoad(spark, root)
     return profiles.order_payment_mismatch(w.stg_orders, decode.chosen_lines(decode.event_lines(w.stg_bonus_events)))
+
+
+# ---------------------------------------------------------------- stored runs
+def load_cursors(spark: SparkSession, root: str) -> DataFrame:
+    return runs.first_load_cursors(spark, root)
+
+
+def staging_two_batches(spark: SparkSession, root: str) -> DataFrame:
+    return runs.staging_two_batches(spark, root)
+
+
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return runs.refresh_and_rerun(spark, root)
+
+
+def warehouse_init(spark: SparkSession, root: str) -> DataFrame:
+    return runs.init_warehouse(spark, root)
+
+
+def warehouse_replay_batches(spark: SparkSession, root: str) -> DataFrame:
+    return runs.replayed_settlement(spark, root)
+
+
+def resubmit_misses(spark: SparkSession, root: str) -> DataFrame:
+    return runs.resubmitted_keys(spark, root)
+
+
+def settlement_drift(spark: SparkSession, root: str) -> DataFrame:
+    return runs.settlement_drift(spark, root)

@@ -52,3 +52,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def scratch_root(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's stored state, under the shared checkpoint folder.
+
+    When the session names no checkpoint folder and runs in local mode (a single machine),
+    a local temporary folder is configured first; on a cluster the setting is required.
+    """
+    import tempfile
+    import uuid
+
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; state needs a shared folder")
+        d = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="larder-"))
+    return f"{d.rstrip('/')}/larder/{name}-{uuid.uuid4().hex[:12]}"
