@@ -262,3 +262,21 @@ def approx_top_dishes(chosen_lines: DataFrame, share: str = "0.001") -> DataFram
     return j.where(F.col("quantity").cast("decimal(38,6)") >= F.col("_n").cast("decimal(38,6)") * F.lit(Decimal(share))).select(
         "product_id", "quantity"
     )
+
+
+def order_items_flat(stg_orders: DataFrame) -> DataFrame:
+    """One row per ordered dish of each order's latest version, with exact line totals."""
+    o = decode.orders(stg_orders)
+    items = o.select("order_key", F.posexplode(J.elements(F.col("v"), "$.order_items")).alias("item_index", "e"))
+    e = F.col("e")
+    price = F.when(J.is_number(e, "$.price"), J.get(e, "$.price", "decimal(14,2)"))
+    qty = F.when(J.is_number(e, "$.quantity"), J.get(e, "$.quantity", "int"))
+    return items.select(
+        "order_key",
+        F.col("item_index").cast("int").alias("item_index"),
+        J.text(e, "$.id").alias("product_id"),
+        J.get(e, "$.name", "string").alias("product_name"),
+        price.alias("price"),
+        qty.alias("quantity"),
+        (price * qty).cast(WIDE_MONEY).alias("line_total"),
+    )

@@ -194,26 +194,42 @@ def merge_misses(old: DataFrame, loaded: DataFrame, new: list[DataFrame]) -> Dat
 
 
 def retry_misses(store: Store, max_rounds: int = 10) -> int:
-    """Resubmit missed records against the current dimensions until a round resolves nothing.
+    """Resubmit dropped records against the current dimensions until a round resolves nothing.
 
-    Returns the number of rounds that loaded something. Missed records are re-read from
-    staging by key, so their latest staged version is the one retried.
+    Candidates are the stored misses plus staged orders and deliveries that no dimension row
+    holds yet (records a cursor passed while they were not loadable). Their instants are
+    added to the time dimension first, since it is derived from the records themselves.
+    Missed records are re-read from staging by key, so their latest staged version is the
+    one retried. Returns the number of rounds that loaded something.
     """
     productive = 0
     for _ in range(max_rounds):
         pending = store.read("lookup_misses")
 
         def keys(job: str) -> DataFrame:
-            return pending.where(F.col("job") == job).select(F.col("source_key").alias("object_id")).distinct()
-
-        orders = _orders(store, store.read("stg_orders").join(keys("dm_orders"), "object_id", "left_semi"))
-        deliveries, _ = _deliveries(store, store.read("stg_deliveries").join(keys("dm_deliveries"), "object_id", "left_semi"))
+            return pending.where(F.col("job") == job).select(F.col("source_key").alias("object_id"))
+
+        stg_orders, stg_deliveries = store.read("stg_orders"), store.read("stg_deliveries")
+        order_keys = keys("dm_orders").unionByName(
+            stg_orders.select("object_id").join(store.read("dm_orders").select(F.col("order_key").alias("object_id")), "object_id", "left_anti")
+        ).distinct()
+        delivery_keys = keys("dm_deliveries").unionByName(
+            stg_deliveries.select("object_id").join(store.read("dm_deliveries").select(F.col("delivery_id").alias("object_id")), "object_id", "left_anti")
+        ).distinct()
+        orders_in = stg_orders.join(order_keys, "object_id", "left_semi")
+        deliveries_in = stg_deliveries.join(delivery_keys, "object_id", "left_semi")
+        ts = dims.timestamps_dimension(dims.instants(orders_in, deliveries_in))
+        store.write("dm_timestamps", insert_if_absent(store.read("dm_timestamps"), ts.loaded, ["ts"]))
+        orders = _orders(store, orders_in)
+        order_part = store.write("dm_orders", orders.loaded)
+        deliveries, _ = _deliveries(store, deliveries_in)
         missed_lines = pending.where(F.col("job") == "fct_product_sales").select(F.col("source_key").alias("_k")).distinct()
         lines = decode.chosen_lines(decode.event_lines(store.read("stg_bonus_events")))
-        lines = lines.join(missed_lines, F.concat_ws("/", F.coalesce("order_key", F.lit("")), F.coalesce("product_id", F.lit(""))) == F.col("_k"), "left_semi")
+        line_key = F.concat_ws("/", F.coalesce("order_key", F.lit("")), F.coalesce("product_id", F.lit("")))
+        lines = lines.join(missed_lines, line_key == F.col("_k"), "left_semi")
         sales = fct.resolve_lines(lines, dims.current(store.read("dm_products")), store.read("dm_orders"))
         parts = [
-            ("dm_orders", store.write("dm_orders", orders.loaded)),
+            ("dm_orders", order_part),
             ("dm_deliveries", store.write("dm_deliveries", deliveries.loaded)),
             ("fct_product_sales", store.write("fct_product_sales", sales.loaded)),
         ]

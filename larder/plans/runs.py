@@ -12,7 +12,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.time import DOCUMENT_START
 from larder.plans.refresh import Batch, refresh, retry_misses
 from larder.schemas import TABLES
 from larder.session import scratch_root
@@ -139,29 +138,47 @@ def replay(
 
     The report run date of each batch is the day after its end, as a scheduled run would see.
     """
-    src = Sources(spark, root)
-    batch = Batch.from_sources(src)
-    bounds = batch.order_docs.agg(F.min("exported_at"), F.max("exported_at")).first()
-    lo = min(bounds[0], DOCUMENT_START) if bounds[0] else DOCUMENT_START
-    hi = bounds[1] or lo
-    start = dt.datetime.combine(lo.date(), dt.time())
+    batch = Batch.from_sources(Sources(spark, root))
+    lo, hi = arrival_bounds(batch)
     store = new_store(spark, "replay")
-    commits, t = [], None
-    edge = start
-    first = True
-    while first or t is None or t <= hi:
-        end = edge + every
-        b = batch.arrived(None if first else edge, end)
-        commits.append(refresh(store, b, (end + dt.timedelta(days=1)).date(), layers=layers, retry=retry))
-        first, edge, t = False, end, end
-    b = batch.arrived(edge, None)
-    commits.append(refresh(store, b, (edge + dt.timedelta(days=1)).date(), layers=layers, retry=retry))
+    commits = []
+    if lo is None:
+        return store, commits
+    edges = []
+    edge = dt.datetime.combine(lo.date(), dt.time())
+    while edge <= hi:
+        edges.append(edge)
+        edge += every
+    for i, start in enumerate(edges):
+        end = edges[i + 1] if i + 1 < len(edges) else None
+        b = batch.arrived(None if i == 0 else start, end)
+        run_date = ((end or start + every) + dt.timedelta(days=1)).date()
+        commits.append(refresh(store, b, run_date, layers=layers, retry=retry))
     if retry:
         retry_misses(store)
         store.commit()
     return store, commits
 
 
+def arrival_bounds(batch: Batch):
+    """Earliest and latest arrival instant over all sources (one small aggregate each)."""
+    cols = (
+        (batch.bonus_outbox, "event_ts"),
+        (batch.user_docs, "exported_at"),
+        (batch.restaurant_docs, "exported_at"),
+        (batch.order_docs, "exported_at"),
+        (batch.courier_feed, "fetched_at"),
+        (batch.delivery_feed, "fetched_at"),
+    )
+    lows, highs = [], []
+    for df, c in cols:
+        r = df.agg(F.min(c), F.max(c)).first()
+        if r[0] is not None:
+            lows.append(r[0])
+            highs.append(r[1])
+    return (min(lows), max(highs)) if lows else (None, None)
+
+
 def resubmitted_keys(spark: SparkSession, root: str, every: dt.timedelta = REPLAY_EVERY) -> DataFrame:
     """Replay in batches with missed records retried each run; the orders and deliveries loaded."""
     store, _ = replay(spark, root, every, retry=True, layers=("stg", "dds"))

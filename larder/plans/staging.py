@@ -129,3 +129,17 @@ def batch_cursor(rows: DataFrame, column: str, old=None):
     if old is None:
         return new
     return max(new, old)
+
+
+def land_documents(docs: dict[str, DataFrame]) -> DataFrame:
+    """Every distinct exported document version with its canonical JSON text.
+
+    Keys are sorted at every depth and number spelling is normalised, so equal documents
+    give byte-equal text and canonical text maps to itself.
+    """
+    out = None
+    for source, df in docs.items():
+        d = df.select(F.lit(source).alias("source"), "object_id", "update_ts", "payload").distinct()
+        d = d.withColumn("canonical", J.canonical(F.col("payload")))
+        out = d if out is None else out.unionByName(d)
+    return out

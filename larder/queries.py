@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans import analytics, checks, decode, history, profiles, reports, runs
+from larder.plans import staging as stg
 from larder.plans.firstload import FirstLoad
-from larder.sources.tables import Sources
+from larder.sources.tables import Sources, table_path
+from larder.streaming import ingest
+from larder.streaming import refresh as stream_refresh
 
 # Run date of the monthly ledger queries: the ledger covers the month before it.
 LEDGER_RUN_DATE = dt.date(2024, 3, 15)
@@ -321,3 +324,55 @@ def resubmit_misses(spark: SparkSession, root: str) -> DataFrame:
 
 def settlement_drift(spark: SparkSession, root: str) -> DataFrame:
     return runs.settlement_drift(spark, root)
+
+
+# ---------------------------------------------------------------- streams
+def _stream_of(spark: SparkSession, root: str, name: str):
+    schema = spark.read.parquet(table_path(root, name)).schema
+    return ingest.file_stream(spark, root, schema, glob=f"{name}.parquet")
+
+
+def stream_ingest_outbox(spark: SparkSession, root: str) -> DataFrame:
+    store = runs.new_store(spark, "stream-outbox")
+    ingest.ingest_outbox(store, _stream_of(spark, root, "bonus_outbox"), f"{store.root}/_streams/outbox").awaitTermination()
+    return store.read("stg_bonus_events")
+
+
+def stream_ingest_documents(spark: SparkSession, root: str) -> DataFrame:
+    store = runs.new_store(spark, "stream-documents")
+    out = None
+    for table, source in stg.DOCUMENT_SOURCES.items():
+        q = ingest.ingest_documents(store, table, _stream_of(spark, root, source), f"{store.root}/_streams/{table}")
+        q.awaitTermination()
+    for table, source in stg.DOCUMENT_SOURCES.items():
+        df = store.read(table).select(F.lit(source).alias("source"), "object_id", "object_value", "update_ts")
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def stream_ingest_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    store = runs.new_store(spark, "stream-deliveries")
+    ingest.ingest_deliveries(store, _stream_of(spark, root, "delivery_feed"), f"{store.root}/_streams/deliveries").awaitTermination()
+    return store.read("stg_deliveries")
+
+
+def stream_courier_tips_hourly(spark: SparkSession, root: str) -> DataFrame:
+    store = runs.new_store(spark, "stream-tips")
+    ingest.maintain_tips_hourly(store, _stream_of(spark, root, "delivery_feed"), f"{store.root}/_streams/tips").awaitTermination()
+    return ingest.tips_hourly(store)
+
+
+def stream_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    store = runs.new_store(spark, "stream-refresh")
+    stream = stream_refresh.source_streams(spark, root)
+    stream_refresh.drive_refresh(store, stream, f"{store.root}/_streams/refresh", LEDGER_RUN_DATE).awaitTermination()
+    return store.read("settlement_report")
+
+
+def land_documents(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return stg.land_documents({t: src.read(t, "object_id", "update_ts", "payload") for t in ("user_docs", "restaurant_docs", "order_docs")})
+
+
+def order_items_flat(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_items_flat(FirstLoad(spark, root).stg_orders)

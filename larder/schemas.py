@@ -39,9 +39,9 @@ TABLES: dict[str, TableSpec] = {
     "stg_bonus_events": TableSpec("stg", "id bigint, event_ts timestamp_ntz, event_type string, event_value string", ("id",)),
     "stg_bonus_ranks": TableSpec("stg", "id bigint, name string, bonus_percent decimal(19,5), min_payment_threshold decimal(19,5)", ("id",)),
     "stg_bonus_users": TableSpec("stg", "id bigint, order_user_id string", ("id",)),
-    "stg_users": TableSpec("stg", _DOC, ("object_id",)),
-    "stg_restaurants": TableSpec("stg", _DOC, ("object_id",)),
-    "stg_orders": TableSpec("stg", _DOC, ("object_id",)),
+    "stg_users": TableSpec("stg", _DOC, ("object_id",), ("update_ts",)),
+    "stg_restaurants": TableSpec("stg", _DOC, ("object_id",), ("update_ts",)),
+    "stg_orders": TableSpec("stg", _DOC, ("object_id",), ("update_ts",)),
     "stg_couriers": TableSpec("stg", "object_id string, object_value string, processed_ts timestamp_ntz", ("object_id",)),
     "stg_deliveries": TableSpec("stg", "object_id string, object_value string, delivery_ts timestamp_ntz", ("object_id",)),
     "dm_users": TableSpec("dds", "id bigint, user_id string, user_name string, user_login string", ("user_id",)),
@@ -91,6 +91,9 @@ TABLES: dict[str, TableSpec] = {
         f"courier_tips_sum {_MONEY}, courier_reward_sum {_MONEY}",
         ("courier_id", "settlement_year", "settlement_month"),
     ),
+    "courier_tips_hourly": TableSpec(
+        "cdm", "courier_id string, hour_start timestamp_ntz, deliveries bigint, tips decimal(24,2)", ("courier_id", "hour_start")
+    ),
     "lookup_misses": TableSpec("ops", "job string, source_key string, ref_kind string, ref_value string", ("job", "source_key", "ref_kind")),
     "quarantine": TableSpec("ops", "job string, record_key string, reason string", ("job", "record_key", "reason")),
 }
