@@ -97,11 +97,17 @@ def product_entries(stg_restaurants: DataFrame, restaurants_current: DataFrame)
     return Checked(with_version_id(loaded, "product_id"), bad.unionByName(conflicts))
 
 
-def instants(stg_orders: DataFrame, stg_deliveries: DataFrame) -> DataFrame:
-    """Observed instants: order dates (any status) and delivery times."""
-    o = decode.orders(stg_orders).select(F.col("order_ts").alias("ts"))
-    d = stg_deliveries.select(F.col("delivery_ts").alias("ts"))
-    return o.unionByName(d).where(F.col("ts").isNotNull())
+def instants(stg_orders: DataFrame | None, stg_deliveries: DataFrame | None) -> DataFrame:
+    """Observed instants: order dates (any status) and delivery times (either side may be None)."""
+    parts = []
+    if stg_orders is not None:
+        parts.append(decode.orders(stg_orders).select(F.col("order_ts").alias("ts")))
+    if stg_deliveries is not None:
+        parts.append(stg_deliveries.select(F.col("delivery_ts").alias("ts")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("ts").isNotNull())
 
 
 def timestamps_dimension(instant_rows: DataFrame) -> Checked:

@@ -76,17 +76,24 @@ class FirstLoad:
     def timestamps(self) -> dims.Checked:
         return dims.timestamps_dimension(dims.instants(self.stg_orders, self.stg_deliveries))
 
+    # On a first load an order's own date is always among the order instants, and a delivery's
+    # time among the delivery instants, so each lookup needs only its own half of the time
+    # dimension; the ids are the same hashes of the instant.
+    @cached_property
+    def order_instants(self) -> DataFrame:
+        return dims.timestamps_dimension(dims.instants(self.stg_orders, None)).loaded
+
+    @cached_property
+    def delivery_instants(self) -> DataFrame:
+        return dims.timestamps_dimension(dims.instants(None, self.stg_deliveries)).loaded
+
     @cached_property
     def orders(self):
-        return dims.orders_dimension(
-            self.stg_orders, self.users.loaded, dims.current(self.dm_restaurants), self.timestamps.loaded
-        )
+        return dims.orders_dimension(self.stg_orders, self.users.loaded, dims.current(self.dm_restaurants), self.order_instants)
 
     @cached_property
     def deliveries(self):
-        return dims.deliveries_dimension(
-            self.stg_deliveries, self.orders.loaded, self.couriers.loaded, self.timestamps.loaded
-        )
+        return dims.deliveries_dimension(self.stg_deliveries, self.orders.loaded, self.couriers.loaded, self.delivery_instants)
 
     @cached_property
     def sales(self):
