@@ -14,12 +14,17 @@ from larder.functions import json as J
 from larder.functions.money import MONEY
 from larder.functions.time import read_ts
 
+def body(staged: DataFrame):
+    """The parsed body of staged rows: the carried variant ``v`` when present, else parsed text."""
+    return F.col("v") if "v" in staged.columns else J.parse(F.col("object_value"))
+
+
 # Money fields of a loyalty transaction line.
 LINE_MONEY_FIELDS = ("price", "product_cost", "bonus_payment", "bonus_grant")
 
 
 def users(stg_users: DataFrame) -> DataFrame:
-    v = J.parse(F.col("object_value"))
+    v = body(stg_users)
     return stg_users.select(
         F.col("object_id").alias("user_id"),
         J.get(v, "$.name", "string").alias("user_name"),
@@ -31,7 +36,7 @@ def users(stg_users: DataFrame) -> DataFrame:
 
 
 def restaurants(stg_restaurants: DataFrame) -> DataFrame:
-    v = J.parse(F.col("object_value"))
+    v = body(stg_restaurants)
     return stg_restaurants.select(
         F.col("object_id").alias("restaurant_id"),
         J.get(v, "$.name", "string").alias("restaurant_name"),
@@ -67,7 +72,7 @@ def menu_entries(restaurant_rows: DataFrame, extra: tuple[str, ...] = ()) -> Dat
 
 
 def orders(stg_orders: DataFrame) -> DataFrame:
-    v = J.parse(F.col("object_value"))
+    v = body(stg_orders)
     date_text = J.text(v, "$.date")
     return stg_orders.select(
         F.col("object_id").alias("order_key"),

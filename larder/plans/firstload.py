@@ -37,15 +37,15 @@ class FirstLoad:
 
     @cached_property
     def stg_users(self) -> DataFrame:
-        return stg.stage_documents(self.src.read("user_docs"))
+        return stg.stage_documents(self.src.read("user_docs"), keep_variant=True)
 
     @cached_property
     def stg_restaurants(self) -> DataFrame:
-        return stg.stage_documents(self.src.read("restaurant_docs"))
+        return stg.stage_documents(self.src.read("restaurant_docs"), keep_variant=True)
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return stg.stage_documents(self.src.read("order_docs"))
+        return stg.stage_documents(self.src.read("order_docs"), keep_variant=True)
 
     @cached_property
     def stg_couriers(self) -> DataFrame:

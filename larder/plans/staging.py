@@ -53,16 +53,20 @@ def stage_id_rows(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["id"], [c for c in rows.columns if c != "id"])
 
 
-def stage_documents(docs: DataFrame, cursor: dt.datetime | None = None) -> DataFrame:
+def stage_documents(docs: DataFrame, cursor: dt.datetime | None = None, keep_variant: bool = False) -> DataFrame:
     """Latest version per document among rows with ``update_ts`` after the cursor.
 
     Ties on ``update_ts`` go to the latest ``exported_at``, then to the greatest payload in
     code-point order, so exact repeated rows collapse and the choice is deterministic.
+    With ``keep_variant`` the parsed body is kept as column ``v`` for jobs in the same plan,
+    so each chosen document is parsed once.
     """
     start = cursor if cursor is not None else DOCUMENT_START
     rows = docs.where(F.col("update_ts") > F.lit(start)).select("object_id", "update_ts", "exported_at", "payload")
     best = latest_per_key(rows, ["object_id"], ["update_ts", "exported_at", "payload"])
-    return best.select("object_id", J.canonical(F.col("payload")).alias("object_value"), "update_ts")
+    parsed = best.select("object_id", "update_ts", "payload", J.parse(F.col("payload")).alias("v"))
+    out = parsed.select("object_id", F.coalesce(F.to_json("v"), F.col("payload")).alias("object_value"), "update_ts", "v")
+    return out if keep_variant else out.drop("v")
 
 
 def stage_deliveries(feed: DataFrame) -> DataFrame:

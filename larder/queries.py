@@ -35,15 +35,15 @@ def stg_bonus_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_users(spark: SparkSession, root: str) -> DataFrame:
-    return FirstLoad(spark, root).stg_users
+    return FirstLoad(spark, root).stg_users.select("object_id", "object_value", "update_ts")
 
 
 def stg_restaurants(spark: SparkSession, root: str) -> DataFrame:
-    return FirstLoad(spark, root).stg_restaurants
+    return FirstLoad(spark, root).stg_restaurants.select("object_id", "object_value", "update_ts")
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
-    return FirstLoad(spark, root).stg_orders
+    return FirstLoad(spark, root).stg_orders.select("object_id", "object_value", "update_ts")
 
 
 def stg_couriers(spark: SparkSession, root: str) -> DataFrame:

@@ -64,7 +64,7 @@ def test_document_stream_equals_one_shot_staging(spark, sf0001):
     schema = spark.read.parquet(table_path(sf0001, "order_docs")).schema
     store = Store(spark, tempfile.mkdtemp(prefix="wh-"))
     _run(spark, store, folder, schema, lambda s, st, ck: ingest.ingest_documents(s, "stg_orders", st, ck), tempfile.mkdtemp(prefix="ck-"))
-    want = FirstLoad(spark, sf0001).stg_orders
+    want = FirstLoad(spark, sf0001).stg_orders.select("object_id", "object_value", "update_ts")
     got = store.read("stg_orders")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
