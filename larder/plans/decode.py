@@ -106,7 +106,8 @@ def couriers(stg_couriers: DataFrame) -> DataFrame:
 
 def deliveries(stg_deliveries: DataFrame) -> DataFrame:
     """Staged deliveries with typed fields and the validity of rate and tip."""
-    v = J.parse(F.col("object_value"))
+    stg_deliveries = stg_deliveries.select("object_id", "delivery_ts", body(stg_deliveries).alias("v"))
+    v = F.col("v")
     rate = J.get(v, "$.rate", "smallint")
     tip = J.get(v, "$.tip_sum", MONEY)
     rate_ok = J.is_integer(v, "$.rate") & rate.isNotNull() & rate.between(0, 5)
@@ -131,9 +132,11 @@ def event_lines(stg_events: DataFrame) -> DataFrame:
     first rule a line breaks: quantity not a JSON integer, a money field not a JSON number,
     or the product listed more than once in the same event. Valid lines carry exact values.
     """
-    v = J.parse(F.col("event_value"))
+    # Parse once into a column; the projection below reads it several times.
+    parsed = stg_events.select("id", "event_ts", J.parse(F.col("event_value")).alias("_v"))
+    v = F.col("_v")
     arr = J.elements(v, "$.product_payments")
-    ev = stg_events.select(
+    ev = parsed.select(
         "id",
         "event_ts",
         J.text(v, "$.order_id").alias("order_key"),
