@@ -117,20 +117,20 @@ def _facts(store: Store, staged: DataFrame):
 
 
 def load_dimensions(store: Store) -> None:
-    users_in = _since(store.read("stg_users"), "update_ts", store.cursor("dm_users"))
+    users_in = store.read_since("stg_users", "update_ts", store.cursor("dm_users"))
     users = dims.users_dimension(users_in)
     store.write("dm_users", users.loaded)
     _quarantine(store, "dm_users", users.rejected)
     store.set_cursor("dm_users", _max(users_in, "update_ts"))
 
-    rest_in = _since(store.read("stg_restaurants"), "update_ts", store.cursor("dm_restaurants"))
+    rest_in = store.read_since("stg_restaurants", "update_ts", store.cursor("dm_restaurants"))
     changes = scd2_changes(
         dims.current(store.read("dm_restaurants")), dims.restaurant_changes(rest_in), ["restaurant_id"], ["restaurant_name"]
     )
     store.write("dm_restaurants", dims.with_version_id(changes, "restaurant_id"))
     store.set_cursor("dm_restaurants", _max(rest_in, "update_ts"))
 
-    prod_in = _since(store.read("stg_restaurants"), "update_ts", store.cursor("dm_products"))
+    prod_in = store.read_since("stg_restaurants", "update_ts", store.cursor("dm_products"))
     entries = dims.product_entries(prod_in, dims.current(store.read("dm_restaurants")))
     tracked = ["restaurant_id", "restaurant_ref", "product_name", "product_price"]
     pchanges = scd2_changes(
@@ -140,9 +140,9 @@ def load_dimensions(store: Store) -> None:
     _quarantine(store, "dm_products", entries.rejected)
     store.set_cursor("dm_products", _max(prod_in, "update_ts"))
 
-    orders_in = _since(store.read("stg_orders"), "update_ts", store.cursor("dm_orders"))
-    ts_orders = _since(store.read("stg_orders"), "update_ts", store.cursor("dm_timestamps_orders"))
-    ts_deliv = _since(store.read("stg_deliveries"), "delivery_ts", store.cursor("dm_timestamps_deliveries"))
+    orders_in = store.read_since("stg_orders", "update_ts", store.cursor("dm_orders"))
+    ts_orders = store.read_since("stg_orders", "update_ts", store.cursor("dm_timestamps_orders"))
+    ts_deliv = store.read_since("stg_deliveries", "delivery_ts", store.cursor("dm_timestamps_deliveries"))
     ts = dims.timestamps_dimension(dims.instants(ts_orders, ts_deliv))
     store.write("dm_timestamps", insert_if_absent(store.read("dm_timestamps"), ts.loaded, ["ts"]))
     _quarantine(store, "dm_timestamps", ts.rejected)
@@ -153,19 +153,19 @@ def load_dimensions(store: Store) -> None:
     store.write("dm_orders", orders.loaded)
     store.set_cursor("dm_orders", _max(orders_in, "update_ts"))
 
-    couriers_in = _since(store.read("stg_couriers"), "processed_ts", store.cursor("dm_couriers"))
+    couriers_in = store.read_since("stg_couriers", "processed_ts", store.cursor("dm_couriers"))
     couriers = dims.couriers_dimension(couriers_in)
     store.write("dm_couriers", couriers.loaded)
     _quarantine(store, "dm_couriers", couriers.rejected)
     store.set_cursor("dm_couriers", _max(couriers_in, "processed_ts"))
 
-    deliv_in = _since(store.read("stg_deliveries"), "delivery_ts", store.cursor("dm_deliveries"))
+    deliv_in = store.read_since("stg_deliveries", "delivery_ts", store.cursor("dm_deliveries"))
     deliveries, rejected = _deliveries(store, deliv_in)
     store.write("dm_deliveries", deliveries.loaded)
     _quarantine(store, "dm_deliveries", rejected)
     store.set_cursor("dm_deliveries", _max(deliv_in, "delivery_ts"))
 
-    events_in = _since(store.read("stg_bonus_events"), "event_ts", store.cursor("fct_product_sales"))
+    events_in = store.read_since("stg_bonus_events", "event_ts", store.cursor("fct_product_sales"))
     sales, bad_lines = _facts(store, events_in)
     store.write("fct_product_sales", sales.loaded)
     _quarantine(store, "fct_product_sales", bad_lines.select("record_key", "reason"))

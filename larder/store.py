@@ -100,15 +100,30 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """Current rows of ``table``: one per key, the winner among its parts."""
+        return self.read_since(table, None, None)
+
+    def read_since(self, table: str, column: str | None, cursor) -> DataFrame:
+        """Current rows of ``table`` with ``column`` after ``cursor``.
+
+        When ``column`` is the column that decides the winner of a key, rows at or before the
+        cursor can never win over a row after it, so the filter is applied before the
+        winner is chosen and reaches the Parquet scan, whose statistics skip old parts.
+        """
         spec = TABLES[table]
         parts = self.parts(table)
         if not parts:
             return self.spark.createDataFrame([], spec.schema)
         schema = spec.schema.add("_seq", "long")
         df = self.spark.read.schema(schema).parquet(*[p["path"] for p in parts])
-        if len(parts) == 1:
-            return df.drop("_seq")
-        return latest_per_key(df, spec.key, [*spec.order, "_seq"]).drop("_seq")
+        early = cursor is not None and spec.order[:1] == (column,)
+        if early:
+            df = df.where(F.col(column) > F.lit(cursor))
+        if len(parts) > 1:
+            df = latest_per_key(df, spec.key, [*spec.order, "_seq"])
+        df = df.drop("_seq")
+        if cursor is not None and not early:
+            df = df.where(F.col(column) > F.lit(cursor))
+        return df
 
     def write(self, table: str, rows: DataFrame, kind: str = "delta") -> str:
         """Write ``rows`` as a new, not yet committed part of ``table``; returns the part folder."""
