@@ -19,8 +19,19 @@ DOCUMENT_START = dt.datetime(2022, 1, 1, 0, 0, 0)
 MIN_YEAR, MAX_YEAR = 2022, 2499
 
 
+def literal(value) -> Column:
+    """A literal for comparisons with TIMESTAMP_NTZ columns, free of any time zone.
+
+    A Python datetime becomes a zoned timestamp in Spark; its text cast to TIMESTAMP_NTZ
+    is the same wall-clock instant whatever the session or process zone.
+    """
+    if isinstance(value, dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def open_end() -> Column:
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return literal(OPEN_END)
 
 
 def read_ts(text: Column) -> Column:

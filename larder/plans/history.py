@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import json as J
-from larder.functions.time import minus_one_microsecond, open_end
+from larder.functions.time import literal, minus_one_microsecond, open_end
 from larder.operators.dedup import latest_per_key
 from larder.operators.keys import surrogate_id
 from larder.plans import decode
@@ -115,7 +115,7 @@ def valid_at(history: DataFrame, at: Column) -> Column:
 
 def names_as_of(history: DataFrame, at: dt.datetime = NAMES_AS_OF) -> DataFrame:
     """Each restaurant's name at instant ``at``; restaurants opened later are absent."""
-    t = F.lit(at).cast("timestamp_ntz")
+    t = literal(at)
     return history.where((F.col("active_from") <= t) & (t <= F.col("active_to"))).select(
         "restaurant_id", "restaurant_name", "active_from"
     )

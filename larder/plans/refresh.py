@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.time import DOCUMENT_START
+from larder.functions.time import DOCUMENT_START, literal
 from larder.operators.lookup import MISS_COLUMNS, Resolved
 from larder.operators.merge import insert_if_absent, scd2_changes
 from larder.plans import decode, dimensions as dims, facts as fct, reports, staging as stg
@@ -53,9 +53,9 @@ class Batch:
             c = F.col(col)
             cond = F.lit(True)
             if start is not None:
-                cond = cond & (c >= F.lit(start))
+                cond = cond & (c >= literal(start))
             if end is not None:
-                cond = cond & (c < F.lit(end))
+                cond = cond & (c < literal(end))
             return df.where(cond)
 
         return replace(

@@ -12,6 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions.time import literal
 from larder.plans.refresh import Batch, refresh, retry_misses
 from larder.schemas import TABLES
 from larder.session import scratch_root
@@ -58,7 +59,7 @@ def split_batches(batch: Batch, at: dt.datetime) -> tuple[Batch, Batch]:
 
     The outbox is split at the greatest id whose event happened before ``at`` (one scalar).
     """
-    split_id = batch.bonus_outbox.where(F.col("event_ts") < F.lit(at)).agg(F.max("id")).first()[0]
+    split_id = batch.bonus_outbox.where(F.col("event_ts") < literal(at)).agg(F.max("id")).first()[0]
     split_id = -1 if split_id is None else split_id
     first, second = batch.arrived(None, at), batch.arrived(at, None)
     first = replace(first, bonus_outbox=batch.bonus_outbox.where(F.col("id") <= split_id))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import json as J
-from larder.functions.time import DOCUMENT_START, read_ts
+from larder.functions.time import DOCUMENT_START, literal, read_ts
 from larder.operators.dedup import latest_per_key
 
 # Staging tables: name -> (key, cursor column or None, cursor kind).
@@ -41,7 +41,7 @@ def read_since(rows: DataFrame, column: str, cursor) -> DataFrame:
     """
     if cursor is None:
         return rows
-    return rows.where(F.col(column) > F.lit(cursor))
+    return rows.where(F.col(column) > literal(cursor))
 
 
 def stage_id_rows(rows: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def stage_documents(docs: DataFrame, cursor: dt.datetime | None = None, keep_var
     so each chosen document is parsed once.
     """
     start = cursor if cursor is not None else DOCUMENT_START
-    rows = docs.where(F.col("update_ts") > F.lit(start)).select("object_id", "update_ts", "exported_at", "payload")
+    rows = docs.where(F.col("update_ts") > literal(start)).select("object_id", "update_ts", "exported_at", "payload")
     best = latest_per_key(rows, ["object_id"], ["update_ts", "exported_at", "payload"])
     parsed = best.select("object_id", "update_ts", "payload", J.parse(F.col("payload")).alias("v"))
     out = parsed.select("object_id", F.coalesce(F.to_json("v"), F.col("payload")).alias("object_value"), "update_ts", "v")

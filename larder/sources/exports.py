@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import json as J
-from larder.functions.time import read_ts
+from larder.functions.time import literal, read_ts
 
 
 def read_jdbc_since(
@@ -52,6 +52,6 @@ def read_document_lines(spark: SparkSession, path: str, exported_at=None) -> Dat
         J.text(v, "$._id").alias("object_id"),
         read_ts(J.text(v, "$.update_ts")).alias("update_ts"),
         "payload",
-        F.lit(exported_at).cast("timestamp_ntz").alias("exported_at"),
+        literal(exported_at).cast("timestamp_ntz").alias("exported_at"),
     )
     return out.where(F.col("object_id").isNotNull() & F.col("update_ts").isNotNull())

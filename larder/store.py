@@ -22,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.time import literal
 from larder.operators.dedup import latest_per_key
 from larder.schemas import TABLES, conform
 
@@ -117,12 +118,12 @@ class Store:
         df = self.spark.read.schema(schema).parquet(*[p["path"] for p in parts])
         early = cursor is not None and spec.order[:1] == (column,)
         if early:
-            df = df.where(F.col(column) > F.lit(cursor))
+            df = df.where(F.col(column) > literal(cursor))
         if len(parts) > 1:
             df = latest_per_key(df, spec.key, [*spec.order, "_seq"])
         df = df.drop("_seq")
         if cursor is not None and not early:
-            df = df.where(F.col(column) > F.lit(cursor))
+            df = df.where(F.col(column) > literal(cursor))
         return df
 
     def write(self, table: str, rows: DataFrame, kind: str = "delta") -> str:

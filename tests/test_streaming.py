@@ -89,3 +89,12 @@ def test_tips_hourly_stream_matches_brute_force(spark, sf0001):
     assert got.keys() == want.keys()
     for k, (n, t) in want.items():
         assert got[k][0] == n and got[k][1] == (t if t is not None else 0)
+
+
+def test_stream_driven_refresh_equals_first_load_settlement(spark, sf0001):
+    from larder import queries
+
+    got = queries.stream_warehouse_refresh(spark, sf0001)
+    want = queries.settlement_report(spark, sf0001)
+    cols = want.columns
+    assert got.select(*cols).exceptAll(want).count() == 0 and want.exceptAll(got.select(*cols)).count() == 0
