@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.money import MONEY, dec, ratio_half_up
-from larder.functions.time import month_bounds_before
+from larder.functions.time import literal, month_bounds_before
 from larder.plans.decode import is_closed
 from larder.plans.dimensions import current
 
@@ -132,8 +132,11 @@ def ledger_base(
     """Deliveries with their order (any status) and courier, optionally limited by order date."""
     o = dm_orders.select(F.col("id").alias("order_ref"), "order_key", "order_ts")
     if period is not None:
+        # A half-open range on the column itself, so a stored table's Parquet scan can skip row groups.
         lo, hi = period
-        o = o.where(F.to_date("order_ts").between(F.lit(lo), F.lit(hi)))
+        start = dt.datetime.combine(lo, dt.time())
+        end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
+        o = o.where((F.col("order_ts") >= literal(start)) & (F.col("order_ts") < literal(end)))
     c = dm_couriers.select(F.col("id").alias("courier_ref"), "courier_id", "courier_name")
     d = dm_deliveries.select("delivery_id", "order_ref", "courier_ref", "rate", "tip_sum")
     return d.join(o, "order_ref").join(c, "courier_ref")
