@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.time import DOCUMENT_START, literal
 from larder.operators.lookup import MISS_COLUMNS, Resolved
-from larder.operators.merge import insert_if_absent, scd2_changes
+from larder.operators.merge import scd2_changes
 from larder.plans import decode, dimensions as dims, facts as fct, reports, staging as stg
 from larder.schemas import TABLES
 from larder.sources.tables import Sources
@@ -144,7 +144,9 @@ def load_dimensions(store: Store) -> None:
     ts_orders = store.read_since("stg_orders", "update_ts", store.cursor("dm_timestamps_orders"))
     ts_deliv = store.read_since("stg_deliveries", "delivery_ts", store.cursor("dm_timestamps_deliveries"))
     ts = dims.timestamps_dimension(dims.instants(ts_orders, ts_deliv))
-    store.write("dm_timestamps", insert_if_absent(store.read("dm_timestamps"), ts.loaded, ["ts"]))
+    # A time row is a pure function of its instant (the id is its hash), so writing an instant
+    # that is already stored rewrites an identical row: no anti-join with the whole dimension.
+    store.write("dm_timestamps", ts.loaded)
     _quarantine(store, "dm_timestamps", ts.rejected)
     store.set_cursor("dm_timestamps_orders", _max(ts_orders, "update_ts"))
     store.set_cursor("dm_timestamps_deliveries", _max(ts_deliv, "delivery_ts"))
@@ -219,7 +221,7 @@ def retry_misses(store: Store, max_rounds: int = 10) -> int:
         orders_in = stg_orders.join(order_keys, "object_id", "left_semi")
         deliveries_in = stg_deliveries.join(delivery_keys, "object_id", "left_semi")
         ts = dims.timestamps_dimension(dims.instants(orders_in, deliveries_in))
-        store.write("dm_timestamps", insert_if_absent(store.read("dm_timestamps"), ts.loaded, ["ts"]))
+        store.write("dm_timestamps", ts.loaded)
         orders = _orders(store, orders_in)
         order_part = store.write("dm_orders", orders.loaded)
         deliveries, _ = _deliveries(store, deliveries_in)
