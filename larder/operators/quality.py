@@ -42,11 +42,6 @@ def enforce(rows: DataFrame, violations: DataFrame, key: Sequence[str], on_viola
     raise ValueError(f"unknown on_violation {on_violation!r}")
 
 
-def duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys occurring more than once, with their count ``n``."""
-    return rows.groupBy(*key).agg(F.count("*").alias("n")).where(F.col("n") > 1)
-
-
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-null ``column`` matches no ``parent_key``."""
     p = parent.select(F.col(parent_key).alias("_pk")).distinct()

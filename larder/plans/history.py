@@ -109,10 +109,6 @@ def product_history(restaurant_docs: DataFrame) -> DataFrame:
     return h.select(surrogate_id("product_id", "active_from").alias("id"), *h.columns)
 
 
-def valid_at(history: DataFrame, at: Column) -> Column:
-    return (history["active_from"] <= at) & (at <= history["active_to"])
-
-
 def names_as_of(history: DataFrame, at: dt.datetime = NAMES_AS_OF) -> DataFrame:
     """Each restaurant's name at instant ``at``; restaurants opened later are absent."""
     t = literal(at)

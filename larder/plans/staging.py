@@ -18,18 +18,6 @@ from larder.functions import json as J
 from larder.functions.time import DOCUMENT_START, literal, read_ts
 from larder.operators.dedup import latest_per_key
 
-# Staging tables: name -> (key, cursor column or None, cursor kind).
-STAGING_TABLES = {
-    "stg_bonus_events": ("id", "id", "id"),
-    "stg_bonus_ranks": ("id", "id", "id"),
-    "stg_bonus_users": ("id", "id", "id"),
-    "stg_users": ("object_id", "update_ts", "ts"),
-    "stg_restaurants": ("object_id", "update_ts", "ts"),
-    "stg_orders": ("object_id", "update_ts", "ts"),
-    "stg_couriers": ("object_id", None, None),
-    "stg_deliveries": ("object_id", "delivery_ts", "ts"),
-}
-
 # Source table of each document staging job.
 DOCUMENT_SOURCES = {"stg_users": "user_docs", "stg_restaurants": "restaurant_docs", "stg_orders": "order_docs"}
 
@@ -122,19 +110,6 @@ def stage_couriers(feed: DataFrame, existing: DataFrame | None = None) -> DataFr
     )
 
 
-def batch_cursor(rows: DataFrame, column: str, old=None):
-    """Greatest ``column`` among ``rows``, never behind ``old``; ``old`` when rows are empty.
-
-    Only this one value reaches the driver.
-    """
-    new = rows.agg(F.max(column).alias("m")).first()["m"]
-    if new is None:
-        return old
-    if old is None:
-        return new
-    return max(new, old)
-
-
 def land_documents(docs: dict[str, DataFrame]) -> DataFrame:
     """Every distinct exported document version with its canonical JSON text.
 

@@ -30,17 +30,6 @@ def build_session(master: str | None = None, app: str = "larder", conf: dict | N
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
-
-    Jobs cut lineage and keep their state only there, never on a machine-local disk.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; state needs a shared folder")
-    return d
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder; set ``fallback`` only where none is configured."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

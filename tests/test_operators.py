@@ -95,3 +95,32 @@ def test_json_types_tell_numbers_from_text(spark):
         J.is_present(v, "$.n").alias("np"), J.is_present(v, "$.absent").alias("ap"), J.get(v, "$.m", "decimal(14,2)").alias("m"),
     ).first()
     assert (r.qi, r.pn, r.mn, r.np, r.ap, r.m) == (True, False, True, False, False, Decimal("100.10"))
+
+
+def test_upsert_on_change_moves_stamp_only_on_change(spark):
+    from larder.operators.merge import upsert_on_change
+
+    target = spark.createDataFrame(
+        [("c1", '{"name":"A"}', T(2024, 1, 1)), ("c2", '{"name":"B"}', T(2024, 1, 1)), ("c3", '{"name":"C"}', T(2024, 1, 1))],
+        "object_id string, object_value string, processed_ts timestamp_ntz",
+    )
+    rows = spark.createDataFrame([("c1", '{"name":"A"}'), ("c2", '{"name":"B2"}'), ("c4", '{"name":"D"}')], "object_id string, object_value string")
+    batch = F.lit("2024-02-01 00:00:00").cast("timestamp_ntz")
+    got = {r.object_id: r.processed_ts for r in upsert_on_change(target, rows, ["object_id"], "object_value", "processed_ts", batch).collect()}
+    assert got == {"c1": T(2024, 1, 1), "c2": T(2024, 2, 1), "c3": T(2024, 1, 1), "c4": T(2024, 2, 1)}
+
+
+def test_enforce_fails_or_diverts(spark):
+    import pytest
+
+    from larder.operators.quality import DataQualityError, enforce
+
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id int, v string")
+    violations = rows.where(F.col("v").isNull()).select("id", F.lit("missing_v").alias("reason"))
+    with pytest.raises(DataQualityError):
+        enforce(rows, violations, ["id"], "fail")
+    out = enforce(rows, violations, ["id"], "reject")
+    assert sorted(r.id for r in out.accepted.collect()) == [1, 3]
+    assert [(r.id, r.reason) for r in out.quarantined.collect()] == [(2, "missing_v")]
+    clean = enforce(rows.where("id <> 2"), violations.where("id <> 2"), ["id"], "fail")
+    assert clean.accepted.count() == 2
