@@ -39,12 +39,20 @@ class Resolved:
     misses: DataFrame
 
 
-def resolve(rows: DataFrame, job: str, source_key, lookups: Sequence[Lookup]) -> Resolved:
-    """Left-join every lookup, then split records into loaded ones and misses."""
+def resolve(rows: DataFrame, job: str, source_key, lookups: Sequence[Lookup], prefilter: bool = False) -> Resolved:
+    """Left-join every lookup, then split records into loaded ones and misses.
+
+    With ``prefilter`` (for small incremental batches against large dimensions) each
+    dimension is first semi-joined to the keys the batch references; adaptive execution
+    then broadcasts the measured-small key set, so the dimension is scanned, not shuffled.
+    """
     j = rows
     for lk in lookups:
         k = f"_k_{lk.kind}"
         d = lk.dim.select(F.col(lk.dim_key).alias(k), F.col(lk.dim_id).alias(lk.id_as))
+        if prefilter:
+            wanted = rows.select(F.col(lk.column).alias(k)).where(F.col(k).isNotNull()).distinct()
+            d = d.join(wanted, k, "left_semi")
         j = j.join(d, j[lk.column] == d[k], "left").drop(k)
     found = F.lit(True)
     for lk in lookups:

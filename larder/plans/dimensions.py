@@ -128,7 +128,7 @@ def timestamps_dimension(instant_rows: DataFrame) -> Checked:
 
 
 def orders_dimension(
-    stg_orders: DataFrame, dm_users: DataFrame, restaurants_current: DataFrame, dm_timestamps: DataFrame
+    stg_orders: DataFrame, dm_users: DataFrame, restaurants_current: DataFrame, dm_timestamps: DataFrame, prefilter: bool = False
 ) -> Resolved:
     """Staged orders with user, open restaurant version and order instant resolved.
 
@@ -145,6 +145,7 @@ def orders_dimension(
             Lookup("restaurant", "restaurant_id", restaurants_current, "restaurant_id", "restaurant_ref"),
             Lookup("timestamp", "order_ts", dm_timestamps, "ts", "timestamp_ref", ref_value="date_text"),
         ],
+        prefilter,
     )
     loaded = res.loaded.select(
         surrogate_id("order_key").alias("id"),
@@ -161,7 +162,7 @@ def orders_dimension(
 
 
 def deliveries_dimension(
-    stg_deliveries: DataFrame, dm_orders: DataFrame, dm_couriers: DataFrame, dm_timestamps: DataFrame
+    stg_deliveries: DataFrame, dm_orders: DataFrame, dm_couriers: DataFrame, dm_timestamps: DataFrame, prefilter: bool = False
 ) -> tuple[Resolved, DataFrame]:
     """Staged deliveries with order, courier and instant resolved; invalid rate or tip rejected.
 
@@ -181,6 +182,7 @@ def deliveries_dimension(
             Lookup("courier", "courier_id", dm_couriers, "courier_id", "courier_ref"),
             Lookup("timestamp", "delivery_ts", dm_timestamps, "ts", "timestamp_ref"),
         ],
+        prefilter,
     )
     loaded = res.loaded.select(
         "delivery_id", "order_key", "courier_id", "delivery_ts", "address", "rate", "tip_sum",

@@ -9,7 +9,9 @@ from larder.operators.lookup import Lookup, Resolved, resolve
 from larder.plans import decode
 
 
-def sales_fact(stg_events: DataFrame, products_current: DataFrame, dm_orders: DataFrame) -> tuple[Resolved, DataFrame]:
+def sales_fact(
+    stg_events: DataFrame, products_current: DataFrame, dm_orders: DataFrame, prefilter: bool = False
+) -> tuple[Resolved, DataFrame]:
     """Lines of every staged event (no event-type filter) resolved to products and orders.
 
     Invalid lines are quarantined with their reason. Of the valid lines for one (product,
@@ -23,10 +25,10 @@ def sales_fact(stg_events: DataFrame, products_current: DataFrame, dm_orders: Da
         "product_id",
         "reason",
     )
-    return resolve_lines(decode.chosen_lines(lines), products_current, dm_orders), rejected
+    return resolve_lines(decode.chosen_lines(lines), products_current, dm_orders, prefilter), rejected
 
 
-def resolve_lines(chosen: DataFrame, products_current: DataFrame, dm_orders: DataFrame) -> Resolved:
+def resolve_lines(chosen: DataFrame, products_current: DataFrame, dm_orders: DataFrame, prefilter: bool = False) -> Resolved:
     """Chosen sales lines resolved to current product versions and orders."""
     res = resolve(
         chosen,
@@ -36,6 +38,7 @@ def resolve_lines(chosen: DataFrame, products_current: DataFrame, dm_orders: Dat
             Lookup("product", "product_id", products_current, "product_id", "product_ref"),
             Lookup("order", "order_key", dm_orders, "order_key", "order_ref"),
         ],
+        prefilter,
     )
     loaded = res.loaded.select(
         "product_id",

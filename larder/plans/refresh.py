@@ -104,16 +104,18 @@ def load_staging(store: Store, batch: Batch) -> None:
 # ------------------------------------------------------------------ dimensional layer
 def _orders(store: Store, staged: DataFrame) -> Resolved:
     return dims.orders_dimension(
-        staged, store.read("dm_users"), dims.current(store.read("dm_restaurants")), store.read("dm_timestamps")
+        staged, store.read("dm_users"), dims.current(store.read("dm_restaurants")), store.read("dm_timestamps"), prefilter=True
     )
 
 
 def _deliveries(store: Store, staged: DataFrame):
-    return dims.deliveries_dimension(staged, store.read("dm_orders"), store.read("dm_couriers"), store.read("dm_timestamps"))
+    return dims.deliveries_dimension(
+        staged, store.read("dm_orders"), store.read("dm_couriers"), store.read("dm_timestamps"), prefilter=True
+    )
 
 
 def _facts(store: Store, staged: DataFrame):
-    return fct.sales_fact(staged, dims.current(store.read("dm_products")), store.read("dm_orders"))
+    return fct.sales_fact(staged, dims.current(store.read("dm_products")), store.read("dm_orders"), prefilter=True)
 
 
 def load_dimensions(store: Store) -> None:
