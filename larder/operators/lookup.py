@@ -37,6 +37,8 @@ class Lookup:
 class Resolved:
     loaded: DataFrame
     misses: DataFrame
+    # The records that missed, with their own columns, so they can be retried as they are.
+    unresolved: DataFrame | None = None
 
 
 def resolve(rows: DataFrame, job: str, source_key, lookups: Sequence[Lookup], prefilter: bool = False) -> Resolved:
@@ -74,4 +76,5 @@ def resolve(rows: DataFrame, job: str, source_key, lookups: Sequence[Lookup], pr
         .select(F.lit(job).alias("job"), "source_key", "m.ref_kind", "m.ref_value")
         .dropDuplicates(["job", "source_key", "ref_kind"])
     )
-    return Resolved(loaded, misses)
+    unresolved = j.where(~found).select(*rows.columns)
+    return Resolved(loaded, misses, unresolved)

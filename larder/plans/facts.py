@@ -52,4 +52,4 @@ def resolve_lines(chosen: DataFrame, products_current: DataFrame, dm_orders: Dat
         "product_ref",
         "order_ref",
     )
-    return Resolved(loaded, res.misses)
+    return Resolved(loaded, res.misses, res.unresolved)

@@ -185,6 +185,7 @@ def load_dimensions(store: Store) -> None:
         )
     )
     store.write("lookup_misses", merge_misses(store.read("lookup_misses"), loaded, [orders.misses, deliveries.misses, sales.misses]), kind="snapshot")
+    store.write("missed_lines", sales.unresolved)
 
 
 def merge_misses(old: DataFrame, loaded: DataFrame, new: list[DataFrame]) -> DataFrame:
@@ -203,8 +204,9 @@ def retry_misses(store: Store, max_rounds: int = 10) -> int:
     Candidates are the stored misses plus staged orders and deliveries that no dimension row
     holds yet (records a cursor passed while they were not loadable). Their instants are
     added to the time dimension first, since it is derived from the records themselves.
-    Missed records are re-read from staging by key, so their latest staged version is the
-    one retried. Returns the number of rounds that loaded something.
+    Missed orders and deliveries are re-read from staging by key, so their latest staged
+    version is the one retried; missed sales lines are kept as chosen in ``missed_lines``.
+    Returns the number of rounds that loaded something.
     """
     productive = 0
     for _ in range(max_rounds):
@@ -227,10 +229,10 @@ def retry_misses(store: Store, max_rounds: int = 10) -> int:
         orders = _orders(store, orders_in)
         order_part = store.write("dm_orders", orders.loaded)
         deliveries, _ = _deliveries(store, deliveries_in)
+        # Missed sales lines are kept as they were chosen, so a retry reads only them.
         missed_lines = pending.where(F.col("job") == "fct_product_sales").select(F.col("source_key").alias("_k")).distinct()
-        lines = decode.chosen_lines(decode.event_lines(store.read("stg_bonus_events")))
         line_key = F.concat_ws("/", F.coalesce("order_key", F.lit("")), F.coalesce("product_id", F.lit("")))
-        lines = lines.join(missed_lines, line_key == F.col("_k"), "left_semi")
+        lines = store.read("missed_lines").join(missed_lines, line_key == F.col("_k"), "left_semi")
         sales = fct.resolve_lines(lines, dims.current(store.read("dm_products")), store.read("dm_orders"))
         parts = [
             ("dm_orders", order_part),
@@ -239,6 +241,7 @@ def retry_misses(store: Store, max_rounds: int = 10) -> int:
         ]
         loaded = sum(store.read_part(t, p).count() for t, p in parts)
         store.write("lookup_misses", orders.misses.unionByName(deliveries.misses).unionByName(sales.misses), kind="snapshot")
+        store.write("missed_lines", sales.unresolved, kind="snapshot")
         if loaded == 0:
             break
         productive += 1

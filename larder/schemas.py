@@ -95,6 +95,12 @@ TABLES: dict[str, TableSpec] = {
         "cdm", "courier_id string, hour_start timestamp_ntz, deliveries bigint, tips decimal(24,2)", ("courier_id", "hour_start")
     ),
     "lookup_misses": TableSpec("ops", "job string, source_key string, ref_kind string, ref_value string", ("job", "source_key", "ref_kind")),
+    "missed_lines": TableSpec(
+        "ops",
+        f"product_id string, order_key string, event_ts timestamp_ntz, id bigint, user_id bigint, idx int, quantity int, "
+        f"price {_MONEY}, product_cost {_MONEY}, bonus_payment {_MONEY}, bonus_grant {_MONEY}",
+        ("order_key", "product_id"),
+    ),
     "quarantine": TableSpec("ops", "job string, record_key string, reason string", ("job", "record_key", "reason")),
 }
 

@@ -38,3 +38,33 @@ def test_two_staging_batches(spark, sf0001):
           SELECT object_id, max(update_ts) FROM u GROUP BY object_id"""
         want = {(job, o): ts for o, ts in con.execute(sql).fetchall()}
         assert {k: v for k, v in got.items() if k[0] == job} == want
+
+
+def test_retry_loads_records_whose_orders_arrive_later(spark, sf0001):
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    from larder.plans.refresh import Batch, refresh
+    from larder.sources.tables import Sources
+
+    store = runs.new_store(spark, "retry-test")
+    full = Batch.from_sources(Sources(spark, sf0001))
+    no_orders = replace(full, order_docs=full.order_docs.where(F.lit(False)))
+    only_orders = replace(
+        full,
+        **{f: getattr(full, f).where(F.lit(False)) for f in Batch.__dataclass_fields__ if f != "order_docs"},
+    )
+    refresh(store, no_orders, runs.DEFAULT_RUN_DATE, layers=("stg", "dds"))
+    assert store.read("fct_product_sales").count() == 0
+    assert store.read("lookup_misses").where(F.col("job") == "fct_product_sales").count() > 0
+    refresh(store, only_orders, runs.DEFAULT_RUN_DATE, layers=("stg", "dds"), retry=True)
+    w = FirstLoad(spark, sf0001)
+    for table, df, key in (
+        ("dm_orders", w.dm_orders, ["order_key"]),
+        ("dm_deliveries", w.dm_deliveries, ["delivery_id"]),
+        ("fct_product_sales", w.fct_product_sales, ["product_id", "order_key"]),
+    ):
+        got = store.read(table).select(*key)
+        want = df.select(*key)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, table
