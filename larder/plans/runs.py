@@ -134,10 +134,11 @@ def replay(
     every: dt.timedelta,
     retry: bool = False,
     layers=("stg", "dds", "cdm"),
-) -> tuple[Store, list[int]]:
+) -> tuple[Store, list[dict[str, str]]]:
     """Replay the history in batches of ``every`` by arrival time, one refresh per batch.
 
     The report run date of each batch is the day after its end, as a scheduled run would see.
+    Returns the store and, per run, the delta folder each table received in that run.
     """
     batch = Batch.from_sources(Sources(spark, root))
     lo, hi = arrival_bounds(batch)
@@ -154,7 +155,9 @@ def replay(
         end = edges[i + 1] if i + 1 < len(edges) else None
         b = batch.arrived(None if i == 0 else start, end)
         run_date = ((end or start + every) + dt.timedelta(days=1)).date()
-        commits.append(refresh(store, b, run_date, layers=layers, retry=retry))
+        store.last_delta.clear()
+        refresh(store, b, run_date, layers=layers, retry=retry)
+        commits.append(dict(store.last_delta))
     if retry:
         retry_misses(store)
         store.commit()
@@ -200,10 +203,10 @@ def settlement_drift(spark: SparkSession, root: str, every: dt.timedelta = REPLA
     Every run writes its recomputed report rows as one part; the parts, ordered by run, give
     each (restaurant, day) row's sequence of values. One output row per change.
     """
-    store, _ = replay(spark, root, every)
-    parts = [p for p in store._state["parts"].get("settlement_report", [])]
+    store, deltas = replay(spark, root, every)
+    paths = [d["settlement_report"] for d in deltas if "settlement_report" in d]
     schema = TABLES["settlement_report"].schema.add("_seq", "long")
-    runs = spark.read.schema(schema).parquet(*[p["path"] for p in parts]) if parts else spark.createDataFrame([], schema)
+    runs = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     w = Window.partitionBy("restaurant_id", "settlement_date").orderBy("_seq")
     cols = ["restaurant_name", "orders_count", "orders_total_sum", "order_processing_fee", "restaurant_reward_sum"]
     marked = runs.select(

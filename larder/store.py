@@ -51,6 +51,8 @@ class Store:
         self._state = self._load_latest() or {"seq": 0, "parts": {}, "cursors": {}, "epochs": {}}
         self._pending: dict = {"parts": {}, "cursors": {}, "epochs": {}}
         self._seq = self._state["seq"]
+        # Folder of the last delta written to each table by this process (compactions excluded).
+        self.last_delta: dict[str, str] = {}
 
     # -------------------------------------------------------------- commit log
     def _hadoop_path(self, path: str):
@@ -132,6 +134,8 @@ class Store:
         path = f"{self.root}/tables/{table}/{self._seq:012d}-{uuid.uuid4().hex[:8]}"
         conform(rows, table).withColumn("_seq", F.lit(self._seq).cast("long")).write.parquet(path)
         self._pending["parts"].setdefault(table, []).append({"path": path, "kind": kind, "seq": self._seq})
+        if kind == "delta":
+            self.last_delta[table] = path
         return path
 
     def read_part(self, table: str, path: str) -> DataFrame:
