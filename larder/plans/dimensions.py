@@ -1,6 +1,6 @@
 """Dimensional layer: users, couriers, restaurants, products, timestamps, orders, deliveries.
 
-Every builder returns the rows to load and, where the contract asks for it, the rejected
+Every builder returns the rows to load and, where records can be refused, the rejected
 rows with a reason and the lookup misses. Loaded rows carry natural keys and surrogate ids;
 foreign keys are stored as the surrogate ids of the referenced rows.
 """
