@@ -200,21 +200,40 @@ def replayed_settlement(spark: SparkSession, root: str, every: dt.timedelta = RE
 def settlement_drift(spark: SparkSession, root: str, every: dt.timedelta = REPLAY_EVERY) -> DataFrame:
     """How each day's settlement changed between successive scheduled recomputations.
 
-    Every run writes its recomputed report rows as one part; the parts, ordered by run, give
-    each (restaurant, day) row's sequence of values. One output row per change.
+    Every run writes its recomputed report rows as one delta; ordered by run they give each
+    (restaurant, day) row's sequence of values. ``change`` is ``changed`` when a run
+    recomputed the row with a different name or amounts, and ``not_recomputed`` when a run
+    no longer produced a row the previous run produced (its sales now belong to closed
+    versions; the stored row keeps its old values). The table of runs has one row per run.
     """
     store, deltas = replay(spark, root, every)
     paths = [d["settlement_report"] for d in deltas if "settlement_report" in d]
     schema = TABLES["settlement_report"].schema.add("_seq", "long")
-    runs = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    w = Window.partitionBy("restaurant_id", "settlement_date").orderBy("_seq")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*paths)
     cols = ["restaurant_name", "orders_count", "orders_total_sum", "order_processing_fee", "restaurant_reward_sum"]
-    marked = runs.select(
-        "restaurant_id", "settlement_date", F.col("_seq").alias("run"), *cols,
+    run_order = Window.orderBy("_seq")
+    next_run = rows.select("_seq").distinct().select("_seq", F.lead("_seq").over(run_order).alias("_next_run"))
+    w = Window.partitionBy("restaurant_id", "settlement_date").orderBy("_seq")
+    marked = rows.select(
+        "restaurant_id", "settlement_date", "_seq", *cols,
         *[F.lag(c).over(w).alias(f"previous_{c}") for c in cols],
         F.lag("_seq").over(w).alias("_prev_run"),
-    )
-    changed = F.lit(False)
+        F.lead("_seq").over(w).alias("_next_seen"),
+    ).join(F.broadcast(next_run), "_seq")
+    differs = F.lit(False)
     for c in cols:
-        changed = changed | ~F.col(c).eqNullSafe(F.col(f"previous_{c}"))
-    return marked.where(F.col("_prev_run").isNotNull() & changed).drop("_prev_run")
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"previous_{c}"))
+    changed = marked.where(F.col("_prev_run").isNotNull() & differs).select(
+        "restaurant_id", "settlement_date", F.col("_seq").alias("run"), F.lit("changed").alias("change"),
+        *cols, *[f"previous_{c}" for c in cols],
+    )
+    vanished = marked.where(
+        F.col("_next_run").isNotNull() & (F.col("_next_seen").isNull() | (F.col("_next_seen") != F.col("_next_run")))
+    ).select(
+        "restaurant_id", "settlement_date", F.col("_next_run").alias("run"), F.lit("not_recomputed").alias("change"),
+        *[F.lit(None).cast(TABLES["settlement_report"].schema[c].dataType).alias(c) for c in cols],
+        *[F.col(c).alias(f"previous_{c}") for c in cols],
+    )
+    return changed.unionByName(vanished)
