@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -34,27 +34,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder; set ``fallback`` only where none is configured."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        os.makedirs(fallback, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
         d = fallback
-    elif not spark.sparkContext.getCheckpointDir():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d
 
 
-def scratch_root(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's stored state, under the shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate state that the driver and all executors reach.
 
-    When the session names no checkpoint folder and runs in local mode (a single machine),
-    a local temporary folder is configured first; on a cluster the setting is required.
+    It is the session's checkpoint folder, or one in the warehouse where none is configured.
     """
-    import tempfile
-    import uuid
+    return ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
 
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; state needs a shared folder")
-        d = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="larder-"))
-    return f"{d.rstrip('/')}/larder/{name}-{uuid.uuid4().hex[:12]}"
+
+def scratch_root(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's stored state, under the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/larder/{name}-{uuid.uuid4().hex[:12]}"
