@@ -10,13 +10,14 @@ shortest path is the model's own encoding. All distinct words of a batch take th
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from larder.llm.state import read_table
 from larder.llm.words import STEP, chunks, mix, powers
@@ -24,6 +25,9 @@ from larder.llm.words import STEP, chunks, mix, powers
 SPACE = "▁"
 NEVER = np.int64(2**40)
 NORMAL, BYTE = 1, 6
+CHUNK_BYTES = 8 << 20
+NO_IDS = np.zeros(0, np.int64)
+REMEMBERED_WORDS = 1_000_000
 
 
 class Lookup:
@@ -32,22 +36,21 @@ class Lookup:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
         self.keys, self.values = keys[order], values[order]
-        # The first key for each of the keys' leading bits; the few that share them are tried in turn.
-        self.shift = np.uint64(64 - max(8, int(len(keys)).bit_length() + 3))
-        lead = (self.keys >> self.shift).astype(np.int64)
-        self.begin = np.searchsorted(lead, np.arange(1 << int(64 - int(self.shift)))).astype(np.int32)
-        self.most = int(np.bincount(lead).max())
-        self.keys = np.append(self.keys, np.full(self.most, self.keys[-1]))
-        self.values = np.append(self.values, np.full(self.most, self.values[-1]))
+        # Where the keys with each value of their leading bits begin; few keys share one.
+        bits = len(keys).bit_length() + 3
+        self.shift = np.uint64(64 - bits)
+        self.begin = np.searchsorted((self.keys >> self.shift).astype(np.int64), np.arange(1 << bits)).astype(np.int32)
+        self.keys = np.append(self.keys, np.uint64(2**64 - 1))
+        self.values = np.append(self.values, -1)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         at = self.begin[(keys >> self.shift).astype(np.int64)]
-        out = np.where(self.keys[at] == keys, self.values[at], -1)
-        for k in range(1, self.most):
-            open_ = np.flatnonzero(out < 0)
-            there = at[open_] + k
-            out[open_] = np.where(self.keys[there] == keys[open_], self.values[there], -1)
-        return out
+        there = self.keys[at]
+        behind = np.flatnonzero(there < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < keys[behind]]
+        return np.where(self.keys[at] == keys, self.values[at], -1)
 
 
 def letter_keys(letters: np.ndarray) -> np.ndarray:
@@ -58,9 +61,11 @@ def letter_keys(letters: np.ndarray) -> np.ndarray:
 INVERSE = np.uint64(pow(int(STEP), -1, 2**64))
 
 
+NOTHING = np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+
+
 class Transducer:
     def __init__(self, model_file: str):
-        import sentencepiece
         from sentencepiece import sentencepiece_model_pb2 as schema
 
         with open(model_file, "rb") as file:
@@ -69,10 +74,12 @@ class Transducer:
         if model.trainer_spec.model_type != 2 or normal.precompiled_charsmap or normal.remove_extra_whitespaces or not normal.escape_whitespaces:
             raise ValueError("only models of merged pieces that leave characters as they are can be compiled")
         self.front = SPACE if normal.add_dummy_prefix else ""
-        self.decoder = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+        self.memory = NOTHING
         self.pieces = [p.piece for p in model.pieces]
         ids = {p.piece: k for k, p in enumerate(model.pieces) if p.type == NORMAL}
         self.byte_ids = np.array([k for _, k in sorted((int(p.piece[1:-1], 16), k) for k, p in enumerate(model.pieces) if p.type == BYTE)])
+        self.written = np.array([p.piece.replace(SPACE, " ").encode() for p in model.pieces], object)
+        self.written[self.byte_ids] = [bytes([k]) for k in range(256)]
         self.rank = np.full(len(self.pieces), -1, np.int64)
         by_score = sorted(ids.values(), key=lambda k: -model.pieces[k].score)
         self.rank[by_score] = np.arange(len(by_score))
@@ -93,6 +100,10 @@ class Transducer:
         pairs = np.array(list(joined), np.uint64)
         self.join = Lookup(mix(pairs[:, 0] << np.uint64(32) | pairs[:, 1]), np.array(list(joined.values())))
 
+    def decode(self, ids: np.ndarray) -> str:
+        text = b"".join(self.written[ids].tolist()).decode("utf-8", "replace")
+        return text[len(self.front) :]
+
     @staticmethod
     def name(piece: str) -> int:
         return int(mix(letter_keys(np.array([ord(c) for c in piece]))[-1:])[0])
@@ -176,16 +187,32 @@ class Transducer:
         keys = letter_keys(letters)
         names = mix((keys[stop] - keys[start]) * np.cumprod(np.append(np.uint64(1), np.full(len(letters), INVERSE)), dtype=np.uint64)[start])
         _, index, which = np.unique(names, return_index=True, return_inverse=True)
-        piece, length = self.paths(letters, start[index], stop[index])
-        ids, counts = self.collect(letters, start[index], stop[index], piece, length)
-        begin = np.cumsum(counts) - counts
+        ids, begin, counts = self.words(names[index], letters, start[index], stop[index])
         sizes = counts[which]
         total = np.concatenate(([0], np.cumsum(sizes)))
         place = np.arange(total[-1]) - np.repeat(total[:-1] - begin[which], sizes)
         return ids[place], total[np.searchsorted(start, bounds)]
 
+    def words(self, names: np.ndarray, letters: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of many words, and where each given word's begin and their number; known words aren't encoded again."""
+        known, ids, begin, counts = self.memory
+        new = ~np.isin(names, known, assume_unique=True)
+        if len(known) > REMEMBERED_WORDS:
+            known, ids, begin, counts = NOTHING
+            new[:] = True
+        more, sizes = self.collect(letters, start[new], stop[new], *self.paths(letters, start[new], stop[new]))
+        known = np.concatenate((known, names[new]))
+        order = np.argsort(known, kind="stable")
+        begin = np.concatenate((begin, len(ids) + np.cumsum(sizes) - sizes))[order]
+        counts, ids = np.concatenate((counts, sizes))[order], np.concatenate((ids, more))
+        self.memory = known[order], ids, begin, counts
+        at = np.searchsorted(known[order], names)
+        return ids, begin[at], counts[at]
+
     def collect(self, letters: np.ndarray, start: np.ndarray, stop: np.ndarray, piece: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids along each word's path, in order, and their number for each word."""
+        if not len(start):
+            return NO_IDS, NO_IDS
         at, word, found = stop.copy(), np.arange(len(start)), []
         while len(word):
             found.append((word, at, piece[at]))
@@ -202,3 +229,50 @@ class Transducer:
         out = np.repeat(ids, times)
         out[out < 0] = self.byte_ids[np.frombuffer(b"".join(coded), np.uint8)]
         return out, np.bincount(np.repeat(word, times), minlength=len(start))
+
+
+@lru_cache(maxsize=1)
+def compiled(model_file: str) -> Transducer:
+    return Transducer(model_file)
+
+
+def encode_texts(docs: DataFrame, model_file: str, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The token ids of each whole text, as the model's own encoder gives them.
+
+    A null or empty text has no ids. Rows stay as they are, repeated ones too; an empty table gives an empty result;
+    columns other than the id and the text are not read. Returns the id and ``ids``.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = compiled(model_file)
+        for batch in batches:
+            for part in chunks(batch, text, CHUNK_BYTES):
+                ids, bounds = transducer.encode([t or "" for t in part.column(text).to_pylist()])
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([part.column(id), lists], [id, "ids"])
+
+    schema = StructType([docs.schema[id], StructField("ids", ArrayType(IntegerType()))])
+    return docs.select(id, text).mapInArrow(encode, schema)
+
+
+def decode_ids(encoded: DataFrame, model_file: str, id: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """The text of each row's ids: pieces written out, bytes joined to letters, marks as spaces, the first one dropped.
+
+    Null counts as no ids. Other columns are not read. Returns the id, the ids and ``text``.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = compiled(model_file)
+        for batch in batches:
+            texts = pa.array([transducer.decode(row.values.to_numpy() if row.is_valid else NO_IDS) for row in batch.column(1)], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], [id, ids, "text"])
+
+    schema = StructType([encoded.schema[id], encoded.schema[ids], StructField("text", StringType())])
+    return encoded.select(id, ids).mapInArrow(decode, schema)
+
+
+def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """The token ids of every document, and a digest of the text that they decode to."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_ids(encode_texts(read_table(spark, root, "documents"), model), model)
+    return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
