@@ -11,22 +11,25 @@ MIN_WORDS = 5
 
 
 def lines_of(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """Lines of at least MIN_WORDS words: where they stand, their words, and a hash as their name."""
+    """All lines without the blanks around them: where they stand, and a hash as their name."""
     lines = docs.select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("no", "line"))
-    words = F.split(F.trim("line"), "[ \t\r]+")
-    lines = lines.select(F.struct("doc", "no").alias("at"), words.alias("words")).where(F.size("words") >= MIN_WORDS)
-    return lines.withColumn("name", F.xxhash64("words"))
+    lines = lines.select(F.struct("doc", "no").alias("at"), F.trim("line").alias("line"))
+    return lines.withColumn("name", F.xxhash64("line"))
 
 
-def half_keys(words: Column) -> list[Column]:
+def word_count(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def half_keys(line: Column, n: Column) -> list[Column]:
     """Keys of which two lines share one if one word's change, loss or addition turns one line into the other.
 
     Such an edit leaves either the first or the last words alone, up to half of the shorter line. A line doesn't know
     whether it is the shorter one, so it has keys for both lengths.
     """
-    n = F.size(words)
     halves = [F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")]
-    return [F.xxhash64(F.lit(end), size, F.slice(words, at, size)) for size in halves for end, at in ((0, F.lit(1)), (1, n - size + 1))]
+    words = [F.call_function("substring_index", line, F.lit(" "), size) for half in halves for size in (half, -half)]
+    return [F.xxhash64(F.lit(k % 2), part) for k, part in enumerate(words)]
 
 
 def deletions(lines: DataFrame) -> DataFrame:
@@ -74,20 +77,22 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """Every line that an earlier line makes superfluous, by order of document id and line number.
 
     That is a line with the same words as an earlier one, or with one word replaced, added or left out. Lines of
-    fewer than MIN_WORDS words stay, so each pair is at least four fifths alike. White space around words doesn't
-    count. Null texts have no lines; rows that repeat an id don't repeat each other; a null id comes first; an empty
+    fewer than MIN_WORDS words stay, so each pair is at least four fifths alike. Words are what stands
+    between single spaces; blanks at a line's ends don't count. Null texts have no lines; rows that repeat an id don't repeat each other; a null id comes first; an empty
     table gives an empty result. Other columns are not read.
 
     Returns the id, ``line_no`` (from 0), ``keep_id`` and ``keep_line_no`` of the earlier line, and ``edits`` (0 or 1).
     """
     lines = lines_of(docs, id, text)
-    keys = [k.alias(f"k{i}") for i, k in enumerate(half_keys(F.col("words")))]
-    distinct = lines.select("name", "at", *keys).groupBy("name", "k0", "k1", "k2", "k3").agg(F.min("at").alias("first"))
+    counted = lines.withColumn("n", word_count(F.col("line"))).where(F.col("n") >= MIN_WORDS)
+    keys = [k.alias(f"k{i}") for i, k in enumerate(half_keys(F.col("line"), F.col("n")))]
+    distinct = counted.select("name", "at", *keys).groupBy("name", "k0", "k1", "k2", "k3").agg(F.min("at").alias("first"))
     distinct = checkpointed(distinct)
     halves = distinct.select("name", F.explode(F.array_distinct(F.array("k0", "k1", "k2", "k3"))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low != high")
     candidates = halves.join(checkpointed(shared.select("half")), "half").select("name").distinct().join(distinct.select("name", "first"), "name")
-    texts = lines.select("name", "at", "words").join(candidates, "name").where(F.col("at") == F.col("first")).select("name", "first", "words").dropDuplicates(["name"])
+    texts = lines.join(candidates, "name").where(F.col("at") == F.col("first")).dropDuplicates(["name"])
+    texts = texts.select("name", "first", F.split("line", " ").alias("words"))
     near = near_lines(checkpointed(texts))
     known = checkpointed(distinct.select("name", "first").join(near, "name", "left"))
     found = lines.select("name", "at").join(known, "name").where((F.col("at") != F.col("first")) | F.col("earlier").isNotNull())

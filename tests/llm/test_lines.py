@@ -1,5 +1,4 @@
 import random
-import re
 
 from larder.llm.lines import remove_lines, repeated_lines
 
@@ -12,7 +11,7 @@ def one_edit(a: list[str], b: list[str]) -> bool:
 
 
 def brute_force(docs) -> set[tuple[int, int]]:
-    lines = [(i, no, w) for i, text in sorted(docs) for no, line in enumerate((text or "").split("\n")) if len(w := re.split("[ \t\r]+", line.strip(" "))) >= 5]
+    lines = [(i, no, w) for i, text in sorted(docs) for no, line in enumerate((text or "").split("\n")) if len(w := line.strip(" ").split(" ")) >= 5]
     return {(i, no) for k, (i, no, w) in enumerate(lines) if any(one_edit(w, v) for _, _, v in lines[:k])}
 
 
