@@ -60,7 +60,10 @@ def near_lines(lines: DataFrame) -> DataFrame:
     apart. A line that equals a longer one without a word is compared with that one. So comparisons grow with the
     number of words, also where thousands of lines differ in one word.
     """
-    keys = checkpointed(deletions(lines).join(lines.select("name", "first"), "name"))
+    keys = deletions(lines)
+    shared = keys.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low != high").select("key")
+    keys = keys.join(checkpointed(shared), "key")
+    keys = checkpointed(keys.join(lines.select("name", "first"), "name"))
     lead = keys.where("gap > 0").groupBy("key", "gap").agg(F.min(F.struct("first", "name")).alias("lead"), F.count("*").alias("n"))
     replaced = keys.join(checkpointed(lead.where("n > 1")), ["key", "gap"]).select("name", F.col("lead.name").alias("other"), "gap")
     whole = keys.where("gap = 0").select("key", F.col("name").alias("other"))
@@ -92,8 +95,8 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     shared = halves.groupBy("half").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low != high")
     candidates = halves.join(checkpointed(shared.select("half")), "half").select("name").distinct().join(distinct.select("name", "first"), "name")
     texts = lines.join(candidates, "name").where(F.col("at") == F.col("first")).dropDuplicates(["name"])
-    texts = texts.select("name", "first", F.split("line", " ").alias("words"))
-    near = near_lines(checkpointed(texts))
+    texts = checkpointed(texts.select("name", "first", "line"))
+    near = near_lines(texts.select("name", "first", F.split("line", " ").alias("words")))
     known = checkpointed(distinct.select("name", "first").join(near, "name", "left"))
     found = lines.select("name", "at").join(known, "name").where((F.col("at") != F.col("first")) | F.col("earlier").isNotNull())
     keep = F.coalesce("earlier", "first")
