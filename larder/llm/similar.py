@@ -116,7 +116,11 @@ def similar(pairs: DataFrame, threshold: float) -> DataFrame:
 
 
 def with_sides(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """``pairs`` with a column's values for both of its ids."""
+    """``pairs`` with a column's values for both of its ids.
+
+    Ids that stand in many pairs are on side a, which comes first: rows that repeat a value compress well when they are
+    dealt out again for side b.
+    """
     for side in ("a", "b"):
         pairs = pairs.join(values.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
     return pairs
@@ -131,7 +135,7 @@ def candidate_pairs(members: DataFrame, classes: DataFrame, turn: int) -> DataFr
     rank = F.struct(F.xxhash64("class", F.lit(turn)).alias("order"), "class", F.xxhash64("id", F.lit(turn)).alias("turn"), "id")
     ends = named.groupBy("band").agg(F.min(rank).alias("low"), F.max(rank).alias("high")).where("low.class != high.class")
     met = named.join(checkpointed(ends), "band").select("id", "class", F.explode(F.array("low", "high")).alias("other")).where("class != other.class")
-    return met.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
+    return met.select(F.col("other.id").alias("a"), F.col("id").alias("b")).distinct()
 
 
 def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = MIN_JACCARD) -> DataFrame:
@@ -170,7 +174,8 @@ def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", thres
         if found.isEmpty():
             break
         classes = checkpointed(connected(links, "a", "b").withColumnRenamed("component_id", "class"))
-    counts = links.distinct().select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
     known = copies.join(classes.withColumnRenamed("id", "first"), "first", "left").join(counts, "first", "left")
     known = known.groupBy("id").agg(F.min(F.coalesce("class", "first")).alias("class_id"), F.max("n_links").alias("n_links"))
     result = docs.select("id").join(known, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
