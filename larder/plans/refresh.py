@@ -43,9 +43,10 @@ class Batch:
         return cls(**{f: src.read(f) for f in cls.__dataclass_fields__})
 
     def arrived(self, start, end) -> "Batch":
-        """Rows that arrived in ``[start, end)``: exported or fetched then; outbox rows by event time.
+        """Rows that arrived in ``[start, end)``: exported or fetched then.
 
-        ``None`` leaves a bound open. Ranks and loyalty users have no arrival time and are
+        Outbox rows arrive in order of their ids, so each bound is the greatest id whose event happened before it;
+        late events stay with their neighbours by id. ``None`` leaves a bound open. Ranks and loyalty users have no arrival time and are
         offered to every run (their id cursors skip what is already staged).
         """
 
@@ -58,9 +59,18 @@ class Batch:
                 cond = cond & (c < literal(end))
             return df.where(cond)
 
+        def last_id(before) -> int:
+            found = self.bonus_outbox.where(F.col("event_ts") < literal(before)).agg(F.max("id")).first()[0]
+            return -1 if found is None else found
+
+        outbox = self.bonus_outbox
+        if start is not None:
+            outbox = outbox.where(F.col("id") > last_id(start))
+        if end is not None:
+            outbox = outbox.where(F.col("id") <= last_id(end))
         return replace(
             self,
-            bonus_outbox=win(self.bonus_outbox, "event_ts"),
+            bonus_outbox=outbox,
             user_docs=win(self.user_docs, "exported_at"),
             restaurant_docs=win(self.restaurant_docs, "exported_at"),
             order_docs=win(self.order_docs, "exported_at"),
@@ -198,7 +208,7 @@ def merge_misses(old: DataFrame, loaded: DataFrame, new: list[DataFrame]) -> Dat
     return keep.select(*MISS_COLUMNS).unionByName(fresh.dropDuplicates(["job", "source_key", "ref_kind"]))
 
 
-def retry_misses(store: Store, max_rounds: int = 10) -> int:
+def retry_misses(store: Store) -> int:
     """Resubmit dropped records against the current dimensions until a round resolves nothing.
 
     Candidates are the stored misses plus staged orders and deliveries that no dimension row
@@ -209,7 +219,7 @@ def retry_misses(store: Store, max_rounds: int = 10) -> int:
     Returns the number of rounds that loaded something.
     """
     productive = 0
-    for _ in range(max_rounds):
+    while True:
         pending = store.read("lookup_misses")
 
         def keys(job: str) -> DataFrame:

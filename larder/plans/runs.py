@@ -7,12 +7,10 @@ DataFrame describing the outcome (cursors, staged versions, resulting tables).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.time import literal
 from larder.plans.refresh import Batch, refresh, retry_misses
 from larder.schemas import TABLES
 from larder.session import scratch_root
@@ -55,16 +53,8 @@ def staged_versions(store: Store) -> DataFrame:
 
 
 def split_batches(batch: Batch, at: dt.datetime) -> tuple[Batch, Batch]:
-    """Two batches by arrival at ``at``: documents by export, feeds by fetch, outbox by id.
-
-    The outbox is split at the greatest id whose event happened before ``at`` (one scalar).
-    """
-    split_id = batch.bonus_outbox.where(F.col("event_ts") < literal(at)).agg(F.max("id")).first()[0]
-    split_id = -1 if split_id is None else split_id
-    first, second = batch.arrived(None, at), batch.arrived(at, None)
-    first = replace(first, bonus_outbox=batch.bonus_outbox.where(F.col("id") <= split_id))
-    second = replace(second, bonus_outbox=batch.bonus_outbox.where(F.col("id") > split_id))
-    return first, second
+    """Two batches by arrival at ``at``."""
+    return batch.arrived(None, at), batch.arrived(at, None)
 
 
 def staging_two_batches(spark: SparkSession, root: str, at: dt.datetime = SPLIT_AT) -> DataFrame:

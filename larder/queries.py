@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.plans import analytics, checks, decode, history, profiles, reports, runs
 from larder.plans import staging as stg
 from larder.plans.firstload import FirstLoad
-from larder.sources.tables import Sources, table_path
+from larder.sources.tables import Sources
 from larder.streaming import ingest
 from larder.streaming import refresh as stream_refresh
 
@@ -328,8 +328,7 @@ def settlement_drift(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 def _stream_of(spark: SparkSession, root: str, name: str):
-    schema = spark.read.parquet(table_path(root, name)).schema
-    return ingest.file_stream(spark, root, schema, glob=f"{name}.parquet")
+    return ingest.table_stream(spark, root, name)
 
 
 def stream_ingest_outbox(spark: SparkSession, root: str) -> DataFrame:

@@ -175,5 +175,9 @@ class Store:
     def epoch(self, name: str) -> int | None:
         return self._pending["epochs"].get(name, self._state["epochs"].get(name))
 
+    def discard(self) -> None:
+        """Forget everything written since the last commit."""
+        self._pending = {"parts": {}, "cursors": {}, "epochs": {}}
+
     def set_epoch(self, name: str, batch_id: int) -> None:
         self._pending["epochs"][name] = batch_id

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.functions import json as J
 from larder.functions.money import WIDE_MONEY
 from larder.plans import staging as stg
+from larder.sources.tables import table_path
 from larder.store import Store
 
 
@@ -30,16 +31,29 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     return r.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A source table's files as a stream, whether the table is one file or a folder of them."""
+    path = table_path(root, name)
+    table = spark.read.parquet(path)
+    if all(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return file_stream(spark, root, table.schema, glob=f"{name}.parquet", max_files=max_files)
+    return file_stream(spark, path, table.schema, max_files=max_files)
+
+
 def idempotent(store: Store, name: str, apply: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a batch writer so a replayed batch id changes nothing."""
+    """Wrap a batch writer so a replayed batch id changes nothing, and a failed batch leaves nothing behind."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         done = store.epoch(name)
         if done is not None and batch_id <= done:
             return
-        apply(batch)
-        store.set_epoch(name, batch_id)
-        store.commit()
+        try:
+            apply(batch)
+            store.set_epoch(name, batch_id)
+            store.commit()
+        except Exception:
+            store.discard()
+            raise
 
     return run
 

@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.plans.refresh import Batch, refresh
-from larder.sources.tables import SOURCE_COLUMNS, table_path
+from larder.sources.tables import SOURCE_COLUMNS
 from larder.store import Store
-from larder.streaming.ingest import file_stream, start
+from larder.streaming.ingest import start, table_stream
 
 
 def source_streams(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     streams = None
     for name in SOURCE_COLUMNS:
-        schema = spark.read.parquet(table_path(root, name)).schema
-        s = file_stream(spark, root, schema, glob=f"{name}.parquet", max_files=max_files).withColumn("source", F.lit(name))
+        s = table_stream(spark, root, name, max_files).withColumn("source", F.lit(name))
         streams = s if streams is None else streams.unionByName(s, allowMissingColumns=True)
     return streams
 
@@ -39,8 +38,13 @@ def drive_refresh(store: Store, stream: DataFrame, checkpoint: str, run_date: dt
         if done is not None and batch_id <= done:
             return
         rows = batch.persist()
-        store.set_epoch(name, batch_id)
-        refresh(store, split_sources(rows), run_date)
-        rows.unpersist()
+        store.set_epoch(name, batch_id)  # committed together with what the refresh writes
+        try:
+            refresh(store, split_sources(rows), run_date)
+        except Exception:
+            store.discard()
+            raise
+        finally:
+            rows.unpersist()
 
     return start(stream, run, checkpoint)

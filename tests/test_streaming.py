@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from larder.plans.firstload import FirstLoad
@@ -98,3 +99,25 @@ def test_stream_driven_refresh_equals_first_load_settlement(spark, sf0001):
     want = queries.settlement_report(spark, sf0001)
     cols = want.columns
     assert got.select(*cols).exceptAll(want).count() == 0 and want.exceptAll(got.select(*cols)).count() == 0
+
+
+def test_folder_tables_are_read_and_a_failed_batch_runs_again(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/bonus_outbox.parquet")
+    rows.repartition(3).write.parquet(str(tmp_path / "in" / "bonus_outbox.parquet"))
+    store = Store(spark, str(tmp_path / "store"))
+    seen = []
+
+    def apply(batch):
+        seen.append(batch.count())
+        if len(seen) == 2:
+            raise RuntimeError("stopped for the test")
+
+    def run():
+        stream = ingest.table_stream(spark, str(tmp_path / "in"), "bonus_outbox", max_files=1)
+        ingest.start(stream, ingest.idempotent(store, "test", apply), str(tmp_path / "checkpoint")).awaitTermination()
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        run()
+    run()
+    assert len(seen) == 4 and seen[1] == seen[2]
+    assert seen[0] + seen[2] + seen[3] == rows.count()
