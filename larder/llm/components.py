@@ -26,6 +26,7 @@ def connected(links: DataFrame, a: str, b: str) -> DataFrame:
     while not links.isEmpty():
         ends = links.select("a", "b").union(links.select("b", "a"))
         first = checkpointed(ends.groupBy(F.col("a").alias("old")).agg(F.least(F.min("b"), F.first("a")).alias("new")))
+        first = first.hint("merge")  # grows with the links, so it is never sent to the driver to be broadcast
         for end in ("a", "b"):
             links = links.join(first, F.col(end) == F.col("old")).withColumn(end, F.col("new")).drop("old", "new")
         links = checkpointed(links.where("a != b").distinct())
