@@ -7,7 +7,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected
@@ -23,6 +23,8 @@ FACTORS = np.random.default_rng(5).integers(0, 2**63, HASHES, dtype=np.uint64) *
 # Pairs are dropped once their chance of reaching the threshold falls below this, looked at after every few hashes.
 TOLERANCE = 1e-5
 LOOK_EVERY = 8
+# Classes of a bucket that all of its texts are compared with in one turn.
+SEATS = 4
 
 
 def shingles(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -126,26 +128,45 @@ def with_sides(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def candidate_pairs(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """In each bucket that holds several classes, every text with one of the first and of the last other class.
+def in_order(x: str, y: str) -> list[Column]:
+    """Columns a and b: the text that is seated in more buckets first."""
+    first = F.xxhash64(x) < F.xxhash64(y)
+    return [F.when(first, F.col(x)).otherwise(F.col(y)).alias("a"), F.when(first, F.col(y)).otherwise(F.col(x)).alias("b")]
 
-    The order of classes and the text that stands for one change with ``turn``.
+
+def seat_classes(members: DataFrame, turn: int) -> DataFrame:
+    """From each bucket, one text of each of up to SEATS classes, and of one more where the bucket is crowded.
+
+    The order is the same in all buckets of a first turn, so that their texts meet the same few others; later on, each
+    bucket picks other texts of a class. Ranks are limited before the shuffle, so no task sees a whole bucket.
     """
-    named = members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    rank = F.struct(F.xxhash64("class", F.lit(turn)).alias("order"), "class", F.xxhash64("id", F.lit(turn)).alias("turn"), "id")
-    ends = named.groupBy("band").agg(F.min(rank).alias("low"), F.max(rank).alias("high")).where("low.class != high.class")
-    met = named.join(checkpointed(ends), "band").select("id", "class", F.explode(F.array("low", "high")).alias("other")).where("class != other.class")
-    return met.select(F.col("other.id").alias("a"), F.col("id").alias("b")).distinct()
+    place = F.xxhash64("id") if turn == 0 else F.xxhash64("id", "bucket")
+    texts = members.groupBy("bucket", "class").agg(F.min(F.struct(place.alias("place"), "id"))["id"].alias("seated"))
+    order = Window.partitionBy("bucket").orderBy(F.xxhash64("class"), "class")
+    return texts.withColumn("seat", F.row_number().over(order)).where(F.col("seat") <= SEATS + 1)
+
+
+def narrower(members: DataFrame, bands: DataFrame) -> DataFrame:
+    """Members of crowded buckets, dealt into buckets that share one more band each."""
+    more = members.join(bands, "id").select("id", "bucket", "last", F.posexplode("bands").alias("next", "band")).where("next > last")
+    return more.select("id", F.xxhash64("bucket", "band").alias("bucket"), F.col("next").alias("last"))
+
+
+def of_shared(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one text."""
+    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    return checkpointed(members.join(shared.select("bucket"), "bucket"))
 
 
 def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = MIN_JACCARD) -> DataFrame:
     """Classes of documents that links of at least ``threshold`` connect.
 
     Texts with the same words in the same order are one class from the start and are compared once. Others meet in
-    buckets of equal MinHash bands. In each turn, all texts of a bucket are compared with one text of another class in
-    it, so comparisons grow with the number of texts, not of pairs; links join classes, and turns go on until one
-    finds no more. Pairs are dropped as soon as their MinHash values make enough similarity improbable; the rest is
-    verified on the whole texts.
+    buckets of equal MinHash bands. In each turn, all texts of a bucket are compared with one text of each of SEATS
+    other classes in it, so comparisons grow with the number of texts, not of pairs, and links join classes. A bucket
+    is done once it has no more classes than seats; where more are left after the first turn, its texts go on in
+    buckets that share a further band. Pairs are dropped as soon as their MinHash values make enough similarity
+    improbable; the rest is verified on the whole texts.
 
     Null texts and texts without words are classes of their own, and so are rows without an id. Rows that repeat an id
     are one document. An empty table gives an empty result; other columns are not read.
@@ -158,22 +179,25 @@ def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", thres
     copies = signed.groupBy("words1", "words2").agg(F.min("id").alias("first"))
     copies = checkpointed(signed.select("id", "words1", "words2").join(checkpointed(copies), ["words1", "words2"]).select("id", "first").distinct())
     texts = signed.join(copies.where("id = first").select("id").distinct(), "id").dropDuplicates(["id"])
-    members = texts.select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("band")
-    members = checkpointed(members.join(checkpointed(shared), "band"))
+    members = of_shared(texts.select("id", F.posexplode("bands").alias("last", "bucket")))
     met = checkpointed(members.select("id").distinct())
-    hashes = signed.join(met, "id").select("id", "hashes").dropDuplicates(["id"])
+    signed = checkpointed(signed.join(met, "id").select("id", "hashes", "bands").dropDuplicates(["id"]))
     whole = checkpointed(docs.join(met, "id").dropDuplicates(["id"]))
 
     links, classes, turn = None, members.select("id", F.col("id").alias("class")).limit(0), 0
-    while True:
-        pairs = likely(with_sides(candidate_pairs(members, classes, turn), hashes, "hashes"), threshold)
+    while turn == 0 or not members.isEmpty():
+        named = members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+        ends = checkpointed(seat_classes(named, turn))
+        seated = ends.where(F.col("seat") <= SEATS).select("bucket", "seated", F.col("class").alias("other"))
+        pairs = named.join(seated, "bucket").where("class != other").select(*in_order("seated", "id")).distinct()
+        pairs = likely(with_sides(pairs, signed, "hashes"), threshold)
         found = checkpointed(similar(with_sides(pairs, whole, "text"), threshold))
         links = found if links is None else links.union(found)
+        if not found.isEmpty():
+            classes = checkpointed(connected(links, "a", "b").withColumnRenamed("component_id", "class"))
+        members = members.join(ends.where(F.col("seat") > SEATS).select("bucket"), "bucket")
+        members = checkpointed(members) if turn == 0 else of_shared(narrower(members, signed))
         turn += 1
-        if found.isEmpty():
-            break
-        classes = checkpointed(connected(links, "a", "b").withColumnRenamed("component_id", "class"))
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
     known = copies.join(classes.withColumnRenamed("id", "first"), "first", "left").join(counts, "first", "left")
