@@ -24,7 +24,7 @@ FACTORS = np.random.default_rng(5).integers(0, 2**63, HASHES, dtype=np.uint64) *
 TOLERANCE = 1e-5
 LOOK_EVERY = 8
 # Classes of a bucket that all of its texts are compared with in one turn.
-SEATS = 4
+SEATS = 16
 
 
 def shingles(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -152,6 +152,11 @@ def narrower(members: DataFrame, bands: DataFrame) -> DataFrame:
     return more.select("id", F.xxhash64("bucket", "band").alias("bucket"), F.col("next").alias("last"))
 
 
+def with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each text's class; a text without links is its own."""
+    return members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+
+
 def of_shared(members: DataFrame) -> DataFrame:
     """Members of buckets that hold more than one text."""
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
@@ -184,20 +189,25 @@ def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", thres
     signed = checkpointed(signed.join(met, "id").select("id", "hashes", "bands").dropDuplicates(["id"]))
     whole = checkpointed(docs.join(met, "id").dropDuplicates(["id"]))
 
-    links, classes, turn = None, members.select("id", F.col("id").alias("class")).limit(0), 0
+    links, turn, joined = None, 0, True
+    members = members.withColumn("class", F.col("id"))
     while turn == 0 or not members.isEmpty():
-        named = members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-        ends = checkpointed(seat_classes(named, turn))
+        ends = checkpointed(seat_classes(members, turn))
         seated = ends.where(F.col("seat") <= SEATS).select("bucket", "seated", F.col("class").alias("other"))
-        pairs = named.join(seated, "bucket").where("class != other").select(*in_order("seated", "id")).distinct()
+        pairs = members.join(seated, "bucket").where("class != other").select(*in_order("seated", "id")).distinct()
         pairs = likely(with_sides(pairs, signed, "hashes"), threshold)
         found = checkpointed(similar(with_sides(pairs, whole, "text"), threshold))
         links = found if links is None else links.union(found)
-        if not found.isEmpty():
-            classes = checkpointed(connected(links, "a", "b").withColumnRenamed("component_id", "class"))
         members = members.join(ends.where(F.col("seat") > SEATS).select("bucket"), "bucket")
-        members = checkpointed(members) if turn == 0 else of_shared(narrower(members, signed))
+        if turn == 0:
+            classes = checkpointed(connected(links, "a", "b").withColumnRenamed("component_id", "class"))
+            members = checkpointed(with_classes(members.drop("class"), classes))
+        else:
+            members = with_classes(of_shared(narrower(members, signed)), classes)
+            joined = joined and found.isEmpty()
         turn += 1
+    if not joined:
+        classes = checkpointed(connected(links, "a", "b").withColumnRenamed("component_id", "class"))
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
     known = copies.join(classes.withColumnRenamed("id", "first"), "first", "left").join(counts, "first", "left")
