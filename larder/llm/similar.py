@@ -23,7 +23,7 @@ FACTORS = np.random.default_rng(5).integers(0, 2**63, HASHES, dtype=np.uint64) *
 # Pairs are dropped once their chance of reaching the threshold falls below this, looked at after every few hashes.
 TOLERANCE = 1e-5
 LOOK_EVERY = 8
-# Classes of a bucket that all of its texts are compared with in one turn.
+# Classes of a bucket that all of its texts are compared with at once.
 SEATS = 16
 
 
@@ -134,43 +134,47 @@ def in_order(x: str, y: str) -> list[Column]:
     return [F.when(first, F.col(x)).otherwise(F.col(y)).alias("a"), F.when(first, F.col(y)).otherwise(F.col(x)).alias("b")]
 
 
-def seat_classes(members: DataFrame, turn: int) -> DataFrame:
+def meet_first(members: DataFrame) -> DataFrame:
+    """Each text with the first text of its buckets; their order is the same in all, so it meets the same few."""
+    first = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id").alias("place"), "id"))["id"].alias("seated"))
+    return members.join(first, "bucket").where("id != seated")
+
+
+def seat_classes(members: DataFrame) -> DataFrame:
     """From each bucket, one text of each of up to SEATS classes, and of one more where the bucket is crowded.
 
-    The order is the same in all buckets of a first turn, so that their texts meet the same few others; later on, each
-    bucket picks other texts of a class. Ranks are limited before the shuffle, so no task sees a whole bucket.
+    Each bucket picks other texts of a class. Ranks are limited before the shuffle, so no task sees a whole bucket.
     """
-    place = F.xxhash64("id") if turn == 0 else F.xxhash64("id", "bucket")
-    texts = members.groupBy("bucket", "class").agg(F.min(F.struct(place.alias("place"), "id"))["id"].alias("seated"))
+    texts = members.groupBy("bucket", "class").agg(F.min(F.struct(F.xxhash64("id", "bucket").alias("place"), "id"))["id"].alias("seated"))
     order = Window.partitionBy("bucket").orderBy(F.xxhash64("class"), "class")
     return texts.withColumn("seat", F.row_number().over(order)).where(F.col("seat") <= SEATS + 1)
 
 
 def narrower(members: DataFrame, bands: DataFrame) -> DataFrame:
     """Members of crowded buckets, dealt into buckets that share one more band each."""
-    more = members.join(bands, "id").select("id", "bucket", "last", F.posexplode("bands").alias("next", "band")).where("next > last")
-    return more.select("id", F.xxhash64("bucket", "band").alias("bucket"), F.col("next").alias("last"))
-
-
-def with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each text's class; a text without links is its own."""
-    return members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    more = members.join(bands, "id").select("id", "class", "bucket", "last", F.posexplode("bands").alias("next", "band")).where("next > last")
+    return more.select("id", "class", F.xxhash64("bucket", "band").alias("bucket"), F.col("next").alias("last"))
 
 
 def of_shared(members: DataFrame) -> DataFrame:
-    """Members of buckets that hold more than one text."""
-    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    """Members of buckets that hold more than one class."""
+    shared = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     return checkpointed(members.join(shared.select("bucket"), "bucket"))
 
 
+def classes_of(links: DataFrame) -> DataFrame:
+    """Each linked text's class: the smallest id that links reach."""
+    return checkpointed(connected(links, "a", "b").withColumnRenamed("component_id", "class"))
+
+
 def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = MIN_JACCARD) -> DataFrame:
     """Classes of documents that links of at least ``threshold`` connect.
 
     Texts with the same words in the same order are one class from the start and are compared once. Others meet in
-    buckets of equal MinHash bands. In each turn, all texts of a bucket are compared with one text of each of SEATS
-    other classes in it, so comparisons grow with the number of texts, not of pairs, and links join classes. A bucket
-    is done once it has no more classes than seats; where more are left after the first turn, its texts go on in
-    buckets that share a further band. Pairs are dropped as soon as their MinHash values make enough similarity
+    buckets of equal MinHash bands. First, each text of a bucket is compared with one text of it, which joins large
+    groups of near copies into classes. Where a bucket still holds several, all of its texts are compared with one text
+    of each of SEATS other classes, so comparisons grow with the number of texts, not of pairs. Texts of buckets with
+    more classes than seats go on in buckets that share a further band. Pairs are dropped as soon as their MinHash values make enough similarity
     improbable; the rest is verified on the whole texts.
 
     Null texts and texts without words are classes of their own, and so are rows without an id. Rows that repeat an id
@@ -184,30 +188,29 @@ def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", thres
     copies = signed.groupBy("words1", "words2").agg(F.min("id").alias("first"))
     copies = checkpointed(signed.select("id", "words1", "words2").join(checkpointed(copies), ["words1", "words2"]).select("id", "first").distinct())
     texts = signed.join(copies.where("id = first").select("id").distinct(), "id").dropDuplicates(["id"])
-    members = of_shared(texts.select("id", F.posexplode("bands").alias("last", "bucket")))
+    members = texts.select("id", F.col("id").alias("class"), F.posexplode("bands").alias("last", "bucket"))
+    members = of_shared(members)
     met = checkpointed(members.select("id").distinct())
     signed = checkpointed(signed.join(met, "id").select("id", "hashes", "bands").dropDuplicates(["id"]))
     whole = checkpointed(docs.join(met, "id").dropDuplicates(["id"]))
 
-    links, turn, joined = None, 0, True
-    members = members.withColumn("class", F.col("id"))
-    while turn == 0 or not members.isEmpty():
-        ends = checkpointed(seat_classes(members, turn))
+    def linked(meetings: DataFrame) -> DataFrame:
+        pairs = likely(with_sides(meetings.select(*in_order("seated", "id")).distinct(), signed, "hashes"), threshold)
+        return checkpointed(similar(with_sides(pairs, whole, "text"), threshold))
+
+    links = linked(meet_first(members))
+    classes, joined = classes_of(links), True
+    members = members.drop("class").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    members = of_shared(members)
+    while not members.isEmpty():
+        ends = checkpointed(seat_classes(members))
         seated = ends.where(F.col("seat") <= SEATS).select("bucket", "seated", F.col("class").alias("other"))
-        pairs = members.join(seated, "bucket").where("class != other").select(*in_order("seated", "id")).distinct()
-        pairs = likely(with_sides(pairs, signed, "hashes"), threshold)
-        found = checkpointed(similar(with_sides(pairs, whole, "text"), threshold))
-        links = found if links is None else links.union(found)
+        found = linked(members.join(seated, "bucket").where("class != other"))
+        links, joined = links.union(found), joined and found.isEmpty()
         members = members.join(ends.where(F.col("seat") > SEATS).select("bucket"), "bucket")
-        if turn == 0:
-            classes = checkpointed(connected(links, "a", "b").withColumnRenamed("component_id", "class"))
-            members = checkpointed(with_classes(members.drop("class"), classes))
-        else:
-            members = with_classes(of_shared(narrower(members, signed)), classes)
-            joined = joined and found.isEmpty()
-        turn += 1
+        members = of_shared(narrower(members, signed))
     if not joined:
-        classes = checkpointed(connected(links, "a", "b").withColumnRenamed("component_id", "class"))
+        classes = classes_of(links)
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
     known = copies.join(classes.withColumnRenamed("id", "first"), "first", "left").join(counts, "first", "left")
