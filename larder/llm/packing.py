@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -46,27 +47,31 @@ def best_filling(counts: np.ndarray, room: int, max_nodes: int) -> list[int]:
     and is the incumbent. A branch ends once even a full use of its remaining items leaves more waste. Fillings
     that another item would still fit into are dominated and never compared.
     """
-    there = np.flatnonzero(counts[: room + 1])
-    left = Counter({int(n): int(counts[n]) for n in there})
-    mass = np.concatenate(([0], np.cumsum(there * counts[there])))  # tokens in items up to each length
-    best, best_waste, nodes = [], room, 0
-
-    def search(room: int, longest: int, chosen: list[int]) -> None:
-        nonlocal best, best_waste, nodes
-        if room < best_waste:
-            best, best_waste = list(chosen), room
-        k = int(np.searchsorted(there, min(room, longest), side="right"))
-        while k and best_waste and nodes < max_nodes and room - mass[k] < best_waste:
-            k -= 1
-            n = int(there[k])
-            if left[n]:
-                nodes += 1
-                left[n] -= 1
-                search(room - n, n, [*chosen, n])
-                left[n] += 1
-
-    search(room, room, [])
-    return best
+    lengths = np.flatnonzero(counts[: room + 1])
+    below = np.concatenate(([0], np.cumsum(lengths * counts[lengths]))).tolist()  # tokens in items of shorter lengths
+    lengths = lengths.tolist()
+    best, best_waste, nodes, branches = (), room, 0, []
+
+    def branch(room: int, open_lengths: int, chosen: tuple) -> None:
+        """Go on with the longest open length that fits, as many items of it as possible first."""
+        k = bisect_right(lengths, room, 0, open_lengths) - 1
+        if k >= 0:
+            branches.append((room, k, min(int(counts[lengths[k]]), room // lengths[k]), chosen))
+
+    branch(room, len(lengths), ())
+    while branches and best_waste and nodes < max_nodes:
+        room, k, times, chosen = branches.pop()
+        rest = room - times * lengths[k]
+        if rest - below[k] >= best_waste:
+            continue
+        if times:
+            nodes += 1
+            branches.append((room, k, times - 1, chosen))
+            chosen = (*chosen, (lengths[k], times))
+        if rest < best_waste:
+            best, best_waste = chosen, rest
+        branch(rest, k, chosen)
+    return [n for n, times in best for _ in range(times)]
 
 
 def pack(lengths: np.ndarray, size: int, max_nodes: int = 2000) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -32,6 +33,13 @@ def test_bins_are_gapless_and_few():
     assert cut(5, 2) == [(0, 1), (1, 2), (3, 2)] and cut(4, 2) == [(0, 2), (2, 2)] and cut(1, 2) == [(0, 1)]
 
 
+def test_thousands_of_empty_texts_fill_sequences(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 2 = 0, '', NULL) AS text")
+    rows = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), size=2048).collect()
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 3000
+    assert sorted(Counter(r.sequence_id for r in rows).values()) == [952, 2048]
+
+
 def test_pieces_are_the_library_s_tokens(spark, sf0001):
     folder = os.environ["TOKENIZER_DIR"]
     texts = [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").limit(40).collect()] + [None, "", "  é\n\n🙂 ", "word " * 5000]
