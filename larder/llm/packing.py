@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_right
 from collections import Counter
@@ -23,15 +24,37 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-@lru_cache(maxsize=1)
-def byte_encoder(ranks_file: str):
-    """An encoder of text to token ids from a file of ranked byte strings."""
+# Stands for one token of its own wherever a text holds it; its id follows those of the ranked byte strings.
+END_OF_TEXT = "<|endoftext|>"
+WHITE = r"[^\S\x1c-\x1f]"
+# A white-space run too long for the look-ahead in SPLIT_PATTERN, up to where that pattern ends its piece.
+LONG_RUN = re.compile(rf"(?<!{WHITE})({WHITE}{{10000,}})(?={WHITE}|\Z|{re.escape(END_OF_TEXT)})")
+
+
+@lru_cache(maxsize=2)
+def byte_encoding(ranks_file: str, pattern: str):
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def byte_encoder(ranks_file: str):
+    """An encoder of text to token ids from a file of ranked byte strings."""
+    encoding = byte_encoding(ranks_file, SPLIT_PATTERN)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            parts = LONG_RUN.split(text)
+            if len(parts) == 1:
+                raise
+            runs = byte_encoding(ranks_file, r"\s+")
+            return np.concatenate([(runs if k % 2 else encoding).encode_to_numpy(part, allowed_special="all") for k, part in enumerate(parts)])
+
+    return encode
 
 
 def cut(length: int, size: int) -> list[tuple[int, int]]:

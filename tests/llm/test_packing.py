@@ -43,6 +43,7 @@ def test_thousands_of_empty_texts_fill_sequences(spark):
 def test_pieces_are_the_library_s_tokens(spark, sf0001):
     folder = os.environ["TOKENIZER_DIR"]
     texts = [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").limit(40).collect()] + [None, "", "  é\n\n🙂 ", "word " * 5000]
+    texts += ["<|endoftext|>", "a <|endoftext|> b\n<|endoftext|>", "x" + " " * 1_000_000, "\n" * 1_000_000 + "x y", "a" + " " * 1_000_000 + "b \x1c" + "\t" * 1_000_000 + "<|endoftext|> c"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     rows = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
