@@ -16,6 +16,15 @@ from larder.llm.state import read_table
 from larder.session import scratch_root
 
 
+# Names each stored row, as document ids can be null or repeated. Rows with smaller numbers count as earlier.
+ROW = "stored_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row; it holds for later stages once the result is stored."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def recounted(docs: DataFrame, like: DataFrame) -> DataFrame:
     """The columns of ``like``, with each text's length as it is now; documents without a word left go."""
     length = F.length("text").cast(like.schema["n_chars"].dataType)
@@ -23,25 +32,26 @@ def recounted(docs: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality rules, learned from all labels, don't reject."""
+    """Documents that the quality rules, learned from all labels, don't reject, each with its row number."""
+    docs = numbered(docs)
     scored = score_documents(docs, read_table(spark, root, "labels"), F.lit(True))
     return scored.where("predicted = 1").select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without lines that an earlier document or line has, equal or one word apart."""
-    return recounted(remove_lines(docs, repeated_lines(docs)), docs)
+    return recounted(remove_lines(docs, repeated_lines(docs, ROW), ROW), docs)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each class of similar ones."""
-    kept = group_similar(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = group_similar(docs, ROW).where("kept").select(ROW)
+    return docs.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages that an earlier one has."""
-    return recounted(remove_repeats(docs), docs)
+    return recounted(remove_repeats(docs, ROW), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
