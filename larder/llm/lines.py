@@ -79,19 +79,20 @@ def near_lines(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every line that an earlier line makes superfluous, by order of document id and line number.
 
-    That is a line with the same words as an earlier one, or with one word replaced, added or left out. Lines of
-    fewer than MIN_WORDS words stay, so each pair is at least four fifths alike. Words are what stands
-    between single spaces; blanks at a line's ends don't count. Null texts have no lines; rows that repeat an id don't repeat each other; a null id comes first; an empty
-    table gives an empty result. Other columns are not read.
+    That is a line with the same words as an earlier one, however short, or with one word replaced, added or left out.
+    An edit counts between lines of at least MIN_WORDS words only, so each pair is at least four fifths alike. Words
+    are what stands between single spaces; blanks at a line's ends don't count, and lines of white space alone stay.
+    Null texts have no lines; equal lines at the same place of rows that repeat an id both stay; a null id comes
+    first; an empty table gives an empty result. Other columns are not read.
 
     Returns the id, ``line_no`` (from 0), ``keep_id`` and ``keep_line_no`` of the earlier line, and ``edits`` (0 or 1).
     """
     lines = lines_of(docs, id, text)
-    counted = lines.withColumn("n", word_count(F.col("line"))).where(F.col("n") >= MIN_WORDS)
-    keys = [k.alias(f"k{i}") for i, k in enumerate(half_keys(F.col("line"), F.col("n")))]
+    counted = lines.where(F.col("line").rlike(r"\S")).withColumn("n", word_count(F.col("line")))
+    keys = [F.when(F.col("n") >= MIN_WORDS, k).alias(f"k{i}") for i, k in enumerate(half_keys(F.col("line"), F.col("n")))]
     distinct = counted.select("name", "at", *keys).groupBy("name", "k0", "k1", "k2", "k3").agg(F.min("at").alias("first"))
     distinct = checkpointed(distinct)
-    halves = distinct.select("name", F.explode(F.array_distinct(F.array("k0", "k1", "k2", "k3"))).alias("half"))
+    halves = distinct.where("k0 IS NOT NULL").select("name", F.explode(F.array_distinct(F.array("k0", "k1", "k2", "k3"))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low != high")
     candidates = halves.join(checkpointed(shared.select("half")), "half").select("name").distinct().join(distinct.select("name", "first"), "name")
     texts = lines.join(candidates, "name").where(F.col("at") == F.col("first")).dropDuplicates(["name"])

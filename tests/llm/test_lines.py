@@ -11,14 +11,14 @@ def one_edit(a: list[str], b: list[str]) -> bool:
 
 
 def brute_force(docs) -> set[tuple[int, int]]:
-    lines = [(i, no, w) for i, text in sorted(docs) for no, line in enumerate((text or "").split("\n")) if len(w := line.strip(" ").split(" ")) >= 5]
-    return {(i, no) for k, (i, no, w) in enumerate(lines) if any(one_edit(w, v) for _, _, v in lines[:k])}
+    lines = [(i, no, line.strip(" ").split(" ")) for i, text in sorted(docs) for no, line in enumerate((text or "").split("\n")) if line.strip()]
+    return {(i, no) for k, (i, no, w) in enumerate(lines) if any(w == v or min(len(w), len(v)) >= 5 and one_edit(w, v) for _, _, v in lines[:k])}
 
 
 def test_equals_brute_force(spark):
     for seed, alphabet in enumerate(("ab", "abcdefghijkl")):
         r = random.Random(seed)
-        lines = [r.choices(alphabet, k=r.randrange(3, 14)) for _ in range(60)]
+        lines = [r.choices(alphabet, k=r.randrange(1, 14)) for _ in range(60)]
         docs = []
         for i in range(40):
             text = []
@@ -36,6 +36,12 @@ def test_equals_brute_force(spark):
         assert all((r.keep_id, r.keep_line_no) < (r.doc_id, r.line_no) for r in found)
 
 
+def test_short_lines_repeat_only_when_equal(spark):
+    docs = [(1, "Share this\nhome\n\t\n\none two three four"), (2, " Share this \nHome\n\t\n\none two three five"), (3, "home\nShare this page")]
+    found = repeated_lines(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.line_no, r.keep_id, r.keep_line_no, r.edits) for r in found} == {(2, 0, 1, 0, 0), (3, 0, 1, 1, 0)}
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{k}" for k in range(5000))
     docs = [(1, None), (2, ""), (3, long), (4, long + " x"), (5, "\n\n a b c d e \n"), (5, "\n\n a b c d e \n"), (6, "a b c d e\nheading\nnew words stand in this line"), (7, "a b c d x")]
