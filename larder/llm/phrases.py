@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from larder.llm.state import checkpointed, read_table
-from larder.llm.words import chunks, mix, powers, split_words, text_bytes, window_names
+from larder.llm.words import BYTE_VALUE, STEP, chunks, mix, powers, text_bytes
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -22,15 +23,16 @@ SAMPLE = 0.1
 SAMPLE_MARGIN = 0.4
 # Proposed phrases are kept as marks in this many bits: 8 MB, however many there are.
 MARK_BITS = 26
-CHUNK_BYTES = 8 << 20
 
 BREAKS = b".,;:!?\n\v\f\r"
-BREAK = 10
+BREAK, SPACE = 10, 32
 # Each byte as phrases read it: A-Z in lower case, any end of a piece as a line feed, a tab as a space.
 READ_AS = np.arange(256, dtype=np.uint8)
 READ_AS[ord("A") : ord("Z") + 1] += 32
 READ_AS[list(BREAKS)] = BREAK
-READ_AS[ord("\t")] = ord(" ")
+READ_AS[ord("\t")] = SPACE
+# What undoes a multiplication by STEP.
+BACK = np.uint64(pow(int(STEP), -1, 2**64))
 
 COUNTED = "lang string, words int, phrase string, n bigint, name bigint, proposed boolean"
 
@@ -55,10 +57,30 @@ class Marks:
         return Marks(bits)
 
 
-def read_text(texts: pa.Array) -> pa.Array:
-    """The texts with every byte as phrases read it."""
-    data, bounds = text_bytes(texts)
-    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(READ_AS[data])])
+class Words(NamedTuple):
+    """Words of many texts, as stretches of ``data``."""
+
+    data: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    name: np.ndarray  # 64-bit hash of each word
+    joined: np.ndarray  # whether the next word stands in the same piece
+
+
+def read_words(texts: pa.Array) -> Words:
+    raw, bounds = text_bytes(texts)
+    data = np.insert(READ_AS[raw], bounds[1:], BREAK)
+    doubled = (data[1:] == SPACE) & (data[:-1] == SPACE)
+    if doubled.any():
+        data = data[np.append(True, ~doubled)]
+    edges = np.flatnonzero(np.diff((data != SPACE) & (data != BREAK), prepend=False))
+    start, stop = edges[::2], edges[1::2]
+    if not len(start):
+        return Words(data, start, stop, np.zeros(0, np.uint64), np.zeros(0, bool))
+    # Bytes are weighted by their place in data, and each sum is divided by the weight of its first place.
+    total = np.add.reduceat(BYTE_VALUE[data] * powers(STEP, len(data)), start)
+    name = mix(total * powers(BACK, len(data))[start])
+    return Words(data, start, stop, name, np.append((start[1:] == stop[:-1] + 1) & (data[stop[:-1]] == SPACE), False))
 
 
 def slices(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
@@ -68,64 +90,64 @@ def slices(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(data[place])]).cast(pa.string())
 
 
-def count_chunk(texts: pa.Array, lang: str, sizes: range, proposed: Marks, counted: Marks | None) -> Iterator[pa.RecordBatch]:
+def count_chunk(texts: pa.Array, lang: str, sizes: range, proposed: Marks, missed: Marks | None) -> Iterator[pa.RecordBatch]:
     """Occurrences in texts of one language of the phrases that ``count_phrases`` asks for."""
-    words = split_words(read_text(texts))
+    words = read_words(texts)
     if not len(words.start):
         return
-    # Two words stand in one piece if no break and no end of text lies between them.
-    piece = np.cumsum(words.data == BREAK)[words.start] + words.text_of_word()
-    # Every word followed by one space, so that a phrase is one stretch of bytes.
-    lengths = words.stop - words.start
-    begin = np.concatenate(([0], np.cumsum(lengths + 1)))[:-1]
-    spaced = np.full(begin[-1] + lengths[-1], ord(" "), np.uint8)
-    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    spaced[np.repeat(begin, lengths) + within] = words.data[np.repeat(words.start, lengths) + within]
-    tongue = np.frombuffer(lang.encode().ljust(8, b"\0"), np.uint8).astype(np.uint64)
-    seed = mix((tongue * powers(np.uint64(0x100000001B3), len(tongue) + 1)[1:]).sum(keepdims=True))
-
-    def row(size, phrase, n, name, known):
-        k = len(n)
-        columns = [pa.array([lang] * k, pa.string()), pa.array(np.full(k, size, np.int32)), phrase, pa.array(n), pa.array(name.view(np.int64)), pa.array(known)]
+    tongue = np.frombuffer(lang.encode() + b"\0", np.uint8).astype(np.uint64)
+    seed = mix((tongue * powers(STEP, len(tongue))).sum(keepdims=True))
+
+    def rows(size: int, phrase: pa.Array, n: np.ndarray, name: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)), phrase, pa.array(n), pa.array(name.view(np.int64)), pa.array(known)]
         return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in COUNTED.split(", ")])
 
-    if sizes.start == 1 and counted is None:
-        yield row(0, pa.array([""]), np.array([len(words.start)]), np.zeros(1, np.uint64), np.ones(1, bool))
-    shorter, known_shorter = np.ones(len(piece) + 1, bool), np.zeros(len(piece) + 1, bool)
+    if sizes.start == 1 and missed is None:
+        yield rows(0, pa.array([""]), np.array([len(words.start)]), np.zeros(1, np.uint64), np.ones(1, bool))
+    # For the phrase of each size that begins at each word: whether it stands in one piece, its hash, whether it is
+    # proposed, and whether it holds a missed one.
+    whole, total = np.ones(len(words.start), bool), np.zeros(len(words.start), np.uint64)
+    known, opened = np.ones(len(words.start) + 1, bool), np.zeros(len(words.start) + 1, bool)
     for size in range(1, sizes.stop):
-        names = mix(window_names(words.name, size) ^ seed)
-        whole = piece[: len(names)] == piece[size - 1 :]
-        reached = whole & shorter[: len(names)] & shorter[1 : len(names) + 1]
-        known = proposed.holds(names)
+        n = len(words.start) - size + 1
+        if n < 1:
+            return
+        whole = whole[:n] & words.joined[size - 2 : size - 2 + n] if size > 1 else whole
+        total = total[:n] * STEP + words.name[size - 1 :]
+        names = mix(total ^ seed)
+        reached = whole & known[:n] & known[1 : n + 1]
+        known = np.zeros(n, bool)
+        known[reached] = proposed.holds(names[reached])
         wanted = reached
-        if counted is not None:
-            wanted = reached & ~(known_shorter[: len(names)] & known_shorter[1 : len(names) + 1]) if size > 1 else np.zeros(len(names), bool)
-            known_shorter = whole & counted.holds(names)
+        if missed is not None:
+            wanted = whole & (opened[:n] | opened[1 : n + 1])
+            opened = wanted | (reached & missed.holds(names))
+            wanted = wanted & ~reached
         at = np.flatnonzero(wanted) if size in sizes else []
         if len(at):
             name, first, n = np.unique(names[at], return_index=True, return_counts=True)
             first = at[first]
-            yield row(size, slices(spaced, begin[first], begin[first + size - 1] + lengths[first + size - 1]), n, name, known[first])
-        shorter = whole & known
+            yield rows(size, slices(words.data, words.start[first], words.stop[first + size - 1]), n, name, known[first])
 
 
-def count_phrases(docs: DataFrame, sizes: range, proposed: Marks, counted: Marks | None = None) -> DataFrame:
+def count_phrases(docs: DataFrame, sizes: range, proposed: Marks, missed: Marks | None = None) -> DataFrame:
     """Exact counts of all proposed phrases and of their border, with the number of all words as the phrase of size 0.
 
     The border are the phrases that aren't proposed themselves, but whose parts without the first and without the last
-    word are. With ``counted``, phrases that those earlier marks already reached are left out. Phrases are told apart by
-    64-bit names within one chunk of text, and by their text from then on.
+    word are. With ``missed``, some phrases of the border, those longer phrases are counted instead that hold a missed
+    one and that the first count didn't reach. Phrases are told apart by 64-bit names within one chunk of text, and by
+    their text from then on.
     """
     context = docs.sparkSession.sparkContext
-    sent, before = context.broadcast(proposed.bits), context.broadcast(counted.bits) if counted else None
+    sent, opening = context.broadcast(proposed.bits), context.broadcast(missed.bits) if missed else None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, old = Marks(sent.value), Marks(before.value) if before else None
+        marks, opened = Marks(sent.value), Marks(opening.value) if opening else None
         for batch in batches:
-            for part in chunks(batch, "text", CHUNK_BYTES):
+            for part in chunks(batch, "text"):
                 langs = part.column("lang")
                 for lang in langs.unique().to_pylist():
-                    yield from count_chunk(part.filter(pc.equal(langs, lang)).column("text"), lang, sizes, marks, old)
+                    yield from count_chunk(part.filter(pc.equal(langs, lang)).column("text"), lang, sizes, marks, opened)
 
     found = docs.mapInArrow(count, COUNTED)
     return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"), F.max("name").alias("name"), F.max("proposed").alias("proposed"))
@@ -147,17 +169,16 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     """All phrases of up to ``max_words`` words that occur ``min_count`` times or more, with exact counts.
 
     ``docs`` has the columns ``lang`` and ``text``, without nulls. A sample proposes phrases; one pass over all
-    documents counts these and their border. A phrase of the border that turns out frequent may have longer frequent
-    ones that nobody counted, so it is proposed as well and a further pass counts what it adds, until nothing fails.
-    The sample decides only how many passes there are, never the result.
+    documents counts these and their border. A phrase of the border that turns out frequent may stand in longer frequent
+    ones that nobody counted. Each of these holds such a phrase, so a further pass that counts all longer phrases around
+    them closes the search. The sample decides only whether that pass is needed, never the result.
     """
     sizes, marks = range(1, max_words + 1), propose(docs, min_count, max_words, sample)
     enough = (F.col("n") >= min_count) | (F.col("words") == 0)
-    found = missed = checkpointed(count_phrases(docs, sizes, marks).where(enough))
-    while not (missed := missed.where(~F.col("proposed") & (F.col("words") < max_words))).isEmpty():
-        wider = marks.with_names(missed)
-        missed = checkpointed(count_phrases(docs, sizes, wider, marks).where(enough))
-        found, marks = found.union(missed), wider
+    found = checkpointed(count_phrases(docs, sizes, marks).where(enough))
+    missed = found.where(~F.col("proposed") & (F.col("words") < max_words))
+    if not missed.isEmpty():
+        found = found.union(checkpointed(count_phrases(docs, sizes, marks, Marks().with_names(missed)).where(enough)))
     return found.select("lang", "words", "phrase", "n")
 
 
