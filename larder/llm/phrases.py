@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +34,8 @@ READ_AS[ord("\t")] = SPACE
 # What undoes a multiplication by STEP.
 BACK = np.uint64(pow(int(STEP), -1, 2**64))
 
-COUNTED = "lang string, words int, phrase string, n bigint, name bigint, proposed boolean"
+NAMED = "name bigint, n bigint, border boolean"
+WRITTEN = "lang string, words int, phrase string, n bigint"
 
 
 class Marks:
@@ -90,20 +91,14 @@ def slices(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(data[place])]).cast(pa.string())
 
 
-def count_chunk(texts: pa.Array, lang: str, sizes: range, proposed: Marks, missed: Marks | None) -> Iterator[pa.RecordBatch]:
-    """Occurrences in texts of one language of the phrases that ``count_phrases`` asks for."""
-    words = read_words(texts)
-    if not len(words.start):
-        return
+def reached_phrases(words: Words, lang: str, sizes: range, proposed: Marks, missed: Marks | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Size, first words, names and whether proposed, of the phrases that proposed ones reach in texts of one language.
+
+    These are phrases whose parts without the first and without the last word are proposed. With ``missed``, they are
+    instead the longer phrases around a missed one that weren't reached so.
+    """
     tongue = np.frombuffer(lang.encode() + b"\0", np.uint8).astype(np.uint64)
     seed = mix((tongue * powers(STEP, len(tongue))).sum(keepdims=True))
-
-    def rows(size: int, phrase: pa.Array, n: np.ndarray, name: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)), phrase, pa.array(n), pa.array(name.view(np.int64)), pa.array(known)]
-        return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in COUNTED.split(", ")])
-
-    if sizes.start == 1 and missed is None:
-        yield rows(0, pa.array([""]), np.array([len(words.start)]), np.zeros(1, np.uint64), np.ones(1, bool))
     # For the phrase of each size that begins at each word: whether it stands in one piece, its hash, whether it is
     # proposed, and whether it holds a missed one.
     whole, total = np.ones(len(words.start), bool), np.zeros(len(words.start), np.uint64)
@@ -120,37 +115,62 @@ def count_chunk(texts: pa.Array, lang: str, sizes: range, proposed: Marks, misse
         known[reached] = proposed.holds(names[reached])
         wanted = reached
         if missed is not None:
-            wanted = whole & (opened[:n] | opened[1 : n + 1])
-            opened = wanted | (reached & missed.holds(names))
-            wanted = wanted & ~reached
-        at = np.flatnonzero(wanted) if size in sizes else []
-        if len(at):
-            name, first, n = np.unique(names[at], return_index=True, return_counts=True)
-            first = at[first]
-            yield rows(size, slices(words.data, words.start[first], words.stop[first + size - 1]), n, name, known[first])
-
-
-def count_phrases(docs: DataFrame, sizes: range, proposed: Marks, missed: Marks | None = None) -> DataFrame:
-    """Exact counts of all proposed phrases and of their border, with the number of all words as the phrase of size 0.
-
-    The border are the phrases that aren't proposed themselves, but whose parts without the first and without the last
-    word are. With ``missed``, some phrases of the border, those longer phrases are counted instead that hold a missed
-    one and that the first count didn't reach. Phrases are told apart by 64-bit names within one chunk of text, and by
-    their text from then on.
-    """
-    context = docs.sparkSession.sparkContext
-    sent, opening = context.broadcast(proposed.bits), context.broadcast(missed.bits) if missed else None
+            around = whole & (opened[:n] | opened[1 : n + 1])
+            opened = around | (reached & missed.holds(names))
+            wanted = around & ~reached
+        if size in sizes:
+            at = np.flatnonzero(wanted)
+            yield size, at, names[at], known[at]
+
+
+def in_each_language(docs: DataFrame, count: Callable[[Words, str], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``count`` finds in the words of each chunk of text and language."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, opened = Marks(sent.value), Marks(opening.value) if opening else None
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
                 langs = part.column("lang")
                 for lang in langs.unique().to_pylist():
-                    yield from count_chunk(part.filter(pc.equal(langs, lang)).column("text"), lang, sizes, marks, opened)
+                    words = read_words(part.filter(pc.equal(langs, lang)).column("text"))
+                    if len(words.start):
+                        yield from count(words, lang)
 
-    found = docs.mapInArrow(count, COUNTED)
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"), F.max("name").alias("name"), F.max("proposed").alias("proposed"))
+    return docs.mapInArrow(run, schema)
+
+
+def count_names(docs: DataFrame, sizes: range, proposed: Marks, missed: Marks | None = None) -> DataFrame:
+    """How often each proposed phrase occurs and each one on their border, by 64-bit name.
+
+    The border are phrases that are reached but not proposed; ``border`` leaves out those of full length.
+    """
+    context = docs.sparkSession.sparkContext
+    sent, opening = context.broadcast(proposed.bits), context.broadcast(missed.bits) if missed else None
+
+    def count(words: Words, lang: str) -> Iterator[pa.RecordBatch]:
+        for size, _, names, known in reached_phrases(words, lang, sizes, Marks(sent.value), Marks(opening.value) if opening else None):
+            name, first, n = np.unique(names, return_index=True, return_counts=True)
+            border = ~known[first] & (size < sizes.stop - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(n), pa.array(border)], ["name", "n", "border"])
+
+    return in_each_language(docs, count, NAMED).groupBy("name").agg(F.sum("n").alias("n"), F.max("border").alias("border"))
+
+
+def count_texts(docs: DataFrame, sizes: range, wanted: Marks) -> DataFrame:
+    """Exact counts of the wanted phrases by their text, and the number of all words as the phrase of size 0."""
+    sent = docs.sparkSession.sparkContext.broadcast(wanted.bits)
+
+    def rows(lang: str, size: int, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)), phrase, pa.array(n)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n"])
+
+    def count(words: Words, lang: str) -> Iterator[pa.RecordBatch]:
+        yield rows(lang, 0, pa.array([""]), np.array([len(words.start)]))
+        for size, at, names, known in reached_phrases(words, lang, sizes, Marks(sent.value)):
+            _, first, n = np.unique(names[known], return_index=True, return_counts=True)
+            first = at[known][first]
+            yield rows(lang, size, slices(words.data, words.start[first], words.stop[first + size - 1]), n)
+
+    return in_each_language(docs, count, WRITTEN).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
 def propose(docs: DataFrame, min_count: int, max_words: int, sample: float) -> Marks:
@@ -158,7 +178,7 @@ def propose(docs: DataFrame, min_count: int, max_words: int, sample: float) -> M
     part = checkpointed(docs.sample(sample, seed=11))
     enough, marks = max(2, round(min_count * sample * SAMPLE_MARGIN)), Marks()
     for size in range(1, max_words + 1):
-        often = checkpointed(count_phrases(part, range(size, size + 1), marks).where((F.col("n") >= enough) & (F.col("words") == size)).select("name"))
+        often = checkpointed(count_names(part, range(size, size + 1), marks).where(F.col("n") >= enough).select("name"))
         if often.isEmpty():
             break
         marks = marks.with_names(often)
@@ -172,14 +192,17 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     documents counts these and their border. A phrase of the border that turns out frequent may stand in longer frequent
     ones that nobody counted. Each of these holds such a phrase, so a further pass that counts all longer phrases around
     them closes the search. The sample decides only whether that pass is needed, never the result.
+
+    So far phrases go by 64-bit names, which keeps the many rare ones small. Should two share a name, it can only seem
+    too frequent, so the last pass counts the few that are left by their text. (Within one chunk of text, equal names
+    are taken for equal phrases.)
     """
     sizes, marks = range(1, max_words + 1), propose(docs, min_count, max_words, sample)
-    enough = (F.col("n") >= min_count) | (F.col("words") == 0)
-    found = checkpointed(count_phrases(docs, sizes, marks).where(enough))
-    missed = found.where(~F.col("proposed") & (F.col("words") < max_words))
+    found = checkpointed(count_names(docs, sizes, marks).where(F.col("n") >= min_count))
+    missed = found.where("border")
     if not missed.isEmpty():
-        found = found.union(checkpointed(count_phrases(docs, sizes, marks, Marks().with_names(missed)).where(enough)))
-    return found.select("lang", "words", "phrase", "n")
+        found = found.union(checkpointed(count_names(docs, sizes, marks, Marks().with_names(missed)).where(F.col("n") >= min_count)))
+    return checkpointed(count_texts(docs, sizes, Marks().with_names(found)).where((F.col("n") >= min_count) | (F.col("words") == 0)))
 
 
 def collocations(
