@@ -23,6 +23,9 @@ SAMPLE = 0.1
 SAMPLE_MARGIN = 0.4
 # Proposed phrases are kept as marks in this many bits: 8 MB, however many there are.
 MARK_BITS = 26
+# Counts that a task gathers before it passes them on, and how many go at a time.
+HELD_ROWS = 1_000_000
+SENT_ROWS = 50_000
 
 BREAKS = b".,;:!?\n\v\f\r"
 BREAK, SPACE = 10, 32
@@ -123,10 +126,33 @@ def reached_phrases(words: Words, lang: str, sizes: range, proposed: Marks, miss
             yield size, at, names[at], known[at]
 
 
-def in_each_language(docs: DataFrame, count: Callable[[Words, str], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """What ``count`` finds in the words of each chunk of text and language."""
+def gathered(found: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The counts of a task, with those of equal keys added up as far as HELD_ROWS of them fit."""
+    held, size = [], 0
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged() -> pa.Table:
+        table = pa.Table.from_batches(held)
+        others = [(c, "any" if c == "border" else "sum") for c in table.column_names if c not in keys]
+        total = table.group_by(keys, use_threads=False).aggregate(others)
+        return total.rename_columns({f"{c}_{how}": c for c, how in others}).select(table.column_names)
+
+    for batch in found:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= HELD_ROWS:
+            total = merged()
+            held, size = total.to_batches(), total.num_rows
+            if size > HELD_ROWS // 2:
+                yield from total.to_batches(max_chunksize=SENT_ROWS)
+                held, size = [], 0
+    if held:
+        yield from merged().to_batches(max_chunksize=SENT_ROWS)
+
+
+def in_each_language(docs: DataFrame, count: Callable[[Words, str], Iterator[pa.RecordBatch]], schema: str, keys: list[str]) -> DataFrame:
+    """What ``count`` finds in the words of each chunk of text and language, summed by ``keys``."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
                 langs = part.column("lang")
@@ -135,7 +161,8 @@ def in_each_language(docs: DataFrame, count: Callable[[Words, str], Iterator[pa.
                     if len(words.start):
                         yield from count(words, lang)
 
-    return docs.mapInArrow(run, schema)
+    summed = docs.mapInArrow(lambda batches: gathered(found(batches), keys), schema).groupBy(*keys)
+    return summed.agg(F.sum("n").alias("n"), *([F.max("border").alias("border")] if "border" in schema else []))
 
 
 def count_names(docs: DataFrame, sizes: range, proposed: Marks, missed: Marks | None = None) -> DataFrame:
@@ -152,7 +179,7 @@ def count_names(docs: DataFrame, sizes: range, proposed: Marks, missed: Marks |
             border = ~known[first] & (size < sizes.stop - 1)
             yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(n), pa.array(border)], ["name", "n", "border"])
 
-    return in_each_language(docs, count, NAMED).groupBy("name").agg(F.sum("n").alias("n"), F.max("border").alias("border"))
+    return in_each_language(docs, count, NAMED, ["name"])
 
 
 def count_texts(docs: DataFrame, sizes: range, wanted: Marks) -> DataFrame:
@@ -170,7 +197,7 @@ def count_texts(docs: DataFrame, sizes: range, wanted: Marks) -> DataFrame:
             first = at[known][first]
             yield rows(lang, size, slices(words.data, words.start[first], words.stop[first + size - 1]), n)
 
-    return in_each_language(docs, count, WRITTEN).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    return in_each_language(docs, count, WRITTEN, ["lang", "words", "phrase"])
 
 
 def propose(docs: DataFrame, min_count: int, max_words: int, sample: float) -> Marks:
