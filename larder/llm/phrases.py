@@ -23,8 +23,10 @@ SAMPLE = 0.1
 SAMPLE_MARGIN = 0.4
 # Proposed phrases are kept as marks in this many bits: 8 MB, however many there are.
 MARK_BITS = 26
-# Counts that a task gathers before it passes them on, and how many go at a time.
-HELD_ROWS = 1_000_000
+# Text that is read at a time; each byte takes some thirty bytes of memory.
+CHUNK_BYTES = 2 << 20
+# Counts of written phrases that a task gathers before it passes them on, and how many go at a time.
+HELD_ROWS = 500_000
 SENT_ROWS = 50_000
 
 BREAKS = b".,;:!?\n\v\f\r"
@@ -37,7 +39,7 @@ READ_AS[ord("\t")] = SPACE
 # What undoes a multiplication by STEP.
 BACK = np.uint64(pow(int(STEP), -1, 2**64))
 
-NAMED = "name bigint, n bigint, border boolean"
+NAMED = "name bigint, n bigint"
 WRITTEN = "lang string, words int, phrase string, n bigint"
 
 
@@ -127,14 +129,12 @@ def reached_phrases(words: Words, lang: str, sizes: range, proposed: Marks, miss
 
 
 def gathered(found: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """The counts of a task, with those of equal keys added up as far as HELD_ROWS of them fit."""
+    """The counts ``n`` of a task, with those of equal keys added up as far as HELD_ROWS of them fit."""
     held, size = [], 0
 
     def merged() -> pa.Table:
-        table = pa.Table.from_batches(held)
-        others = [(c, "any" if c == "border" else "sum") for c in table.column_names if c not in keys]
-        total = table.group_by(keys, use_threads=False).aggregate(others)
-        return total.rename_columns({f"{c}_{how}": c for c, how in others}).select(table.column_names)
+        total = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        return total.rename_columns({"n_sum": "n"}).select([*keys, "n"])
 
     for batch in found:
         held.append(batch)
@@ -149,37 +149,41 @@ def gathered(found: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Re
         yield from merged().to_batches(max_chunksize=SENT_ROWS)
 
 
-def in_each_language(docs: DataFrame, count: Callable[[Words, str], Iterator[pa.RecordBatch]], schema: str, keys: list[str]) -> DataFrame:
-    """What ``count`` finds in the words of each chunk of text and language, summed by ``keys``."""
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                langs = part.column("lang")
-                for lang in langs.unique().to_pylist():
-                    words = read_words(part.filter(pc.equal(langs, lang)).column("text"))
-                    if len(words.start):
-                        yield from count(words, lang)
-
-    summed = docs.mapInArrow(lambda batches: gathered(found(batches), keys), schema).groupBy(*keys)
-    return summed.agg(F.sum("n").alias("n"), *([F.max("border").alias("border")] if "border" in schema else []))
+def in_each_language(batches: Iterator[pa.RecordBatch], count: Callable[[Words, str], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """What ``count`` finds in the words of each chunk of text and language."""
+    for batch in batches:
+        for part in chunks(batch, "text", CHUNK_BYTES):
+            langs = part.column("lang")
+            for lang in langs.unique().to_pylist():
+                words = read_words(part.filter(pc.equal(langs, lang)).column("text"))
+                if len(words.start):
+                    yield from count(words, lang)
 
 
 def count_names(docs: DataFrame, sizes: range, proposed: Marks, missed: Marks | None = None) -> DataFrame:
     """How often each proposed phrase occurs and each one on their border, by 64-bit name.
 
-    The border are phrases that are reached but not proposed; ``border`` leaves out those of full length.
+    The border are phrases that are reached but not proposed.
     """
     context = docs.sparkSession.sparkContext
     sent, opening = context.broadcast(proposed.bits), context.broadcast(missed.bits) if missed else None
 
     def count(words: Words, lang: str) -> Iterator[pa.RecordBatch]:
-        for size, _, names, known in reached_phrases(words, lang, sizes, Marks(sent.value), Marks(opening.value) if opening else None):
-            name, first, n = np.unique(names, return_index=True, return_counts=True)
-            border = ~known[first] & (size < sizes.stop - 1)
-            yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(n), pa.array(border)], ["name", "n", "border"])
+        for _, _, names, _ in reached_phrases(words, lang, sizes, Marks(sent.value), Marks(opening.value) if opening else None):
+            name, n = np.unique(names, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(n)], ["name", "n"])
+
+    return docs.mapInArrow(lambda batches: in_each_language(batches, count), NAMED).groupBy("name").agg(F.sum("n").alias("n"))
+
+
+def not_marked(names: DataFrame, marks: Marks) -> DataFrame:
+    sent = names.sparkSession.sparkContext.broadcast(marks.bits)
+
+    def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~Marks(sent.value).holds(batch.column(0).to_numpy().view(np.uint64))))
 
-    return in_each_language(docs, count, NAMED, ["name"])
+    return names.select("name").mapInArrow(left, "name bigint")
 
 
 def count_texts(docs: DataFrame, sizes: range, wanted: Marks) -> DataFrame:
@@ -197,7 +201,8 @@ def count_texts(docs: DataFrame, sizes: range, wanted: Marks) -> DataFrame:
             first = at[known][first]
             yield rows(lang, size, slices(words.data, words.start[first], words.stop[first + size - 1]), n)
 
-    return in_each_language(docs, count, WRITTEN, ["lang", "words", "phrase"])
+    keys = ["lang", "words", "phrase"]
+    return docs.mapInArrow(lambda batches: gathered(in_each_language(batches, count), keys), WRITTEN).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def propose(docs: DataFrame, min_count: int, max_words: int, sample: float) -> Marks:
@@ -226,7 +231,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     """
     sizes, marks = range(1, max_words + 1), propose(docs, min_count, max_words, sample)
     found = checkpointed(count_names(docs, sizes, marks).where(F.col("n") >= min_count))
-    missed = found.where("border")
+    missed = not_marked(found, marks)
     if not missed.isEmpty():
         found = found.union(checkpointed(count_names(docs, sizes, marks, Marks().with_names(missed)).where(F.col("n") >= min_count)))
     return checkpointed(count_texts(docs, sizes, Marks().with_names(found)).where((F.col("n") >= min_count) | (F.col("words") == 0)))
