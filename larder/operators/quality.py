@@ -1,15 +1,12 @@
 """Data-quality rules as jobs that return violating rows.
 
-Parquet tables enforce no constraints, so each rule is a DataFrame of violations. A load
-either fails when any violation exists (the default) or diverts the offending rows to a
-quarantine and loads the rest (``on_violation="reject"``).
+Parquet tables enforce no constraints, so each rule is a DataFrame of violations. What a load
+refuses is either set aside in the quarantine table, while the rest is loaded, or fails the
+whole load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,28 +15,50 @@ class DataQualityError(RuntimeError):
     pass
 
 
-@dataclass(frozen=True)
-class Enforced:
-    accepted: DataFrame
-    quarantined: DataFrame
-
-
-def enforce(rows: DataFrame, violations: DataFrame, key: Sequence[str], on_violation: str = "fail") -> Enforced:
-    """Apply violations (rows keyed by ``key`` plus a reason) to ``rows``.
-
-    ``fail`` raises when there is any violation; only the presence of one row is checked.
-    ``reject`` keeps rows without violations and returns the others with their reasons.
-    """
-    key = list(key)
-    if on_violation == "fail":
-        if violations.limit(1).count() > 0:
-            sample = [r.asDict() for r in violations.limit(5).collect()]
-            raise DataQualityError(f"violations found, for example {sample}")
-        return Enforced(rows, violations.limit(0))
-    if on_violation == "reject":
-        bad_keys = violations.select(*key).distinct()
-        return Enforced(rows.join(bad_keys, key, "left_anti"), rows.join(violations, key, "inner"))
-    raise ValueError(f"unknown on_violation {on_violation!r}")
+class Refusals:
+    """Records that the jobs of one run refuse, by job and record key, with a reason each."""
+
+    def __init__(self, on_refused: str = "divert"):
+        if on_refused not in ("divert", "fail"):
+            raise ValueError(f"unknown on_refused {on_refused!r}")
+        self.on_refused = on_refused
+        self.found: list[DataFrame] = []
+        self.loaded: list[DataFrame] = []
+
+    def add(self, job: str, refused: DataFrame, loaded: DataFrame | None = None) -> None:
+        """Set ``refused`` (record_key, reason) aside, or fail if there is one.
+
+        ``loaded`` holds the keys, in its only column, of records that the job loads in this run. If they were refused
+        before, they leave the quarantine.
+        """
+        if self.on_refused == "fail" and (first := refused.first()):
+            raise DataQualityError(f"{job} refuses {first['record_key']!r}: {first['reason']}")
+        name = F.lit(job).alias("job")
+        self.found.append(refused.select(name, F.coalesce("record_key", F.lit("")).alias("record_key"), "reason"))
+        if loaded is not None:
+            self.loaded.append(loaded.select(name, F.col(loaded.columns[0]).alias("record_key")))
+
+    def write(self, store) -> None:
+        """Write one row for each record; a null reason marks those that have been loaded since."""
+        if not self.found:
+            return
+        found = union(self.found).groupBy("job", "record_key").agg(F.min("reason").alias("reason"))
+        if self.loaded and store.exists("quarantine"):
+            mended = quarantined(store).select("job", "record_key").join(union(self.loaded), ["job", "record_key"], "left_semi")
+            found = found.unionByName(mended.withColumn("reason", F.lit(None).cast("string")))
+        store.write("quarantine", found)
+
+
+def union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def quarantined(store) -> DataFrame:
+    """Records that are set aside: ``job``, ``record_key`` and ``reason``."""
+    return store.read("quarantine").where(F.col("reason").isNotNull())
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -125,20 +125,31 @@ def deliveries(stg_deliveries: DataFrame) -> DataFrame:
     )
 
 
-def event_lines(stg_events: DataFrame) -> DataFrame:
+def unreadable_events(stg_events: DataFrame) -> DataFrame:
+    """Events whose body isn't valid JSON, as refused records."""
+    return stg_events.where(J.parse(F.col("event_value")).isNull()).select(
+        F.col("id").cast("string").alias("record_key"), F.lit("body_not_json").alias("reason")
+    )
+
+
+def event_lines(stg_events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every ``product_payments`` element of every staged event, with validity.
 
+    ``amount`` is what a line costs however invalid it is, 0 if that isn't a number; ``extra`` columns of the event are
+    carried along.
+
     Bodies that do not parse and missing or empty arrays give no lines. ``reason`` names the
     first rule a line breaks: quantity not a JSON integer, a money field not a JSON number,
     or the product listed more than once in the same event. Valid lines carry exact values.
     """
     # Parse once into a column; the projection below reads it several times.
-    parsed = stg_events.select("id", "event_ts", J.parse(F.col("event_value")).alias("_v"))
+    parsed = stg_events.select("id", "event_ts", *extra, J.parse(F.col("event_value")).alias("_v"))
     v = F.col("_v")
     arr = J.elements(v, "$.product_payments")
     ev = parsed.select(
         "id",
         "event_ts",
+        *extra,
         J.text(v, "$.order_id").alias("order_key"),
         J.get(v, "$.user_id", "bigint").alias("user_id"),
         F.transform(arr, lambda x: J.text(x, "$.product_id")).alias("_pids"),
@@ -159,15 +170,18 @@ def event_lines(stg_events: DataFrame) -> DataFrame:
         .when(~money_ok, F.lit("money_not_number"))
         .when(repeats > 1, F.lit("product_repeated_in_event"))
     )
+    cost = F.when(J.is_number(e, "$.product_cost"), values["product_cost"])
     lines = ev.select(
         "id",
         "event_ts",
+        *extra,
         "order_key",
         "user_id",
         "idx",
         product_id.alias("product_id"),
         F.when(qty_ok, qty).alias("quantity"),
         *[F.when(money_ok, values[f]).alias(f) for f in LINE_MONEY_FIELDS],
+        F.coalesce(cost, F.lit(0).cast(MONEY)).alias("amount"),
         reason.alias("reason"),
     )
     return lines
@@ -175,7 +189,7 @@ def event_lines(stg_events: DataFrame) -> DataFrame:
 
 def chosen_lines(lines: DataFrame) -> DataFrame:
     """Valid lines, one per (product, order): the event with the greatest event_ts, then id."""
-    valid = lines.where(F.col("reason").isNull()).drop("reason")
+    valid = lines.where(F.col("reason").isNull()).drop("reason", "amount")
     cols = ["event_ts", "id"] + [c for c in valid.columns if c not in ("event_ts", "id", "product_id", "order_key")]
     best = valid.groupBy("product_id", "order_key").agg(F.max(F.struct(*cols)).alias("_w"))
     return best.select("product_id", "order_key", *[F.col(f"_w.{c}").alias(c) for c in cols])

@@ -54,6 +54,11 @@ def restaurant_changes(stg_restaurants: DataFrame) -> DataFrame:
     return r.where("has_name").select("restaurant_id", "restaurant_name", F.col("update_ts").alias("active_from"))
 
 
+def unnamed_restaurants(stg_restaurants: DataFrame) -> DataFrame:
+    r = decode.restaurants(stg_restaurants)
+    return r.where(~F.col("has_name")).select(F.col("restaurant_id").alias("record_key"), F.lit("missing_name").alias("reason"))
+
+
 def with_version_id(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(surrogate_id(key, "active_from").alias("id"), *rows.columns)
 
@@ -65,36 +70,34 @@ def restaurants_first_load(stg_restaurants: DataFrame) -> DataFrame:
 
 
 def product_entries(stg_restaurants: DataFrame, restaurants_current: DataFrame) -> Checked:
-    """Menu entries of staged restaurants that have an open dimension row.
+    """Products on the menus of staged restaurants that have an open dimension row.
 
-    Entries whose price is absent, not a JSON number or negative are rejected. A product
-    listed several times with the same restaurant, name and price counts once; with any
-    differing value all its entries are rejected, so each product has one current row.
+    An entry whose price is absent, not a JSON number or negative is refused. A product listed several times on one menu
+    counts once if name and price agree, else the menu doesn't offer it. If several menus offer a product, the one with
+    the greatest ``update_ts`` gives its row (ties: the greatest restaurant id), so each product has one current row.
     """
     r = decode.restaurants(stg_restaurants).join(
         restaurants_current.select("restaurant_id", F.col("id").alias("restaurant_ref")), "restaurant_id"
     )
-    exploded = decode.menu_entries(r, extra=("restaurant_ref",))
-    bad = exploded.where(~F.col("valid")).select(
-        F.concat_ws("/", "restaurant_id", "product_id").alias("record_key"), F.lit("invalid_price").alias("reason")
+    entries = decode.menu_entries(r, extra=("restaurant_ref",))
+    offer = F.when(F.col("valid"), F.struct("product_name", "product_price"))
+    menus = entries.groupBy("restaurant_id", "restaurant_ref", "update_ts", "product_id").agg(F.min(offer).alias("offer"), F.max(offer).alias("other"))
+    agree = F.coalesce(F.col("offer") == F.col("other"), F.lit(False))
+    refused = menus.where(~agree).select(
+        F.concat_ws("/", "restaurant_id", F.coalesce("product_id", F.lit(""))).alias("record_key"),
+        F.when(F.col("offer").isNull(), F.lit("invalid_price")).otherwise(F.lit("conflicting_entries")).alias("reason"),
     )
-    good = exploded.where("valid")
-    value = F.struct("restaurant_id", "product_name", "product_price", "update_ts", "restaurant_ref")
-    per_product = good.groupBy("product_id").agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-    ok = F.col("lo") == F.col("hi")
-    loaded = per_product.where(ok).select(
+    latest = menus.where(agree).groupBy("product_id").agg(F.max(F.struct("update_ts", "restaurant_id", "restaurant_ref", "offer")).alias("m"))
+    loaded = latest.select(
         "product_id",
-        F.col("lo.restaurant_id").alias("restaurant_id"),
-        F.col("lo.restaurant_ref").alias("restaurant_ref"),
-        F.col("lo.product_name").alias("product_name"),
-        F.col("lo.product_price").alias("product_price"),
-        F.col("lo.update_ts").alias("active_from"),
+        "m.restaurant_id",
+        "m.restaurant_ref",
+        "m.offer.product_name",
+        "m.offer.product_price",
+        F.col("m.update_ts").alias("active_from"),
         open_end().alias("active_to"),
     )
-    conflicts = per_product.where(~ok).select(F.col("product_id").alias("_p")).join(
-        good, F.col("_p") == F.col("product_id")
-    ).select(F.concat_ws("/", "restaurant_id", "product_id").alias("record_key"), F.lit("conflicting_entries").alias("reason"))
-    return Checked(with_version_id(loaded, "product_id"), bad.unionByName(conflicts))
+    return Checked(with_version_id(loaded, "product_id"), refused)
 
 
 def instants(stg_orders: DataFrame | None, stg_deliveries: DataFrame | None) -> DataFrame:

@@ -49,6 +49,7 @@ def resolve_lines(chosen: DataFrame, products_current: DataFrame, dm_orders: Dat
         "bonus_payment",
         "bonus_grant",
         "event_ts",
+        F.col("id").alias("event_id"),
         "product_ref",
         "order_ref",
     )

@@ -95,10 +95,13 @@ def product_history(restaurant_docs: DataFrame) -> DataFrame:
     A presentation opens a new row when it is the product's first, when name, price or
     presenting restaurant differ from the previous presentation (which always equals the
     open row), or when the restaurant itself opened a new version at that instant. A dish
-    missing from later menus stays open.
+    missing from later menus stays open. If two restaurants present a product at one instant,
+    the one with the greatest id does.
     """
     p = product_presentations(restaurant_docs).where(F.col("product_id").isNotNull())
-    w = Window.partitionBy("product_id").orderBy("update_ts", "restaurant_id")
+    value = F.struct("restaurant_id", "product_name", "product_price", "restaurant_reopened")
+    p = p.groupBy("product_id", "update_ts").agg(F.max(value).alias("p")).select("product_id", "update_ts", "p.*")
+    w = Window.partitionBy("product_id").orderBy("update_ts")
     changed: Column = F.lag("update_ts").over(w).isNull() | F.col("restaurant_reopened")
     for c in ("product_name", "product_price", "restaurant_id"):
         changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))

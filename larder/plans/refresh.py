@@ -1,9 +1,13 @@
 """Incremental warehouse refresh: new source rows through staging, dimensions, facts, reports.
 
-One call is one scheduled run. Each layer reads only what is new since its own cursor, writes
-the rows that changed as new parts, and the whole run is published by one commit at the end,
-so a run that stops midway leaves the previous warehouse in force and can simply be rerun.
-A rerun with no new source rows writes empty parts and leaves every table as it was.
+One call is one scheduled run. Staging reads what arrived since the last run; every later job
+takes the staged rows that have changed since it ran last, however old their own times are, so
+records that arrive late are loaded like any others. A run is recorded once at its end, so one
+that stops midway leaves the previous warehouse in force and can simply be run again. A run
+without new source rows leaves every table as it was.
+
+Records that a job refuses for their values are set aside in ``quarantine`` with a reason, or
+fail the run (``on_refused="fail"``).
 """
 
 from __future__ import annotations
@@ -16,9 +20,10 @@ from pyspark.sql import functions as F
 
 from larder.functions.time import DOCUMENT_START, literal
 from larder.operators.lookup import MISS_COLUMNS, Resolved
-from larder.operators.merge import scd2_changes
+from larder.operators.merge import insert_if_absent, scd2_changes
+from larder.operators.quality import Refusals
 from larder.plans import decode, dimensions as dims, facts as fct, reports, staging as stg
-from larder.schemas import TABLES
+from larder.plans.erasure import without_erased
 from larder.sources.tables import Sources
 from larder.store import Store
 
@@ -46,8 +51,8 @@ class Batch:
         """Rows that arrived in ``[start, end)``: exported or fetched then.
 
         Outbox rows arrive in order of their ids, so each bound is the greatest id whose event happened before it;
-        late events stay with their neighbours by id. ``None`` leaves a bound open. Ranks and loyalty users have no arrival time and are
-        offered to every run (their id cursors skip what is already staged).
+        late events stay with their neighbours by id. ``None`` leaves a bound open. Ranks and loyalty users have no
+        arrival time and are offered to every run (their id cursors skip what is already staged).
         """
 
         def win(df, col):
@@ -79,36 +84,48 @@ class Batch:
         )
 
 
-def _since(df: DataFrame, col: str, cursor) -> DataFrame:
-    return stg.read_since(df, col, cursor)
-
-
 def _max(df: DataFrame, col: str):
     return df.agg(F.max(col).alias("m")).first()["m"]
 
 
-def _quarantine(store: Store, job: str, rejected: DataFrame) -> None:
-    store.write("quarantine", rejected.select(F.lit(job).alias("job"), "record_key", "reason"))
+# ------------------------------------------------------------------ staging
+def _arrived_since(store: Store, rows: DataFrame, column: str, job: str) -> DataFrame:
+    """Rows that arrived after those of the last run of ``job``."""
+    new = stg.read_since(rows, column, store.position(job))
+    store.set_position(job, _max(new, column))
+    return new
+
 
+def load_staging(store: Store, batch: Batch, refusals: Refusals, documents_by: str = "exported_at") -> None:
+    """Stage new source rows.
 
-# ------------------------------------------------------------------ staging
-def load_staging(store: Store, batch: Batch) -> None:
+    Documents are new by when they were exported. With ``documents_by="update_ts"`` they are new by their own time
+    instead, which skips versions that are exported behind a newer document.
+    """
     for table, rows in (
         ("stg_bonus_events", batch.bonus_outbox),
         ("stg_bonus_ranks", batch.bonus_ranks),
         ("stg_bonus_users", batch.bonus_users),
     ):
-        part = store.write(table, stg.stage_id_rows(_since(rows, "id", store.cursor(table))))
-        store.set_cursor(table, _max(store.read_part(table, part), "id"))
+        folder = store.write(table, stg.stage_id_rows(stg.read_since(rows, "id", store.cursor(table))))
+        store.set_cursor(table, _max(store.read_folder(table, folder), "id"))
     for table, source in stg.DOCUMENT_SOURCES.items():
-        cursor = store.cursor(table)
-        part = store.write(table, stg.stage_documents(getattr(batch, source), cursor or DOCUMENT_START))
-        store.set_cursor(table, _max(store.read_part(table, part), "update_ts"))
-    touched = stg.courier_runs(batch.courier_feed).select("object_id").distinct()
-    existing = store.read("stg_couriers").join(touched, "object_id", "left_semi")
-    store.write("stg_couriers", stg.stage_couriers(batch.courier_feed, existing))
-    part = store.write("stg_deliveries", stg.stage_deliveries(batch.delivery_feed))
-    store.set_cursor("stg_deliveries", _max(store.read_part("stg_deliveries", part), "delivery_ts"))
+        docs, start = getattr(batch, source), DOCUMENT_START
+        if documents_by == "exported_at":
+            docs = _arrived_since(store, docs, "exported_at", table)
+        else:
+            start = store.cursor(table) or start
+        folder = store.write(table, without_erased(store, table, stg.stage_documents(docs, start)))
+        store.set_cursor(table, _max(store.read_folder(table, folder), "update_ts"))
+
+    runs = _arrived_since(store, batch.courier_feed, "fetched_at", "stg_couriers")
+    existing = store.read("stg_couriers").join(stg.courier_runs(runs).select("object_id").distinct(), "object_id", "left_semi")
+    store.write("stg_couriers", stg.stage_couriers(runs, existing))
+
+    reads = _arrived_since(store, batch.delivery_feed, "fetched_at", "stg_deliveries")
+    refusals.add("stg_deliveries", stg.unreadable_deliveries(reads))
+    folder = store.write("stg_deliveries", without_erased(store, "stg_deliveries", stg.stage_deliveries(reads)))
+    store.set_cursor("stg_deliveries", _max(store.read_folder("stg_deliveries", folder), "delivery_ts"))
 
 
 # ------------------------------------------------------------------ dimensional layer
@@ -128,62 +145,57 @@ def _facts(store: Store, staged: DataFrame):
     return fct.sales_fact(staged, dims.current(store.read("dm_products")), store.read("dm_orders"), prefilter=True)
 
 
-def load_dimensions(store: Store) -> None:
-    users_in = store.read_since("stg_users", "update_ts", store.cursor("dm_users"))
-    users = dims.users_dimension(users_in)
+def _changed(store: Store, table: str, job: str, column: str) -> DataFrame:
+    """Staged rows that changed since ``job`` ran last; its cursor moves to their greatest ``column``."""
+    rows = store.changes(table, store.position(job))
+    store.set_position(job, store.last_write(table))
+    store.set_cursor(job, _max(rows, column))
+    return rows
+
+
+def _add_instants(store: Store, instants: DataFrame) -> None:
+    store.write("dm_timestamps", insert_if_absent(store.read("dm_timestamps"), dims.timestamps_dimension(instants).loaded, ["ts"]))
+
+
+def load_dimensions(store: Store, refusals: Refusals) -> None:
+    users = dims.users_dimension(_changed(store, "stg_users", "dm_users", "update_ts"))
+    refusals.add("dm_users", users.rejected, users.loaded.select("user_id"))
     store.write("dm_users", users.loaded)
-    _quarantine(store, "dm_users", users.rejected)
-    store.set_cursor("dm_users", _max(users_in, "update_ts"))
 
-    rest_in = store.read_since("stg_restaurants", "update_ts", store.cursor("dm_restaurants"))
-    changes = scd2_changes(
-        dims.current(store.read("dm_restaurants")), dims.restaurant_changes(rest_in), ["restaurant_id"], ["restaurant_name"]
-    )
+    restaurants = _changed(store, "stg_restaurants", "dm_restaurants", "update_ts")
+    named = dims.restaurant_changes(restaurants)
+    refusals.add("dm_restaurants", dims.unnamed_restaurants(restaurants), named.select("restaurant_id"))
+    changes = scd2_changes(dims.current(store.read("dm_restaurants")), named, ["restaurant_id"], ["restaurant_name"])
     store.write("dm_restaurants", dims.with_version_id(changes, "restaurant_id"))
-    store.set_cursor("dm_restaurants", _max(rest_in, "update_ts"))
 
-    prod_in = store.read_since("stg_restaurants", "update_ts", store.cursor("dm_products"))
-    entries = dims.product_entries(prod_in, dims.current(store.read("dm_restaurants")))
+    menus = _changed(store, "stg_restaurants", "dm_products", "update_ts")
+    entries = dims.product_entries(menus, dims.current(store.read("dm_restaurants")))
+    refusals.add("dm_products", entries.rejected, entries.loaded.select(F.concat_ws("/", "restaurant_id", "product_id")))
     tracked = ["restaurant_id", "restaurant_ref", "product_name", "product_price"]
-    pchanges = scd2_changes(
+    changes = scd2_changes(
         dims.current(store.read("dm_products")), entries.loaded.select("product_id", *tracked, "active_from"), ["product_id"], tracked
     )
-    store.write("dm_products", dims.with_version_id(pchanges, "product_id"))
-    _quarantine(store, "dm_products", entries.rejected)
-    store.set_cursor("dm_products", _max(prod_in, "update_ts"))
-
-    orders_in = store.read_since("stg_orders", "update_ts", store.cursor("dm_orders"))
-    ts_orders = store.read_since("stg_orders", "update_ts", store.cursor("dm_timestamps_orders"))
-    ts_deliv = store.read_since("stg_deliveries", "delivery_ts", store.cursor("dm_timestamps_deliveries"))
-    ts = dims.timestamps_dimension(dims.instants(ts_orders, ts_deliv))
-    # A time row is a pure function of its instant (the id is its hash), so writing an instant
-    # that is already stored rewrites an identical row: no anti-join with the whole dimension.
-    store.write("dm_timestamps", ts.loaded)
-    _quarantine(store, "dm_timestamps", ts.rejected)
-    store.set_cursor("dm_timestamps_orders", _max(ts_orders, "update_ts"))
-    store.set_cursor("dm_timestamps_deliveries", _max(ts_deliv, "delivery_ts"))
+    store.write("dm_products", dims.with_version_id(changes, "product_id"))
+
+    orders_in = _changed(store, "stg_orders", "dm_orders", "update_ts")
+    ts_orders = _changed(store, "stg_orders", "dm_timestamps_orders", "update_ts")
+    _add_instants(store, dims.instants(ts_orders, _changed(store, "stg_deliveries", "dm_timestamps_deliveries", "delivery_ts")))
 
     orders = _orders(store, orders_in)
     store.write("dm_orders", orders.loaded)
-    store.set_cursor("dm_orders", _max(orders_in, "update_ts"))
 
-    couriers_in = store.read_since("stg_couriers", "processed_ts", store.cursor("dm_couriers"))
-    couriers = dims.couriers_dimension(couriers_in)
+    couriers = dims.couriers_dimension(_changed(store, "stg_couriers", "dm_couriers", "processed_ts"))
+    refusals.add("dm_couriers", couriers.rejected, couriers.loaded.select("courier_id"))
     store.write("dm_couriers", couriers.loaded)
-    _quarantine(store, "dm_couriers", couriers.rejected)
-    store.set_cursor("dm_couriers", _max(couriers_in, "processed_ts"))
 
-    deliv_in = store.read_since("stg_deliveries", "delivery_ts", store.cursor("dm_deliveries"))
-    deliveries, rejected = _deliveries(store, deliv_in)
+    deliveries, refused = _deliveries(store, _changed(store, "stg_deliveries", "dm_deliveries", "delivery_ts"))
+    refusals.add("dm_deliveries", refused, deliveries.loaded.select("delivery_id"))
     store.write("dm_deliveries", deliveries.loaded)
-    _quarantine(store, "dm_deliveries", rejected)
-    store.set_cursor("dm_deliveries", _max(deliv_in, "delivery_ts"))
 
-    events_in = store.read_since("stg_bonus_events", "event_ts", store.cursor("fct_product_sales"))
-    sales, bad_lines = _facts(store, events_in)
+    events = _changed(store, "stg_bonus_events", "fct_product_sales", "event_ts")
+    sales, refused = _facts(store, events)
+    refusals.add("fct_product_sales", decode.unreadable_events(events).unionByName(refused.select("record_key", "reason")))
     store.write("fct_product_sales", sales.loaded)
-    _quarantine(store, "fct_product_sales", bad_lines.select("record_key", "reason"))
-    store.set_cursor("fct_product_sales", _max(events_in, "event_ts"))
 
     loaded = (
         orders.loaded.select(F.lit("dm_orders").alias("job"), F.col("order_key").alias("source_key"))
@@ -194,7 +206,8 @@ def load_dimensions(store: Store) -> None:
             )
         )
     )
-    store.write("lookup_misses", merge_misses(store.read("lookup_misses"), loaded, [orders.misses, deliveries.misses, sales.misses]), kind="snapshot")
+    misses = merge_misses(store.read("lookup_misses"), loaded, [orders.misses, deliveries.misses, sales.misses])
+    store.write("lookup_misses", misses, replace=True)
     store.write("missed_lines", sales.unresolved)
 
 
@@ -209,80 +222,81 @@ def merge_misses(old: DataFrame, loaded: DataFrame, new: list[DataFrame]) -> Dat
 
 
 def retry_misses(store: Store) -> int:
-    """Resubmit dropped records against the current dimensions until a round resolves nothing.
-
-    Candidates are the stored misses plus staged orders and deliveries that no dimension row
-    holds yet (records a cursor passed while they were not loadable). Their instants are
-    added to the time dimension first, since it is derived from the records themselves.
-    Missed orders and deliveries are re-read from staging by key, so their latest staged
-    version is the one retried; missed sales lines are kept as chosen in ``missed_lines``.
-    Returns the number of rounds that loaded something.
+    """Resubmit records that a lookup dropped, against the current dimensions, until a round resolves nothing.
+
+    Missed orders and deliveries are read from staging by key, so their latest staged version is the one retried;
+    missed sales lines are kept as chosen in ``missed_lines``. Only stored misses are read, so a round costs what is
+    missing. Returns the number of rounds that loaded something.
     """
     productive = 0
     while True:
         pending = store.read("lookup_misses")
 
-        def keys(job: str) -> DataFrame:
-            return pending.where(F.col("job") == job).select(F.col("source_key").alias("object_id"))
-
-        stg_orders, stg_deliveries = store.read("stg_orders"), store.read("stg_deliveries")
-        order_keys = keys("dm_orders").unionByName(
-            stg_orders.select("object_id").join(store.read("dm_orders").select(F.col("order_key").alias("object_id")), "object_id", "left_anti")
-        ).distinct()
-        delivery_keys = keys("dm_deliveries").unionByName(
-            stg_deliveries.select("object_id").join(store.read("dm_deliveries").select(F.col("delivery_id").alias("object_id")), "object_id", "left_anti")
-        ).distinct()
-        orders_in = stg_orders.join(order_keys, "object_id", "left_semi")
-        deliveries_in = stg_deliveries.join(delivery_keys, "object_id", "left_semi")
-        ts = dims.timestamps_dimension(dims.instants(orders_in, deliveries_in))
-        store.write("dm_timestamps", ts.loaded)
-        orders = _orders(store, orders_in)
-        order_part = store.write("dm_orders", orders.loaded)
-        deliveries, _ = _deliveries(store, deliveries_in)
-        # Missed sales lines are kept as they were chosen, so a retry reads only them.
+        def staged(table: str, job: str) -> DataFrame:
+            keys = pending.where(F.col("job") == job).select(F.col("source_key").alias("object_id")).distinct()
+            return store.read(table).join(keys, "object_id", "left_semi")
+
+        orders = _orders(store, staged("stg_orders", "dm_orders"))
+        order_folder = store.write("dm_orders", orders.loaded)
+        deliveries, _ = _deliveries(store, staged("stg_deliveries", "dm_deliveries"))
         missed_lines = pending.where(F.col("job") == "fct_product_sales").select(F.col("source_key").alias("_k")).distinct()
         line_key = F.concat_ws("/", F.coalesce("order_key", F.lit("")), F.coalesce("product_id", F.lit("")))
         lines = store.read("missed_lines").join(missed_lines, line_key == F.col("_k"), "left_semi")
         sales = fct.resolve_lines(lines, dims.current(store.read("dm_products")), store.read("dm_orders"))
-        parts = [
-            ("dm_orders", order_part),
+        folders = [
+            ("dm_orders", order_folder),
             ("dm_deliveries", store.write("dm_deliveries", deliveries.loaded)),
             ("fct_product_sales", store.write("fct_product_sales", sales.loaded)),
         ]
-        loaded = sum(store.read_part(t, p).count() for t, p in parts)
-        store.write("lookup_misses", orders.misses.unionByName(deliveries.misses).unionByName(sales.misses), kind="snapshot")
-        store.write("missed_lines", sales.unresolved, kind="snapshot")
+        loaded = sum(store.read_folder(t, folder).count() for t, folder in folders)
+        store.write("lookup_misses", orders.misses.unionByName(deliveries.misses).unionByName(sales.misses), replace=True)
+        store.write("missed_lines", sales.unresolved, replace=True)
         if loaded == 0:
-            break
+            return productive
         productive += 1
-    return productive
 
 
 # ------------------------------------------------------------------ reports
-def load_reports(store: Store, run_date: dt.date) -> None:
+def load_reports(store: Store, run_date: dt.date | None, refusals: Refusals) -> None:
+    """Recompute both reports; the ledger covers the month before ``run_date``, or all months without one."""
     facts, orders = store.read("fct_product_sales"), store.read("dm_orders")
     settlement = reports.settlement_report(facts, orders, store.read("dm_restaurants"), store.read("dm_products"))
+    day = F.concat_ws("/", "restaurant_id", F.col("settlement_date").cast("string"))
+    refusals.add("settlement_report", settlement.rejected.select(day.alias("record_key"), "reason"), settlement.rows.select(day))
     store.write("settlement_report", settlement.rows)
+
     ledger = reports.courier_ledger(store.read("dm_deliveries"), orders, store.read("dm_couriers"), facts, run_date)
+    month = F.concat_ws("/", "courier_id", F.format_string("%04d-%02d", "settlement_year", "settlement_month"))
+    job = "courier_ledger" if run_date else "courier_ledger_all_months"
+    refusals.add(job, ledger.rejected.select(month.alias("record_key"), "reason"), ledger.rows.select(month))
     store.write("courier_ledger", ledger.rows)
 
 
 def refresh(
     store: Store,
     batch: Batch,
-    run_date: dt.date,
+    run_date: dt.date | None,
     layers=LAYERS,
     retry: bool = False,
+    on_refused: str = "divert",
+    documents_by: str = "exported_at",
 ) -> int:
-    """Carry ``batch`` through the chosen layers and commit; returns the commit number."""
-    if "stg" in layers:
-        load_staging(store, batch)
-    if "dds" in layers:
-        load_dimensions(store)
-        if retry:
-            retry_misses(store)
-    if "cdm" in layers:
-        load_reports(store, run_date)
-    for table in TABLES:
-        store.compact(table)
-    return store.commit()
+    """Carry ``batch`` through the chosen layers and record the run; returns its number.
+
+    If anything fails, a refused record with ``on_refused="fail"`` included, all tables and cursors stay as they were.
+    """
+    refusals = Refusals(on_refused)
+    try:
+        if "stg" in layers:
+            load_staging(store, batch, refusals, documents_by)
+        if "dds" in layers:
+            load_dimensions(store, refusals)
+            if retry:
+                retry_misses(store)
+        if "cdm" in layers:
+            load_reports(store, run_date, refusals)
+        refusals.write(store)
+        return store.commit()
+    except Exception:
+        store.discard()
+        raise

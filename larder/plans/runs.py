@@ -15,7 +15,7 @@ from larder.plans.refresh import Batch, refresh, retry_misses
 from larder.schemas import TABLES
 from larder.session import scratch_root
 from larder.sources.tables import SOURCE_COLUMNS, Sources
-from larder.store import Store
+from larder.store import WRITE, Store
 
 # Instant splitting the history into two staging batches.
 SPLIT_AT = dt.datetime(2024, 2, 15, 0, 0, 0)
@@ -61,8 +61,8 @@ def staging_two_batches(spark: SparkSession, root: str, at: dt.datetime = SPLIT_
     """Stage the sources in two runs split by arrival; cursors carry over between them."""
     store = new_store(spark, "two-batches")
     first, second = split_batches(Batch.from_sources(Sources(spark, root)), at)
-    refresh(store, first, DEFAULT_RUN_DATE, layers=("stg",))
-    refresh(store, second, DEFAULT_RUN_DATE, layers=("stg",))
+    for batch in (first, second):
+        refresh(store, batch, DEFAULT_RUN_DATE, layers=("stg",), documents_by="update_ts")
     return staged_versions(store)
 
 
@@ -124,18 +124,16 @@ def replay(
     every: dt.timedelta,
     retry: bool = False,
     layers=("stg", "dds", "cdm"),
-) -> tuple[Store, list[dict[str, str]]]:
+) -> Store:
     """Replay the history in batches of ``every`` by arrival time, one refresh per batch.
 
     The report run date of each batch is the day after its end, as a scheduled run would see.
-    Returns the store and, per run, the delta folder each table received in that run.
     """
     batch = Batch.from_sources(Sources(spark, root))
     lo, hi = arrival_bounds(batch)
     store = new_store(spark, "replay")
-    commits = []
     if lo is None:
-        return store, commits
+        return store
     edges = []
     edge = dt.datetime.combine(lo.date(), dt.time())
     while edge <= hi:
@@ -145,13 +143,11 @@ def replay(
         end = edges[i + 1] if i + 1 < len(edges) else None
         b = batch.arrived(None if i == 0 else start, end)
         run_date = ((end or start + every) + dt.timedelta(days=1)).date()
-        store.last_delta.clear()
         refresh(store, b, run_date, layers=layers, retry=retry)
-        commits.append(dict(store.last_delta))
     if retry:
         retry_misses(store)
         store.commit()
-    return store, commits
+    return store
 
 
 def arrival_bounds(batch: Batch):
@@ -175,7 +171,7 @@ def arrival_bounds(batch: Batch):
 
 def resubmitted_keys(spark: SparkSession, root: str, every: dt.timedelta = REPLAY_EVERY) -> DataFrame:
     """Replay in batches with missed records retried each run; the orders and deliveries loaded."""
-    store, _ = replay(spark, root, every, retry=True, layers=("stg", "dds"))
+    store = replay(spark, root, every, retry=True, layers=("stg", "dds"))
     orders = store.read("dm_orders").select(F.lit("order").alias("kind"), F.col("order_key").alias("object_key"))
     deliveries = store.read("dm_deliveries").select(F.lit("delivery").alias("kind"), F.col("delivery_id").alias("object_key"))
     return orders.unionByName(deliveries)
@@ -183,40 +179,40 @@ def resubmitted_keys(spark: SparkSession, root: str, every: dt.timedelta = REPLA
 
 def replayed_settlement(spark: SparkSession, root: str, every: dt.timedelta = REPLAY_EVERY) -> DataFrame:
     """The settlement report of a warehouse built by replaying the history batch after batch."""
-    store, _ = replay(spark, root, every)
+    store = replay(spark, root, every)
     return store.read("settlement_report")
 
 
 def settlement_drift(spark: SparkSession, root: str, every: dt.timedelta = REPLAY_EVERY) -> DataFrame:
     """How each day's settlement changed between successive scheduled recomputations.
 
-    Every run writes its recomputed report rows as one delta; ordered by run they give each
+    Every run writes its recomputed report rows to one folder; ordered by run they give each
     (restaurant, day) row's sequence of values. ``change`` is ``changed`` when a run
     recomputed the row with a different name or amounts, and ``not_recomputed`` when a run
     no longer produced a row the previous run produced (its sales now belong to closed
     versions; the stored row keeps its old values). The table of runs has one row per run.
     """
-    store, deltas = replay(spark, root, every)
-    paths = [d["settlement_report"] for d in deltas if "settlement_report" in d]
-    schema = TABLES["settlement_report"].schema.add("_seq", "long")
+    store = replay(spark, root, every)
+    paths = store.folders("settlement_report")
+    schema = TABLES["settlement_report"].schema.add(WRITE, "long")
     if not paths:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).parquet(*paths)
     cols = ["restaurant_name", "orders_count", "orders_total_sum", "order_processing_fee", "restaurant_reward_sum"]
-    run_order = Window.orderBy("_seq")
-    next_run = rows.select("_seq").distinct().select("_seq", F.lead("_seq").over(run_order).alias("_next_run"))
-    w = Window.partitionBy("restaurant_id", "settlement_date").orderBy("_seq")
+    run_order = Window.orderBy(WRITE)
+    next_run = rows.select(WRITE).distinct().select(WRITE, F.lead(WRITE).over(run_order).alias("_next_run"))
+    w = Window.partitionBy("restaurant_id", "settlement_date").orderBy(WRITE)
     marked = rows.select(
-        "restaurant_id", "settlement_date", "_seq", *cols,
+        "restaurant_id", "settlement_date", WRITE, *cols,
         *[F.lag(c).over(w).alias(f"previous_{c}") for c in cols],
-        F.lag("_seq").over(w).alias("_prev_run"),
-        F.lead("_seq").over(w).alias("_next_seen"),
-    ).join(F.broadcast(next_run), "_seq")
+        F.lag(WRITE).over(w).alias("_prev_run"),
+        F.lead(WRITE).over(w).alias("_next_seen"),
+    ).join(F.broadcast(next_run), WRITE)
     differs = F.lit(False)
     for c in cols:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"previous_{c}"))
     changed = marked.where(F.col("_prev_run").isNotNull() & differs).select(
-        "restaurant_id", "settlement_date", F.col("_seq").alias("run"), F.lit("changed").alias("change"),
+        "restaurant_id", "settlement_date", F.col(WRITE).alias("run"), F.lit("changed").alias("change"),
         *cols, *[f"previous_{c}" for c in cols],
     )
     vanished = marked.where(

@@ -43,10 +43,10 @@ menu_valid AS (
     AND CAST(json_extract_string(e, '$.price') AS DECIMAL(14,2)) >= 0
     AND restaurant_id IN (SELECT restaurant_id FROM dm_restaurants)),
 dm_products AS (
-  SELECT any_value(restaurant_id) AS restaurant_id, product_id, any_value(product_name) AS product_name,
-         any_value(product_price) AS product_price, any_value(update_ts) AS active_from, TIMESTAMP '2099-12-31 00:00:00' AS active_to
-  FROM menu_valid GROUP BY product_id
-  HAVING count(DISTINCT (restaurant_id, product_name, product_price, update_ts)) = 1),
+  SELECT restaurant_id, product_id, product_name, product_price, update_ts AS active_from, TIMESTAMP '2099-12-31 00:00:00' AS active_to
+  FROM (SELECT restaurant_id, update_ts, product_id, any_value(product_name) AS product_name, any_value(product_price) AS product_price
+        FROM menu_valid GROUP BY restaurant_id, update_ts, product_id HAVING count(DISTINCT (product_name, product_price)) = 1)
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY update_ts DESC, restaurant_id DESC) = 1),
 instants AS (
   SELECT TRY_CAST(json_extract_string(payload, '$.date') AS TIMESTAMP) AS ts FROM stg_orders_raw
   UNION SELECT delivery_ts FROM stg_deliveries_raw),

@@ -21,7 +21,8 @@ ppres AS (
   SELECT restaurant_id, update_ts, product_id, any_value(product_name) AS product_name, any_value(product_price) AS product_price,
          bool_or(reopened) AS reopened
   FROM pvalid WHERE product_id IS NOT NULL GROUP BY restaurant_id, update_ts, product_id
-  HAVING count(DISTINCT (product_name, product_price)) = 1),
+  HAVING count(DISTINCT (product_name, product_price)) = 1
+  QUALIFY row_number() OVER (PARTITION BY product_id, update_ts ORDER BY restaurant_id DESC) = 1),
 pchg AS (
   SELECT *, (lag(update_ts) OVER w IS NULL OR reopened
              OR product_name IS DISTINCT FROM lag(product_name) OVER w

@@ -75,6 +75,15 @@ def stage_deliveries(feed: DataFrame) -> DataFrame:
     return best.select("object_id", "object_value", "delivery_ts")
 
 
+def unreadable_deliveries(feed: DataFrame) -> DataFrame:
+    """Delivery ids of which no item has a readable ``delivery_ts``, as refused records."""
+    v = J.parse(F.col("item"))
+    items = feed.select(J.text(v, "$.delivery_id").alias("record_key"), read_ts(J.text(v, "$.delivery_ts")).alias("ts"))
+    return items.groupBy("record_key").agg(F.count("ts").alias("readable")).where("readable = 0").select(
+        "record_key", F.lit("unreadable_delivery_ts").alias("reason")
+    )
+
+
 def courier_runs(feed: DataFrame) -> DataFrame:
     """Courier listing items as (object_id, fetched_at, object_value), one per courier and run."""
     v = J.parse(F.col("item"))

@@ -23,6 +23,8 @@ class TableSpec:
     # Columns that decide which row of a key wins across writes (greatest wins); when empty,
     # the most recent write wins.
     order: tuple[str, ...] = ()
+    # Columns that hold zero where a writer leaves them out.
+    zero: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -54,6 +56,7 @@ TABLES: dict[str, TableSpec] = {
         f"id bigint, product_id string, restaurant_id string, restaurant_ref bigint, product_name string, product_price {_MONEY}, "
         "active_from timestamp_ntz, active_to timestamp_ntz",
         ("product_id", "active_from"),
+        zero=("product_price",),
     ),
     "dm_timestamps": TableSpec(
         "dds", "id bigint, ts timestamp_ntz, year smallint, month smallint, day smallint, time string, date date", ("ts",)
@@ -70,12 +73,15 @@ TABLES: dict[str, TableSpec] = {
         f"delivery_id string, order_key string, courier_id string, delivery_ts timestamp_ntz, address string, rate smallint, "
         f"tip_sum {_MONEY}, order_ref bigint, courier_ref bigint, timestamp_ref bigint",
         ("delivery_id",),
+        zero=("rate", "tip_sum"),
     ),
     "fct_product_sales": TableSpec(
         "dds",
         f"product_id string, order_key string, count int, price {_MONEY}, total_sum {_MONEY}, bonus_payment {_MONEY}, "
-        f"bonus_grant {_MONEY}, event_ts timestamp_ntz, product_ref bigint, order_ref bigint",
+        f"bonus_grant {_MONEY}, event_ts timestamp_ntz, event_id bigint, product_ref bigint, order_ref bigint",
         ("product_ref", "order_ref"),
+        ("event_ts", "event_id"),
+        zero=("count", "price", "total_sum", "bonus_payment", "bonus_grant"),
     ),
     "settlement_report": TableSpec(
         "cdm",
@@ -83,6 +89,10 @@ TABLES: dict[str, TableSpec] = {
         f"orders_bonus_payment_sum {_MONEY}, orders_bonus_granted_sum {_MONEY}, order_processing_fee {_MONEY}, "
         f"restaurant_reward_sum {_MONEY}",
         ("restaurant_id", "settlement_date"),
+        zero=(
+            "orders_count", "orders_total_sum", "orders_bonus_payment_sum", "orders_bonus_granted_sum", "order_processing_fee",
+            "restaurant_reward_sum",
+        ),
     ),
     "courier_ledger": TableSpec(
         "cdm",
@@ -90,6 +100,10 @@ TABLES: dict[str, TableSpec] = {
         f"orders_total_sum {_MONEY}, rate_avg decimal(3,2), order_processing_fee {_MONEY}, courier_order_sum {_MONEY}, "
         f"courier_tips_sum {_MONEY}, courier_reward_sum {_MONEY}",
         ("courier_id", "settlement_year", "settlement_month"),
+        zero=(
+            "orders_count", "orders_total_sum", "rate_avg", "order_processing_fee", "courier_order_sum", "courier_tips_sum",
+            "courier_reward_sum",
+        ),
     ),
     "courier_tips_hourly": TableSpec(
         "cdm", "courier_id string, hour_start timestamp_ntz, deliveries bigint, tips decimal(24,2)", ("courier_id", "hour_start")
@@ -101,11 +115,19 @@ TABLES: dict[str, TableSpec] = {
         f"price {_MONEY}, product_cost {_MONEY}, bonus_payment {_MONEY}, bonus_grant {_MONEY}",
         ("order_key", "product_id"),
     ),
-    "quarantine": TableSpec("ops", "job string, record_key string, reason string", ("job", "record_key", "reason")),
+    "quarantine": TableSpec("ops", "job string, record_key string, reason string", ("job", "record_key")),
+    "erasures": TableSpec("ops", "user_id string", ("user_id",)),
 }
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Rows shaped as ``table``: declared columns in order, cast to declared types (ANSI casts)."""
+    """Rows shaped as ``table``: declared columns in order, cast to declared types (ANSI casts).
+
+    Columns that ``df`` lacks take their declared default; one without a default is an error.
+    """
     spec = TABLES[table]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    missing = [c for c in spec.columns if c not in df.columns and c not in spec.zero]
+    if missing:
+        raise ValueError(f"{table} needs the columns {missing}")
+    values = {c: F.col(c) if c in df.columns else F.lit(0) for c in spec.columns}
+    return df.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])

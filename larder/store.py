@@ -1,16 +1,11 @@
-"""Warehouse tables kept as plain Parquet, published atomically through a commit log.
-
-Parquet folders accept no MERGE, so every write of a table goes to a new part folder: either
-the rows that changed (``delta``, upserted over earlier parts by the table's key) or the whole
-table (``snapshot``, which replaces everything before it). Part folders become visible only
-when a commit record naming them is written; a run that stops before its commit leaves parts
-that nothing reads, so the previous state stays in force. Cursors and the last processed
-stream batch are stored in the same commit record, so data and positions move together.
-
-The store removes nothing. Readers take the parts since the last snapshot; when a table
-gathers many deltas, :meth:`Store.compact` writes a snapshot so reads stay one scan.
-The root must be shared storage visible to every executor (for example a folder under the
-cluster's ``spark.checkpoint.dir``).
+"""Warehouse tables as plain Parquet folders, one for each table and run.
+
+A run writes the rows that it adds or changes to a new folder of each table. A table's
+current rows are the latest of each key over its folders, chosen by one aggregate. A run's
+folders count once its record is written. That record also holds the cursors, so data and
+positions move together, and a run that stops midway leaves everything as it was.
+
+The root must be shared storage visible to every executor. Nothing is ever removed from it.
 """
 
 from __future__ import annotations
@@ -22,162 +17,125 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.time import literal
 from larder.operators.dedup import latest_per_key
 from larder.schemas import TABLES, conform
 
-# Deltas a table may gather before a compaction rewrites it as one snapshot.
-MAX_DELTAS = 8
+# Number of the write that a stored row came with.
+WRITE = "_write"
 
 
 def _encode(v):
-    if isinstance(v, dt.datetime):
-        return {"ts": v.isoformat()}
-    return {"id": v}
+    return {"ts": v.isoformat()} if isinstance(v, dt.datetime) else {"id": v}
 
 
 def _decode(d):
     if d is None:
         return None
-    if "ts" in d:
-        return dt.datetime.fromisoformat(d["ts"])
-    return d["id"]
+    return dt.datetime.fromisoformat(d["ts"]) if "ts" in d else d["id"]
 
 
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._state = self._load_latest() or {"seq": 0, "parts": {}, "cursors": {}, "epochs": {}}
-        self._pending: dict = {"parts": {}, "cursors": {}, "epochs": {}}
-        self._seq = self._state["seq"]
-        # Folder of the last delta written to each table by this process (compactions excluded).
-        self.last_delta: dict[str, str] = {}
-
-    # -------------------------------------------------------------- commit log
-    def _hadoop_path(self, path: str):
+        # folders: table -> [[write number, folder], ...]; cursors: what loads report; positions: where jobs and streams go on.
+        self._kept = self._last_record() or {"writes": 0, "folders": {}, "cursors": {}, "positions": {}}
+        self.discard()
+
+    # -------------------------------------------------------------- run records
+    def _path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _load_latest(self):
-        log, fs = self._hadoop_path(f"{self.root}/_log")
-        if not fs.exists(log):
+    def _last_record(self) -> dict | None:
+        runs, fs = self._path(f"{self.root}/_runs")
+        if not fs.exists(runs):
             return None
-        names = sorted((s.getPath().getName() for s in fs.listStatus(log)), reverse=True)
-        for name in names:
-            done, _ = self._hadoop_path(f"{self.root}/_log/{name}/_SUCCESS")
-            if fs.exists(done):
-                return json.loads(self.spark.read.text(f"{self.root}/_log/{name}").first()[0])
+        for name in sorted((s.getPath().getName() for s in fs.listStatus(runs)), reverse=True):
+            if fs.exists(self._path(f"{self.root}/_runs/{name}/_SUCCESS")[0]):
+                return json.loads(self.spark.read.text(f"{self.root}/_runs/{name}").first()[0])
         return None
 
     def commit(self) -> int:
-        """Publish pending parts, cursors and stream positions in one commit record."""
-        state = json.loads(json.dumps(self._state))
-        for table, parts in self._pending["parts"].items():
-            old = state["parts"].get(table, [])
-            if any(p["kind"] == "snapshot" for p in parts):
-                last = max(i for i, p in enumerate(parts) if p["kind"] == "snapshot")
-                old, parts = [], parts[last:]
-            state["parts"][table] = old + parts
-        state["cursors"].update(self._pending["cursors"])
-        state["epochs"].update(self._pending["epochs"])
-        self._seq += 1
-        state["seq"] = self._seq
-        path = f"{self.root}/_log/{self._seq:012d}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1).write.text(path)
-        self._state = state
-        self._pending = {"parts": {}, "cursors": {}, "epochs": {}}
-        return self._seq
+        """End a run: its folders, cursors and positions count from now on."""
+        path = f"{self.root}/_runs/{self._now['writes']:012d}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame([(json.dumps(self._now),)], "value string").coalesce(1).write.text(path)
+        self._kept = self._now
+        self.discard()
+        return self._kept["writes"]
+
+    def discard(self) -> None:
+        """Forget everything written since the last run ended."""
+        self._now = json.loads(json.dumps(self._kept))
 
     # -------------------------------------------------------------- tables
-    def parts(self, table: str) -> list[dict]:
-        committed = list(self._state["parts"].get(table, []))
-        pending = self._pending["parts"].get(table, [])
-        parts = committed + pending
-        snaps = [i for i, p in enumerate(parts) if p["kind"] == "snapshot"]
-        return parts[snaps[-1]:] if snaps else parts
+    def folders(self, table: str) -> list[str]:
+        return [folder for _, folder in self._now["folders"].get(table, [])]
 
     def exists(self, table: str) -> bool:
-        return bool(self.parts(table))
+        return bool(self.folders(table))
+
+    def _rows(self, table: str, folders: list[str]) -> DataFrame:
+        schema = TABLES[table].schema.add(WRITE, "long")
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def read(self, table: str) -> DataFrame:
-        """Current rows of ``table``: one per key, the winner among its parts."""
-        return self.read_since(table, None, None)
+        """Current rows of ``table``, one per key."""
+        spec = TABLES[table]
+        return latest_per_key(self._rows(table, self.folders(table)), spec.key, [*spec.order, WRITE]).drop(WRITE)
+
+    def read_folder(self, table: str, folder: str) -> DataFrame:
+        return self._rows(table, [folder]).drop(WRITE)
 
-    def read_since(self, table: str, column: str | None, cursor) -> DataFrame:
-        """Current rows of ``table`` with ``column`` after ``cursor``.
+    def changes(self, table: str, since: int | None) -> DataFrame:
+        """Current rows of ``table`` that were written after write number ``since``.
 
-        When ``column`` is the column that decides the winner of a key, rows at or before the
-        cursor can never win over a row after it, so the filter is applied before the
-        winner is chosen and reaches the Parquet scan, whose statistics skip old parts.
+        Earlier folders are only searched for the keys that came again, so the work follows the new rows.
         """
-        spec = TABLES[table]
-        parts = self.parts(table)
-        if not parts:
-            return self.spark.createDataFrame([], spec.schema)
-        schema = spec.schema.add("_seq", "long")
-        df = self.spark.read.schema(schema).parquet(*[p["path"] for p in parts])
-        early = cursor is not None and spec.order[:1] == (column,)
-        if early:
-            df = df.where(F.col(column) > literal(cursor))
-        if len(parts) > 1:
-            df = latest_per_key(df, spec.key, [*spec.order, "_seq"])
-        df = df.drop("_seq")
-        if cursor is not None and not early:
-            df = df.where(F.col(column) > literal(cursor))
-        return df
-
-    def write(self, table: str, rows: DataFrame, kind: str = "delta") -> str:
-        """Write ``rows`` as a new, not yet committed part of ``table``; returns the part folder."""
-        self._seq += 1
-        path = f"{self.root}/tables/{table}/{self._seq:012d}-{uuid.uuid4().hex[:8]}"
-        conform(rows, table).withColumn("_seq", F.lit(self._seq).cast("long")).write.parquet(path)
-        self._pending["parts"].setdefault(table, []).append({"path": path, "kind": kind, "seq": self._seq})
-        if kind == "delta":
-            self.last_delta[table] = path
-        return path
-
-    def read_part(self, table: str, path: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table].schema.add("_seq", "long")).parquet(path).drop("_seq")
-
-    def compact(self, table: str, max_deltas: int = MAX_DELTAS) -> bool:
-        if len(self.parts(table)) <= max_deltas:
-            return False
-        self.write(table, self.read(table), kind="snapshot")
-        return True
+        spec, since = TABLES[table], since or 0
+        new = self._rows(table, [folder for n, folder in self._now["folders"].get(table, []) if n > since])
+        old = [folder for n, folder in self._now["folders"].get(table, []) if n <= since]
+        if old:
+            again = new.select(*spec.key).distinct()
+            new = new.unionByName(self._rows(table, old).join(again, list(spec.key), "left_semi"))
+        latest = latest_per_key(new, spec.key, [*spec.order, WRITE])
+        return latest.where(F.col(WRITE) > since).drop(WRITE)
+
+    def write(self, table: str, rows: DataFrame, replace: bool = False) -> str:
+        """Add ``rows`` to ``table``, or let them take the place of all its rows; returns their folder."""
+        self._now["writes"] += 1
+        number = self._now["writes"]
+        folder = f"{self.root}/{table}/{number:012d}-{uuid.uuid4().hex[:8]}"
+        conform(rows, table).withColumn(WRITE, F.lit(number).cast("long")).write.parquet(folder)
+        earlier = [] if replace else self._now["folders"].get(table, [])
+        self._now["folders"][table] = [*earlier, [number, folder]]
+        return folder
 
     def reset(self, table: str) -> None:
-        self.write(table, self.spark.createDataFrame([], TABLES[table].schema), kind="snapshot")
+        self.write(table, self.spark.createDataFrame([], TABLES[table].schema), replace=True)
 
-    # -------------------------------------------------------------- positions
+    def last_write(self, table: str) -> int:
+        return max((n for n, _ in self._now["folders"].get(table, [])), default=0)
+
+    # -------------------------------------------------------------- cursors and positions
     def cursor(self, key: str):
-        if key in self._pending["cursors"]:
-            return _decode(self._pending["cursors"][key])
-        return _decode(self._state["cursors"].get(key))
+        return _decode(self._now["cursors"].get(key))
 
     def set_cursor(self, key: str, value) -> None:
-        """Store a cursor; it never moves back and an empty read (None) leaves it unchanged."""
-        if value is None:
-            return
+        """Store a cursor; it never moves back, and an empty read (None) leaves it unchanged."""
         old = self.cursor(key)
-        if old is not None and old >= value:
-            return
-        self._pending["cursors"][key] = _encode(value)
+        if value is not None and (old is None or value > old):
+            self._now["cursors"][key] = _encode(value)
 
     def cursors(self) -> DataFrame:
-        rows = []
-        for k in sorted(set(self._state["cursors"]) | set(self._pending["cursors"])):
-            v = self.cursor(k)
-            rows.append((k, v if not isinstance(v, dt.datetime) else None, v if isinstance(v, dt.datetime) else None))
+        found = [(k, self.cursor(k)) for k in sorted(self._now["cursors"])]
+        rows = [(k, None, v) if isinstance(v, dt.datetime) else (k, v, None) for k, v in found]
         return self.spark.createDataFrame(rows, "workflow_key string, last_id bigint, last_ts timestamp_ntz")
 
-    def epoch(self, name: str) -> int | None:
-        return self._pending["epochs"].get(name, self._state["epochs"].get(name))
-
-    def discard(self) -> None:
-        """Forget everything written since the last commit."""
-        self._pending = {"parts": {}, "cursors": {}, "epochs": {}}
+    def position(self, name: str):
+        return _decode(self._now["positions"].get(name))
 
-    def set_epoch(self, name: str, batch_id: int) -> None:
-        self._pending["epochs"][name] = batch_id
+    def set_position(self, name: str, value) -> None:
+        if value is not None:
+            self._now["positions"][name] = _encode(value)

@@ -1,7 +1,7 @@
 """Streaming ingestion into the stored warehouse.
 
 Every stream writes through ``foreachBatch`` into :class:`larder.store.Store`. Each batch's
-rows are written as new parts and committed together with the batch id, so a batch that
+rows are written to new folders and recorded together with the batch id, so a batch that
 Spark replays after a failure (same id) is recognised and skipped, and a restarted stream
 resumes from its checkpoint without loss or duplication.
 """
@@ -44,12 +44,12 @@ def idempotent(store: Store, name: str, apply: Callable[[DataFrame], None]) -> C
     """Wrap a batch writer so a replayed batch id changes nothing, and a failed batch leaves nothing behind."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        done = store.epoch(name)
+        done = store.position(name)
         if done is not None and batch_id <= done:
             return
         try:
             apply(batch)
-            store.set_epoch(name, batch_id)
+            store.set_position(name, batch_id)
             store.commit()
         except Exception:
             store.discard()
@@ -69,7 +69,6 @@ def ingest_outbox(store: Store, stream: DataFrame, checkpoint: str, name: str =
 
     def apply(batch: DataFrame) -> None:
         store.write("stg_bonus_events", stg.stage_id_rows(batch.select("id", "event_ts", "event_type", "event_value")))
-        store.compact("stg_bonus_events")
 
     return start(stream, idempotent(store, name, apply), checkpoint)
 
@@ -83,7 +82,6 @@ def ingest_documents(store: Store, table: str, stream: DataFrame, checkpoint: st
 
     def apply(batch: DataFrame) -> None:
         store.write(table, stg.stage_documents(batch, stg.DOCUMENT_START))
-        store.compact(table)
 
     return start(stream, idempotent(store, f"stream_{table}", apply), checkpoint)
 
@@ -93,7 +91,6 @@ def ingest_deliveries(store: Store, stream: DataFrame, checkpoint: str, name: st
 
     def apply(batch: DataFrame) -> None:
         store.write("stg_deliveries", stg.stage_deliveries(batch))
-        store.compact("stg_deliveries")
 
     return start(stream, idempotent(store, name, apply), checkpoint)
 
@@ -131,8 +128,6 @@ def maintain_tips_hourly(store: Store, stream: DataFrame, checkpoint: str, name:
             F.coalesce("tips", F.lit(0)).cast(WIDE_MONEY).alias("tips"),
         )
         store.write("courier_tips_hourly", out)
-        store.compact("stg_deliveries")
-        store.compact("courier_tips_hourly")
 
     return start(stream, idempotent(store, name, apply), checkpoint)
 

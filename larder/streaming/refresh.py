@@ -34,11 +34,11 @@ def split_sources(rows: DataFrame) -> Batch:
 
 def drive_refresh(store: Store, stream: DataFrame, checkpoint: str, run_date: dt.date, name: str = "stream_warehouse_refresh") -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
-        done = store.epoch(name)
+        done = store.position(name)
         if done is not None and batch_id <= done:
             return
         rows = batch.persist()
-        store.set_epoch(name, batch_id)  # committed together with what the refresh writes
+        store.set_position(name, batch_id)  # recorded together with what the refresh writes
         try:
             refresh(store, split_sources(rows), run_date)
         except Exception:

@@ -1,8 +1,11 @@
-"""Stored tables: parts become visible only on commit; cursors never move back."""
+"""Stored tables: folders count only once their run is recorded; cursors never move back."""
 
 import datetime as dt
 import tempfile
 
+import pytest
+
+from larder.schemas import conform
 from larder.store import Store
 
 
@@ -10,7 +13,7 @@ def _rows(spark, n0, n1):
     return spark.createDataFrame([(i, f"u{i}") for i in range(n0, n1)], "id long, order_user_id string")
 
 
-def test_uncommitted_parts_are_not_read(spark):
+def test_folders_of_an_unfinished_run_are_not_read(spark):
     root = tempfile.mkdtemp(prefix="store-")
     s = Store(spark, root)
     s.write("stg_bonus_users", _rows(spark, 0, 3))
@@ -18,23 +21,39 @@ def test_uncommitted_parts_are_not_read(spark):
     s.commit()
     s.write("stg_bonus_users", _rows(spark, 3, 6))
     s.set_cursor("stg_bonus_users", 5)
-    # A new reader sees only the committed state: the second write never committed.
+    # A new reader sees only the state that was recorded.
     fresh = Store(spark, root)
     assert fresh.read("stg_bonus_users").count() == 3
     assert fresh.cursor("stg_bonus_users") == 2
 
 
-def test_upsert_across_parts_and_compaction(spark):
+def test_latest_write_of_a_key_wins_until_the_table_is_replaced(spark):
     s = Store(spark, tempfile.mkdtemp(prefix="store-"))
     s.write("stg_bonus_users", _rows(spark, 0, 3))
     s.write("stg_bonus_users", spark.createDataFrame([(1, "changed")], "id long, order_user_id string"))
     s.commit()
     got = dict((r["id"], r["order_user_id"]) for r in s.read("stg_bonus_users").collect())
     assert got == {0: "u0", 1: "changed", 2: "u2"}
-    assert s.compact("stg_bonus_users", max_deltas=1)
-    s.commit()
-    assert len(s.parts("stg_bonus_users")) == 1
-    assert dict((r["id"], r["order_user_id"]) for r in s.read("stg_bonus_users").collect()) == got
+    assert [tuple(r) for r in s.changes("stg_bonus_users", 1).collect()] == [(1, "changed")]
+    s.write("stg_bonus_users", _rows(spark, 7, 8), replace=True)
+    assert [r["id"] for r in s.read("stg_bonus_users").collect()] == [7]
+    s.discard()
+    assert s.read("stg_bonus_users").count() == 3
+
+
+def test_repeated_keys_of_one_write_collapse(spark):
+    s = Store(spark, tempfile.mkdtemp(prefix="store-"))
+    s.write("stg_bonus_users", spark.createDataFrame([(1, "a"), (1, "b"), (1, "b")], "id long, order_user_id string"))
+    assert s.read("stg_bonus_users").count() == 1
+
+
+def test_omitted_columns_take_their_declared_default(spark):
+    rows = spark.createDataFrame([("d1", "o1", "c1")], "delivery_id string, order_key string, courier_id string")
+    with pytest.raises(ValueError, match="address"):
+        conform(rows, "dm_deliveries")
+    report = spark.sql("SELECT 'r1' AS restaurant_id, 'Grill' AS restaurant_name, DATE'2024-01-01' AS settlement_date, 3 AS orders_count")
+    row = conform(report, "settlement_report").first()
+    assert row["orders_count"] == 3 and row["restaurant_reward_sum"] == 0 and row["order_processing_fee"] == 0
 
 
 def test_cursor_never_moves_back(spark):

@@ -41,12 +41,12 @@ def test_outbox_stream_with_restart_equals_source(spark, sf0001):
     _run(spark, Store(spark, root), src, schema, ingest.ingest_outbox, ck)
     for p in paths[2:]:
         os.rename(p, os.path.join(src, os.path.basename(p)))
-    store = Store(spark, root)  # restart: a new process would read the committed state
+    store = Store(spark, root)  # restart: a new process would read the recorded state
     _run(spark, store, src, schema, ingest.ingest_outbox, ck)
     want = spark.read.parquet(table_path(sf0001, "bonus_outbox"))
     got = store.read("stg_bonus_events")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert store.epoch("stream_ingest_outbox") >= 1
+    assert store.position("stream_ingest_outbox") >= 1
 
 
 def test_replayed_batch_changes_nothing(spark, sf0001):
@@ -54,9 +54,9 @@ def test_replayed_batch_changes_nothing(spark, sf0001):
     rows = spark.read.parquet(table_path(sf0001, "bonus_outbox")).limit(10)
     fn = ingest.idempotent(store, "s", lambda b: store.write("stg_bonus_events", b))
     fn(rows, 0)
-    parts = len(store.parts("stg_bonus_events"))
+    folders = store.folders("stg_bonus_events")
     fn(rows, 0)
-    assert len(store.parts("stg_bonus_events")) == parts
+    assert store.folders("stg_bonus_events") == folders
 
 
 def test_document_stream_equals_one_shot_staging(spark, sf0001):
