@@ -28,8 +28,8 @@ def sales_fact(
     return resolve_lines(decode.chosen_lines(lines), products_current, dm_orders, prefilter), rejected
 
 
-def resolve_lines(chosen: DataFrame, products_current: DataFrame, dm_orders: DataFrame, prefilter: bool = False) -> Resolved:
-    """Chosen sales lines resolved to current product versions and orders."""
+def resolve_lines(chosen: DataFrame, products_current: DataFrame, dm_orders: DataFrame, prefilter: bool = False, extra: tuple[str, ...] = ()) -> Resolved:
+    """Chosen sales lines resolved to current product versions and orders; ``extra`` columns are carried along."""
     res = resolve(
         chosen,
         "fct_product_sales",
@@ -52,5 +52,6 @@ def resolve_lines(chosen: DataFrame, products_current: DataFrame, dm_orders: Dat
         F.col("id").alias("event_id"),
         "product_ref",
         "order_ref",
+        *extra,
     )
     return Resolved(loaded, res.misses, res.unresolved)

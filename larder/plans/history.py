@@ -112,6 +112,37 @@ def product_history(restaurant_docs: DataFrame) -> DataFrame:
     return h.select(surrogate_id("product_id", "active_from").alias("id"), *h.columns)
 
 
+def menu_changes(restaurant_docs: DataFrame) -> DataFrame:
+    """Dishes added, dropped and repriced from each menu of a restaurant to the next.
+
+    Versions without a menu are passed over. A dish whose price can't be read, or whose entries disagree, keeps the price
+    of the menu before, as long as it stood there. The first menu makes no changes, and a returning dish is added anew.
+    """
+    versions = restaurant_versions(restaurant_docs).where(J.elements("v", "$.menu").isNotNull())
+    one = Window.partitionBy("restaurant_id")
+    versions = versions.withColumns({"n": F.row_number().over(one.orderBy("update_ts")), "next_ts": F.lead("update_ts").over(one.orderBy("update_ts"))})
+    entries = decode.menu_entries(versions, extra=("n", "next_ts")).where("product_id is not null")
+    price = F.when(F.every("valid") & (F.min("product_price") == F.max("product_price")), F.min("product_price"))
+    dishes = entries.groupBy("restaurant_id", "product_id", "n", "update_ts", "next_ts").agg(price.alias("own"), F.min_by("product_name", "idx").alias("product_name"))
+    dish = Window.partitionBy("restaurant_id", "product_id")
+    dishes = dishes.withColumn("stay", F.col("n") - F.row_number().over(dish.orderBy("n")))  # the same for menus in a row
+    stay = Window.partitionBy("restaurant_id", "product_id", "stay").orderBy("n")
+    dishes = dishes.withColumn("price", F.last("own", ignorenulls=True).over(stay))
+    dishes = dishes.withColumns({"old": F.lag("price").over(stay), "first": F.row_number().over(stay) == 1, "last": F.lead("n").over(stay).isNull()})
+    none = F.lit(None).cast("decimal(14,2)")
+
+    def change(kind: str, at: str, old: Column, new: Column) -> Column:
+        return F.struct(F.lit(kind).alias("change"), F.col(at).alias("update_ts"), old.alias("old_price"), new.alias("new_price"))
+
+    changes = F.array(
+        F.when(F.col("first") & (F.col("n") > 1), change("added", "update_ts", none, F.col("price"))),
+        F.when(~F.col("first") & (F.col("old") != F.col("price")), change("repriced", "update_ts", F.col("old"), F.col("price"))),
+        F.when(F.col("last") & F.col("next_ts").isNotNull(), change("dropped", "next_ts", F.col("price"), none)),
+    )
+    rows = dishes.select("restaurant_id", "product_id", "product_name", F.explode(F.array_compact(changes)).alias("c"))
+    return rows.select("restaurant_id", "c.update_ts", "product_id", "c.change", "product_name", "c.old_price", "c.new_price")
+
+
 def names_as_of(history: DataFrame, at: dt.datetime = NAMES_AS_OF) -> DataFrame:
     """Each restaurant's name at instant ``at``; restaurants opened later are absent."""
     t = literal(at)

@@ -12,13 +12,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.money import MONEY, dec, ratio_half_up
+from larder.functions.money import MONEY, WIDE_MONEY, dec, ratio_half_up
 from larder.functions.time import literal, month_bounds_before
 from larder.plans.decode import is_closed
 from larder.plans.dimensions import current
+from larder.schemas import conform
 
 SETTLEMENT_MONEY = (
     "orders_total_sum",
@@ -237,3 +238,48 @@ def courier_ledger(
     period = month_bounds_before(run_date) if run_date is not None else None
     base = ledger_base(dm_deliveries, dm_orders, dm_couriers, period)
     return ledger_aggregate(ledger_rows(base, facts, grain))
+
+
+def settlement_trend(report: DataFrame, days: int = 7) -> DataFrame:
+    """Each restaurant's orders and reward by day, with their sums over the last ``days`` calendar days.
+
+    Days that the report lacks, from a restaurant's first day to the last day of all, are added to it with their key and
+    name alone; their other columns take the defaults that the report's table declares.
+    """
+    last = report.agg(F.max("settlement_date").alias("last"))  # one row
+    firsts = report.groupBy("restaurant_id").agg(F.min("settlement_date").alias("first"), F.max_by("restaurant_name", "settlement_date").alias("restaurant_name"))
+    dates = firsts.join(F.broadcast(last)).select("restaurant_id", "restaurant_name", F.explode(F.sequence("first", "last")).alias("settlement_date"))
+    added = dates.join(report.select("restaurant_id", "settlement_date"), ["restaurant_id", "settlement_date"], "left_anti")
+    whole = conform(report, "settlement_report").unionByName(conform(added, "settlement_report"))
+    window = Window.partitionBy("restaurant_id").orderBy(F.unix_date("settlement_date")).rangeBetween(1 - days, 0)
+    return whole.select(
+        "restaurant_id", "settlement_date", "orders_count", "restaurant_reward_sum",
+        F.sum("orders_count").over(window).alias("orders_7d"), F.sum("restaurant_reward_sum").over(window).cast(WIDE_MONEY).alias("reward_7d"),
+    )
+
+
+def line_outcomes(lines: DataFrame, products_current: DataFrame, dm_orders: DataFrame, refused_days: DataFrame) -> DataFrame:
+    """What became of every sales line that was sent, by month of its event: the first step that stopped it, or settled.
+
+    ``lines`` are all lines with the reason that refuses them, if any; ``refused_days`` are the rows that the settlement
+    report rejects.
+    """
+    orders = dm_orders.select("order_key", "order_status", "restaurant_id", F.to_date("order_ts").alias("settlement_date"))
+    refused = refused_days.select("restaurant_id", "settlement_date", F.lit(True).alias("_refused"))
+    found = lines.join(products_current.select("product_id", F.lit(True).alias("_product")), "product_id", "left").join(orders, "order_key", "left")
+    missed = F.col("_product").isNull() | F.col("settlement_date").isNull()
+    # Lines that can't win stand alone, so those without keys don't gather in one task.
+    alone = F.when(F.col("reason").isNotNull() | missed, F.struct("id", "idx"))
+    winner = F.max(F.struct("event_ts", "id")).over(Window.partitionBy("product_id", "order_key", alone))
+    found = found.withColumn("_won", winner == F.struct("event_ts", "id")).join(refused, ["restaurant_id", "settlement_date"], "left")
+    outcome = (
+        F.when(F.col("reason").isNotNull(), "rejected")
+        .when(missed, "missed")
+        .when(~F.col("_won"), "replaced")
+        .when(~F.coalesce(is_closed(F.col("order_status")), F.lit(False)), "not_closed")
+        .when(F.col("_refused"), "refused")
+        .otherwise("settled")
+    )
+    return found.groupBy(F.year("event_ts").alias("event_year"), F.month("event_ts").alias("event_month"), outcome.alias("outcome")).agg(
+        F.count("*").alias("lines"), F.sum("amount").cast(WIDE_MONEY).alias("amount")
+    )

@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.operators.quality import quarantined
+from larder.plans.erasure import erase_customer
 from larder.plans.refresh import Batch, refresh, retry_misses
 from larder.schemas import TABLES
 from larder.session import scratch_root
@@ -37,6 +39,20 @@ def first_load_cursors(spark: SparkSession, root: str) -> DataFrame:
     return store.cursors()
 
 
+def load_with_quarantine(spark: SparkSession, root: str, on_refused: str = "divert") -> DataFrame:
+    """A first full load, with the ledger of all months; returns the records that its jobs refused, with a reason each."""
+    store = new_store(spark, "quarantine")
+    refresh(store, Batch.from_sources(Sources(spark, root)), None, on_refused=on_refused)
+    return quarantined(store)
+
+
+def erased_records(spark: SparkSession, root: str, user_id: str) -> DataFrame:
+    """A first full load, and the records that erasing one customer overwrites in it."""
+    store = new_store(spark, "erasure")
+    refresh(store, Batch.from_sources(Sources(spark, root)), DEFAULT_RUN_DATE, layers=("stg", "dds"))
+    return erase_customer(store, user_id)
+
+
 def staged_versions(store: Store) -> DataFrame:
     """One row per staging job and key with the version time of the staged row."""
     parts = [

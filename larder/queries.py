@@ -11,8 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import analytics, checks, decode, history, profiles, reports, runs
+from larder.plans import analytics, checks, decode, history, lookback, loyalty, profiles, reports, runs
 from larder.plans import staging as stg
+from larder.plans.dimensions import current
 from larder.plans.firstload import FirstLoad
 from larder.sources.tables import Sources
 from larder.streaming import ingest
@@ -20,6 +21,8 @@ from larder.streaming import refresh as stream_refresh
 
 # Run date of the monthly ledger queries: the ledger covers the month before it.
 LEDGER_RUN_DATE = dt.date(2024, 3, 15)
+# Customer whom ``erase_customer`` erases.
+ERASED_CUSTOMER = "6518b6800100000000000000"
 
 
 def stg_bonus_events(spark: SparkSession, root: str) -> DataFrame:
@@ -375,3 +378,57 @@ def land_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def order_items_flat(spark: SparkSession, root: str) -> DataFrame:
     return analytics.order_items_flat(FirstLoad(spark, root).stg_orders)
+
+
+# ---------------------------------------------------------------- loads that keep account of their records
+def load_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Records that a full load sets aside, with the job and the reason."""
+    return runs.load_with_quarantine(spark, root)
+
+
+def erase_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Records that lose their personal data when one customer is erased."""
+    return runs.erased_records(spark, root, ERASED_CUSTOMER)
+
+
+def sales_load_lookback(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact as daily runs load it that look back three days."""
+    w = FirstLoad(spark, root)
+    return lookback.sales_of_daily_runs(w.src.read("bonus_outbox"), current(w.dm_products), w.dm_orders).select(
+        "product_id", "order_key", "count", "price", "total_sum", "bonus_payment", "bonus_grant", "run_date"
+    )
+
+
+def sales_line_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How many sales lines reach a settlement, and what stopped the others."""
+    w = FirstLoad(spark, root)
+    report = reports.settlement_report(w.fct_product_sales, w.dm_orders, w.dm_restaurants, w.dm_products)
+    return reports.line_outcomes(decode.event_lines(w.stg_bonus_events), current(w.dm_products), w.dm_orders, report.rejected)
+
+
+def settlement_trend_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each restaurant's orders and reward by day and over the last seven days."""
+    return reports.settlement_trend(settlement_report(spark, root))
+
+
+# ---------------------------------------------------------------- loyalty and menus
+def bonus_balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reported bonus balances next to what the transactions give at that moment."""
+    return loyalty.balances_against_transactions(Sources(spark, root).read("bonus_outbox"))
+
+
+def loyalty_rank_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Every loyalty user's rank in every month."""
+    src = Sources(spark, root)
+    return loyalty.rank_by_month(src.read("bonus_outbox"), src.read("bonus_users"), src.read("bonus_ranks"))
+
+
+def rank_event_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Rank events that name another rank than their rank id."""
+    src = Sources(spark, root)
+    return loyalty.misnamed_ranks(src.read("bonus_outbox"), src.read("bonus_ranks"))
+
+
+def restaurant_menu_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Dishes added, dropped and repriced from menu to menu."""
+    return history.menu_changes(_history_sources(spark, root))
