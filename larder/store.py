@@ -82,8 +82,14 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """Current rows of ``table``, one per key."""
+        folders = self.folders(table)
+        rows = self._rows(table, folders)
+        return (rows if len(folders) < 2 else self._latest(table, rows)).drop(WRITE)
+
+    @staticmethod
+    def _latest(table: str, rows: DataFrame) -> DataFrame:
         spec = TABLES[table]
-        return latest_per_key(self._rows(table, self.folders(table)), spec.key, [*spec.order, WRITE]).drop(WRITE)
+        return latest_per_key(rows, spec.key, [*spec.order, WRITE])
 
     def read_folder(self, table: str, folder: str) -> DataFrame:
         return self._rows(table, [folder]).drop(WRITE)
@@ -93,21 +99,22 @@ class Store:
 
         Earlier folders are only searched for the keys that came again, so the work follows the new rows.
         """
-        spec, since = TABLES[table], since or 0
+        key, since = list(TABLES[table].key), since or 0
         new = self._rows(table, [folder for n, folder in self._now["folders"].get(table, []) if n > since])
         old = [folder for n, folder in self._now["folders"].get(table, []) if n <= since]
         if old:
-            again = new.select(*spec.key).distinct()
-            new = new.unionByName(self._rows(table, old).join(again, list(spec.key), "left_semi"))
-        latest = latest_per_key(new, spec.key, [*spec.order, WRITE])
-        return latest.where(F.col(WRITE) > since).drop(WRITE)
+            new = new.unionByName(self._rows(table, old).join(new.select(*key), key, "left_semi"))
+        return self._latest(table, new).where(F.col(WRITE) > since).drop(WRITE)
 
     def write(self, table: str, rows: DataFrame, replace: bool = False) -> str:
-        """Add ``rows`` to ``table``, or let them take the place of all its rows; returns their folder."""
+        """Add ``rows`` to ``table``, or let them take the place of all its rows; returns their folder.
+
+        A folder holds one row for each key. Rows that come grouped by key, as from most jobs, aren't shuffled again.
+        """
         self._now["writes"] += 1
         number = self._now["writes"]
         folder = f"{self.root}/{table}/{number:012d}-{uuid.uuid4().hex[:8]}"
-        conform(rows, table).withColumn(WRITE, F.lit(number).cast("long")).write.parquet(folder)
+        self._latest(table, conform(rows, table).withColumn(WRITE, F.lit(number).cast("long"))).write.parquet(folder)
         earlier = [] if replace else self._now["folders"].get(table, [])
         self._now["folders"][table] = [*earlier, [number, folder]]
         return folder
