@@ -57,19 +57,18 @@ def statistics(texts: pa.Array) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with an array column ``statistics`` of each whole text."""
+def with_statistics(docs: DataFrame, text: str = "text", into: str = "statistics") -> DataFrame:
+    """``docs`` with a further array column ``into``: the statistics of each whole text."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, text):
                 rows = statistics(part.column(text))
-                flat = pa.array(rows.ravel())
                 offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1])
-                yield pa.RecordBatch.from_arrays([*(c for c, f in zip(part.columns, part.schema) if f.name != "statistics"), pa.ListArray.from_arrays(offsets, flat)], [*(x for x in part.schema.names if x != "statistics"), "statistics"])
+                column = pa.ListArray.from_arrays(offsets, pa.array(rows.ravel()))
+                yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, into])
 
-    rest = docs.drop("statistics")
-    return rest.mapInArrow(add, StructType([*rest.schema.fields, StructField("statistics", ArrayType(DoubleType()))]))
+    return docs.mapInArrow(add, StructType([*docs.schema.fields, StructField(into, ArrayType(DoubleType()))]))
 
 
 class Condition(NamedTuple):
@@ -144,9 +143,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, train: Column, id: str =
     known = labels.where(train & F.col(label).isNotNull()).select(F.col(id).alias("id"), F.col(label).alias("label"))
     share = max_labelled / max(max_labelled, known.count())
     known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1e6)
-    taught = with_statistics(docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(known, "id"))
+    # The labels are few by now, so they go to the texts.
+    taught = with_statistics(docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(known), "id"))
     rules = learn_rules(checkpointed(taught.select("statistics", "label")))
-    scored = with_statistics(docs, text).withColumn("score", rules.score(F.col("statistics"))).drop("statistics")
+    own = "statistics" + "_" * max(map(len, docs.columns))  # longer than any name in use
+    scored = with_statistics(docs, text, own).withColumn("score", rules.score(F.col(own))).drop(own)
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
 

@@ -26,6 +26,7 @@ def test_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in found)
     assert {r.lang_pred for r in identify_languages(docs, learn_languages(docs.limit(0))).collect()} == {"und"}
     labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id bigint, quality int")
-    scored = score_documents(docs, labels, F.lit(True))
-    assert scored.columns == ["doc_id", "text", "lang", "score", "predicted"] and scored.count() == len(rows)
+    scored = score_documents(docs.withColumn("statistics", F.lit("mine")), labels, F.lit(True))
+    assert scored.columns == ["doc_id", "text", "lang", "statistics", "score", "predicted"] and scored.count() == len(rows)
+    assert scored.where("statistics = 'mine'").count() == len(rows)
     assert all(0 <= r.score <= 1 for r in scored.collect())
