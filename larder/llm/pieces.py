@@ -25,9 +25,9 @@ from larder.llm.words import STEP, chunks, mix, powers
 SPACE = "▁"
 NEVER = np.int64(2**40)
 NORMAL, BYTE = 1, 6
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 1 << 20
 NO_IDS = np.zeros(0, np.int64)
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 
 class Lookup:
