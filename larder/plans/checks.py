@@ -1,7 +1,7 @@
 """Quality checks of source and staged records, run before dimensions are written.
 
-Each check returns violation rows; :func:`larder.operators.quality.enforce` turns them into a
-failed load or a quarantine.
+Each check returns violation rows. Loads judge their own records and set refused ones aside or
+fail, see :class:`larder.operators.quality.Refusals`.
 """
 
 from __future__ import annotations

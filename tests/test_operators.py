@@ -110,17 +110,17 @@ def test_upsert_on_change_moves_stamp_only_on_change(spark):
     assert got == {"c1": T(2024, 1, 1), "c2": T(2024, 2, 1), "c3": T(2024, 1, 1), "c4": T(2024, 2, 1)}
 
 
-def test_enforce_fails_or_diverts(spark):
+def test_refused_records_fail_the_load_or_are_set_aside(spark):
     import pytest
 
-    from larder.operators.quality import DataQualityError, enforce
-
-    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id int, v string")
-    violations = rows.where(F.col("v").isNull()).select("id", F.lit("missing_v").alias("reason"))
-    with pytest.raises(DataQualityError):
-        enforce(rows, violations, ["id"], "fail")
-    out = enforce(rows, violations, ["id"], "reject")
-    assert sorted(r.id for r in out.accepted.collect()) == [1, 3]
-    assert [(r.id, r.reason) for r in out.quarantined.collect()] == [(2, "missing_v")]
-    clean = enforce(rows.where("id <> 2"), violations.where("id <> 2"), ["id"], "fail")
-    assert clean.accepted.count() == 2
+    from larder.operators.quality import DataQualityError, Refusals, quarantined
+    from larder.plans.runs import new_store
+
+    refused = spark.createDataFrame([("2", "missing_v"), ("2", "negative_v"), (None, "missing_id")], "record_key string, reason string")
+    with pytest.raises(DataQualityError, match="job refuses"):
+        Refusals("fail").add("job", refused)
+    Refusals("fail").add("job", refused.limit(0))
+    store, refusals = new_store(spark, "refusals"), Refusals("divert")
+    refusals.add("job", refused)
+    refusals.write(store)
+    assert sorted(tuple(r) for r in quarantined(store).collect()) == [("job", "", "missing_id"), ("job", "2", "missing_v")]
