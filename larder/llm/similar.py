@@ -7,7 +7,8 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected
@@ -23,8 +24,8 @@ FACTORS = np.random.default_rng(5).integers(0, 2**63, HASHES, dtype=np.uint64) *
 # Pairs are dropped once their chance of reaching the threshold falls below this, looked at after every few hashes.
 TOLERANCE = 1e-5
 LOOK_EVERY = 8
-# Classes of a bucket that all of its texts are compared with at once.
-SEATS = 16
+# Texts that a task compares come in blocks of about this many characters; each row counts some for its hashes.
+BLOCK_CHARS, ROW_CHARS = 8 << 20, 512
 
 
 def shingles(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +42,10 @@ def shingles(w: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """For each text with words: two hashes of its word sequence, its MinHash values, and a key for each band."""
+    """``docs`` without its text, but with two hashes of the word sequence, the MinHash values and a key for each band.
+
+    They are null for texts without words.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,20 +55,24 @@ def signatures(docs: DataFrame) -> DataFrame:
                 texts, begin = np.unique(owner, return_index=True)
                 values = np.empty((len(texts), HASHES), np.uint32)
                 place = np.arange(len(w.name)) - w.first[w.text_of_word()]
-                ids = part.column("id").take(texts)
+                whole = [np.zeros(0, np.uint64)] * 2
                 if len(texts):
                     for k, factor in enumerate(FACTORS):
                         values[:, k] = np.minimum.reduceat((names * factor) >> np.uint64(32), begin)
                     whole = [np.add.reduceat(w.name * powers(base, int(place.max()) + 1)[place], w.first[texts]) for base in (STEP, FACTORS[0])]
-                else:
-                    whole = [np.zeros(0, np.uint64)] * 2
                 bands = values.reshape(-1, BANDS, BAND_HASHES).astype(np.uint64) * powers(STEP, BAND_HASHES + 1)[1:]
                 bands = mix(bands.sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                 offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS)
-                columns = [ids, *(pa.array(x.view(np.int64)) for x in whole), pa.array([v.tobytes() for v in values], pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "words1", "words2", "hashes", "bands"])
+                columns = [*(pa.array(x.view(np.int64)) for x in whole), pa.array([v.tobytes() for v in values], pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))]
+                row, wordless = np.zeros(part.num_rows, np.int64), np.ones(part.num_rows, bool)
+                row[texts], wordless[texts] = np.arange(len(texts)), False
+                row = pa.array(row, mask=wordless)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in ("id", "mark", "size")), *(c.take(row) for c in columns)],
+                    ["id", "mark", "size", "words1", "words2", "hashes", "bands"],
+                )
 
-    return docs.mapInArrow(sign, "id bigint, words1 bigint, words2 bigint, hashes binary, bands array<bigint>")
+    return docs.mapInArrow(sign, "id bigint, mark bigint, size bigint, words1 bigint, words2 bigint, hashes binary, bands array<bigint>")
 
 
 def fewest_matches(threshold: float) -> dict[int, int]:
@@ -80,143 +88,150 @@ def fewest_matches(threshold: float) -> dict[int, int]:
     return out
 
 
-def likely(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs whose MinHash values, compared a few at a time, leave a chance that they are similar enough."""
-    least = fewest_matches(threshold)
-
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, HASHES) for c in ("hashes_a", "hashes_b"))
-            alive, equal = np.arange(len(a)), np.zeros(len(a), np.int64)
-            for n, needed in least.items():
-                new = slice(n - LOOK_EVERY, n)
-                equal[alive] += (a[alive, new] == b[alive, new]).sum(1)
-                alive = alive[equal[alive] >= needed]
-            yield batch.select(["a", "b"]).take(pa.array(alive))
-
-    return pairs.mapInArrow(prune, "a bigint, b bigint")
-
-
-def similar(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs whose shingle sets have a Jaccard similarity of at least ``threshold``."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, "text_a"):
-                sets = []
-                for side in ("text_a", "text_b"):
-                    names, owner = shingles(split_words(part.column(side)))
-                    sets.append(np.split(names, np.searchsorted(owner, np.arange(1, part.num_rows))))
-                keep = []
-                for x, y in zip(*sets):
-                    x, y = np.unique(x), np.unique(y)
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(both >= threshold * (len(x) + len(y) - both))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.mapInArrow(verify, "a bigint, b bigint")
-
-
-def with_sides(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """``pairs`` with a column's values for both of its ids.
-
-    Ids that stand in many pairs are on side a, which comes first: rows that repeat a value compress well when they are
-    dealt out again for side b.
-    """
-    for side in ("a", "b"):
-        pairs = pairs.join(values.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-    return pairs
-
-
-def in_order(x: str, y: str) -> list[Column]:
-    """Columns a and b: the text that is seated in more buckets first."""
-    first = F.xxhash64(x) < F.xxhash64(y)
-    return [F.when(first, F.col(x)).otherwise(F.col(y)).alias("a"), F.when(first, F.col(y)).otherwise(F.col(x)).alias("b")]
-
-
-def meet_first(members: DataFrame) -> DataFrame:
-    """Each text with the first text of its buckets; their order is the same in all, so it meets the same few."""
-    first = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id").alias("place"), "id"))["id"].alias("seated"))
-    return members.join(first, "bucket").where("id != seated")
+def links_within(names: np.ndarray, owner: np.ndarray, values: np.ndarray, later: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """How many others each text is linked to, and the first text that its links reach.
 
-
-def seat_classes(members: DataFrame) -> DataFrame:
-    """From each bucket, one text of each of up to SEATS classes, and of one more where the bucket is crowded.
-
-    Each bucket picks other texts of a class. Ranks are limited before the shuffle, so no task sees a whole bucket.
+    Text i is compared with the texts from later[i] on. MinHash values are compared a few at a time, and pairs without a
+    real chance go. The rest is verified exactly. Shingles that most texts have count where they are missing instead, which
+    leaves the differences between two sets as they are and makes near copies short.
     """
-    texts = members.groupBy("bucket", "class").agg(F.min(F.struct(F.xxhash64("id", "bucket").alias("place"), "id"))["id"].alias("seated"))
-    order = Window.partitionBy("bucket").orderBy(F.xxhash64("class"), "class")
-    return texts.withColumn("seat", F.row_number().over(order)).where(F.col("seat") <= SEATS + 1)
-
-
-def narrower(members: DataFrame, bands: DataFrame) -> DataFrame:
-    """Members of crowded buckets, dealt into buckets that share one more band each."""
-    more = members.join(bands, "id").select("id", "class", "bucket", "last", F.posexplode("bands").alias("next", "band")).where("next > last")
-    return more.select("id", "class", F.xxhash64("bucket", "band").alias("bucket"), F.col("next").alias("last"))
-
-
-def of_shared(members: DataFrame) -> DataFrame:
-    """Members of buckets that hold more than one class."""
-    shared = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    return checkpointed(members.join(shared.select("bucket"), "bucket"))
-
-
-def classes_of(links: DataFrame) -> DataFrame:
-    """Each linked text's class: the smallest id that links reach."""
-    return checkpointed(connected(links, "a", "b").withColumnRenamed("component_id", "class"))
+    n, least = len(values), fewest_matches(threshold)
+    _, code = np.unique(names, return_inverse=True)
+    width = int(code.max()) + 1
+    sets = np.unique(owner * width + code)
+    size = np.bincount(sets // width, minlength=n)
+    common = np.flatnonzero(np.bincount(sets % width) * 2 > n)
+    sets = np.setxor1d(sets, (np.arange(n)[:, None] * width + common).ravel(), assume_unique=True)
+    first = np.searchsorted(sets, np.arange(n + 1) * width)
+    sets %= width
+    count, root, marked = np.zeros(n, np.int64), np.arange(n), np.zeros(width, bool)
+    for i in range(n):
+        alive = np.arange(later[i], n)
+        equal = np.zeros(len(alive), np.int64)
+        for k, needed in least.items():
+            new = slice(k - LOOK_EVERY, k)
+            equal += (values[alive, new] == values[i, new]).sum(1)
+            stay = equal >= needed
+            alive, equal = alive[stay], equal[stay]
+            if not len(alive):
+                break
+        if not len(alive):
+            continue
+        own, length = sets[first[i] : first[i + 1]], first[alive + 1] - first[alive]
+        pair = np.repeat(np.arange(len(alive)), length)
+        at = np.arange(len(pair)) + np.repeat(first[alive] - np.cumsum(length) + length, length)
+        marked[own] = True
+        both = np.bincount(pair, marked[sets[at]], len(alive))
+        marked[own] = False
+        apart, total = len(own) + length - 2 * both, size[i] + size[alive]
+        linked = alive[total - apart >= threshold * (total + apart)]
+        count[i] += len(linked)
+        count[linked] += 1
+        roots = np.unique(root[np.append(linked, i)])
+        if len(roots) > 1:
+            root[np.isin(root, roots)] = roots[0]
+    return count, root
+
+
+def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by unit, in tables that hold all rows of their units."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = batch.column("unit")[-1]
+        cut = pc.index(batch.column("unit"), last).as_py()
+        if held and (cut or held[-1].column("unit")[-1] != last) or cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def compared(texts: DataFrame, threshold: float) -> DataFrame:
+    """For each text of a unit: its number of links there, and a text that it is connected with (or itself)."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_units(batches):
+            unit = table.column("unit").combine_chunks().dictionary_encode()
+            unit = (unit.combine_chunks() if isinstance(unit, pa.ChunkedArray) else unit).indices.to_numpy()
+            words = np.stack([table.column(c).to_numpy() for c in ("words1", "words2")], 1)
+            # A row stored twice is one text; its copies are next to each other.
+            new = np.append(True, (unit[1:] != unit[:-1]) | (words[1:] != words[:-1]).any(1))
+            table, unit, words = table.filter(pa.array(new)), unit[new], words[new]
+            block = table.column("block").to_numpy()
+            values = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint32).reshape(-1, HASHES)
+            names, owner = shingles(split_words(table.column("text")))
+            bounds = np.append(np.flatnonzero(np.append(True, unit[1:] != unit[:-1])), len(unit))
+            count, root = np.zeros(len(unit), np.int64), np.arange(len(unit))
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                later = np.arange(1, b - a + 1)
+                if table.column("across")[int(a)].as_py():
+                    later = np.where(block[a:b] == block[a], np.searchsorted(block[a:b], block[a], side="right"), b - a)
+                x, y = np.searchsorted(owner, (a, b))
+                count[a:b], near = links_within(names[x:y], owner[x:y] - a, values[a:b], later, threshold)
+                root[a:b] = near + a
+            columns = [words[:, 0], words[:, 1], words[root, 0], words[root, 1], count]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["words1", "words2", "near1", "near2", "n_links"])
+
+    return texts.mapInArrow(compare, "words1 bigint, words2 bigint, near1 bigint, near2 bigint, n_links bigint")
+
+
+def neighbourhoods(texts: DataFrame) -> DataFrame:
+    """Texts that equal bands connect, however indirectly; every similar pair stands in one neighbourhood."""
+    members = texts.select("key", F.explode("bands").alias("bucket"))
+    first = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("key").alias("place"), "key"))["key"].alias("first"), F.count("*").alias("n"))
+    meetings = members.join(first.where("n > 1"), "bucket").where("key != first").select("key", "first").distinct()
+    return connected(meetings, "key", "first").select(F.col("id").alias("key"), F.col("component_id").alias("area"))
+
+
+def in_units(texts: DataFrame) -> DataFrame:
+    """Texts by the unit of work in which they are compared: a neighbourhood, or two blocks of a large one."""
+    blocks = texts.groupBy("area").agg(F.ceil(F.sum(F.col("size") + ROW_CHARS) / BLOCK_CHARS).cast("int").alias("blocks"))
+    placed = texts.join(blocks, "area").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    unit = F.concat_ws(" ", "area.words1", "area.words2", F.least("block", "other"), F.greatest("block", "other"))
+    # A block's own unit is met once; in the others it faces one further block.
+    return placed.select("id", "mark", "words1", "words2", "hashes", "block", (F.col("block") != F.col("other")).alias("across"), unit.alias("unit"))
 
 
 def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = MIN_JACCARD) -> DataFrame:
     """Classes of documents that links of at least ``threshold`` connect.
 
-    Texts with the same words in the same order are one class from the start and are compared once. Others meet in
-    buckets of equal MinHash bands. First, each text of a bucket is compared with one text of it, which joins large
-    groups of near copies into classes. Where a bucket still holds several, all of its texts are compared with one text
-    of each of SEATS other classes, so comparisons grow with the number of texts, not of pairs. Texts of buckets with
-    more classes than seats go on in buckets that share a further band. Pairs are dropped as soon as their MinHash values make enough similarity
-    improbable; the rest is verified on the whole texts.
+    Texts with the same words in the same order are compared as one. Texts that agree in a band of MinHash values are
+    neighbours, and each neighbourhood is compared in one task, or in blocks of bounded size where it is large. There,
+    pairs are dropped as soon as their MinHash values make enough similarity improbable; the rest is verified on the
+    shingles of the whole texts. Only counts and one connection for each text leave a task, never its pairs.
 
     Null texts and texts without words are classes of their own, and so are rows without an id. Rows that repeat an id
-    are one document. An empty table gives an empty result; other columns are not read.
+    are judged each by its own text. An empty table gives an empty result; other columns are not read.
 
-    Returns per row: the id, ``class_id`` (the smallest id of its class), ``n_links`` (different texts that its own was
-    compared with and linked to) and ``kept`` (id = class_id).
+    Returns per row: the id, ``class_id`` (the smallest id of its class), ``n_links`` (different texts that are similar
+    to its own) and ``kept`` (id = class_id).
     """
     docs = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
-    signed = checkpointed(signatures(docs.where(F.col("id").isNotNull())))
-    copies = signed.groupBy("words1", "words2").agg(F.min("id").alias("first"))
-    copies = checkpointed(signed.select("id", "words1", "words2").join(checkpointed(copies), ["words1", "words2"]).select("id", "first").distinct())
-    texts = signed.join(copies.where("id = first").select("id").distinct(), "id").dropDuplicates(["id"])
-    members = texts.select("id", F.col("id").alias("class"), F.posexplode("bands").alias("last", "bucket"))
-    members = of_shared(members)
-    met = checkpointed(members.select("id").distinct())
-    signed = checkpointed(signed.join(met, "id").select("id", "hashes", "bands").dropDuplicates(["id"]))
-    whole = checkpointed(docs.join(met, "id").dropDuplicates(["id"]))
-
-    def linked(meetings: DataFrame) -> DataFrame:
-        pairs = likely(with_sides(meetings.select(*in_order("seated", "id")).distinct(), signed, "hashes"), threshold)
-        return checkpointed(similar(with_sides(pairs, whole, "text"), threshold))
-
-    links = linked(meet_first(members))
-    classes, joined = classes_of(links), True
-    members = members.drop("class").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    members = of_shared(members)
-    while not members.isEmpty():
-        ends = checkpointed(seat_classes(members))
-        seated = ends.where(F.col("seat") <= SEATS).select("bucket", "seated", F.col("class").alias("other"))
-        found = linked(members.join(seated, "bucket").where("class != other"))
-        links, joined = links.union(found), joined and found.isEmpty()
-        members = members.join(ends.where(F.col("seat") > SEATS).select("bucket"), "bucket")
-        members = of_shared(narrower(members, signed))
-    if not joined:
-        classes = classes_of(links)
-    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
-    known = copies.join(classes.withColumnRenamed("id", "first"), "first", "left").join(counts, "first", "left")
-    known = known.groupBy("id").agg(F.min(F.coalesce("class", "first")).alias("class_id"), F.max("n_links").alias("n_links"))
-    result = docs.select("id").join(known, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-    return result.select(F.col("id").alias(id), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.col("id").eqNullSafe(F.col("class_id")).alias("kept"))
+    docs = docs.withColumn("text", F.when(F.col("id").isNotNull(), F.col("text")))
+    docs = docs.select("id", "text", F.xxhash64("text").alias("mark"), F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("size"))
+    key = F.struct("words1", "words2").alias("key")
+    signed = checkpointed(signatures(docs))
+    texts = checkpointed(signed.where("words1 is not null").dropDuplicates(["words1", "words2"]).select("*", key))
+    near = texts.drop("bands").join(neighbourhoods(texts), "key")
+    units = in_units(near).join(docs.select("id", "mark", "text"), ["id", "mark"])
+    units = units.select("unit", "across", "block", "words1", "words2", "hashes", "text")
+    units = units.repartition("unit").sortWithinPartitions("unit", "block", "words1", "words2")
+    found = checkpointed(compared(units, threshold))
+    classes = connected(found.select(key, F.struct(F.col("near1").alias("words1"), F.col("near2").alias("words2")).alias("near")), "key", "near")
+    counts = found.groupBy(key).agg(F.sum("n_links").alias("n_links"))
+    # The smallest id of each text, then of each class; only then do the rows learn their class.
+    firsts = signed.where("words1 is not null").groupBy(key).agg(F.min("id").alias("first"))
+    classes = firsts.join(classes.withColumnRenamed("id", "key"), "key")
+    least = classes.groupBy("component_id").agg(F.min("first").alias("class_id"))
+    known = firsts.join(classes.join(least, "component_id").select("key", "class_id"), "key", "left").join(counts, "key", "left")
+    known = known.select("key.*", F.coalesce("class_id", "first").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    result = signed.select("id", "words1", "words2").join(known, ["words1", "words2"], "left")
+    result = result.select("id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return result.select(F.col("id").alias(id), "class_id", "n_links", F.col("id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
