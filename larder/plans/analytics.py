@@ -280,3 +280,28 @@ def order_items_flat(stg_orders: DataFrame) -> DataFrame:
         qty.alias("quantity"),
         (price * qty).cast(WIDE_MONEY).alias("line_total"),
     )
+
+
+def customer_cohort_retention(stg_orders: DataFrame) -> DataFrame:
+    """How many customers of each starting month order again in later months.
+
+    A customer's cohort is the month of their first closed order with a readable date. Orders are counted per customer
+    and month first, so the windows see a row for each month of a customer and of a cohort, never single orders.
+    """
+    o = decode.orders(stg_orders).where(decode.is_closed(F.col("final_status")) & F.col("user_id").isNotNull() & F.col("order_ts").isNotNull())
+    months = o.groupBy("user_id", (F.year("order_ts") * 12 + F.month("order_ts") - 1).alias("month")).agg(F.count("*").alias("orders"))
+    months = months.withColumn("start", F.min("month").over(Window.partitionBy("user_id")))
+    cohorts = months.groupBy("start", (F.col("month") - F.col("start")).alias("months_since")).agg(
+        F.count("*").alias("customers"), F.sum("orders").alias("orders")
+    )
+    # Every customer ordered in the first month of their cohort, so that month's count is its size.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("start"))
+    return cohorts.withColumn("cohort_size", size).select(
+        F.floor(F.col("start") / 12).cast("int").alias("cohort_year"),
+        (F.col("start") % 12 + 1).cast("int").alias("cohort_month"),
+        "months_since",
+        "cohort_size",
+        "customers",
+        "orders",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )

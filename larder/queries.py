@@ -198,6 +198,10 @@ def user_order_summary(spark: SparkSession, root: str) -> DataFrame:
     return analytics.user_order_summary(w.stg_orders, w.src.read("user_docs", "object_id"))
 
 
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_cohort_retention(FirstLoad(spark, root).stg_orders)
+
+
 def rating_distribution_monthly(spark: SparkSession, root: str) -> DataFrame:
     return analytics.rating_distribution_monthly(FirstLoad(spark, root).stg_deliveries)
 

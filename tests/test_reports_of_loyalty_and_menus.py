@@ -5,7 +5,7 @@ import json
 import random
 from decimal import Decimal as D
 
-from larder.plans import loyalty
+from larder.plans import analytics, loyalty
 from larder.plans.history import menu_changes
 from larder.plans.lookback import read_in_daily_runs
 from larder.plans.reports import line_outcomes, settlement_trend
@@ -120,3 +120,22 @@ def test_every_line_has_one_outcome(spark):
     refused = spark.createDataFrame([("r2", at.date())], "restaurant_id string, settlement_date date")
     got = {r.outcome: (r.lines, r.amount) for r in line_outcomes(lines, spark.createDataFrame([("p",)], "product_id string"), orders, refused).collect()}
     assert got == {"rejected": (1, 1), "missed": (3, 13), "replaced": (1, 4), "settled": (1, 5), "not_closed": (1, 6), "refused": (1, 7)}
+
+
+def test_cohorts_count_each_customer_once_a_month(spark):
+    orders = [
+        ("u1", "2023-12-31 23:59:59", "CLOSED"),
+        ("u1", "2024-02-01 00:00:00", "closed"),
+        ("u1", "2024-02-29 10:00:00", "CLOSED"),
+        ("u2", "2023-12-01 00:00:00", "CLOSED"),
+        ("u3", "2023-12-05 00:00:00", "CANCELLED"),  # doesn't count, so this customer starts in January
+        ("u3", "2024-01-05 00:00:00", "CLOSED"),
+        ("u3", "2024-01-06 00:00:00", "CLOSED "),
+        ("u4", "soon", "CLOSED"),
+        (None, "2024-01-05 00:00:00", "CLOSED"),
+    ]
+    rows = [(f"o{k}", json.dumps({"user": {"id": u}, "date": at, "final_status": s}), ex.ts("2024-03-01 00:00:00")) for k, (u, at, s) in enumerate(orders)]
+    staged = spark.createDataFrame(rows, "object_id string, object_value string, update_ts timestamp_ntz")
+    got = {tuple(r) for r in analytics.customer_cohort_retention(staged).collect()}
+    assert got == {(2023, 12, 0, 2, 2, 2, 1.0), (2023, 12, 2, 2, 1, 2, 0.5), (2024, 1, 0, 1, 1, 1, 1.0)}
+    assert analytics.customer_cohort_retention(staged.limit(0)).count() == 0
