@@ -163,6 +163,16 @@ def _tier_pay(share: str, floor: str) -> Column:
     return F.when(a.isNotNull(), F.greatest(a * dec(share), dec(floor)))
 
 
+def _of_tier(values: list[str]) -> Column:
+    """The value of the tier that the mean of ``rate_sum`` over ``rate_n`` falls in."""
+    reached = F.when(F.lit(False), F.col(values[0]))
+    for value, (bound, _, _) in zip(values, LEDGER_TIERS):
+        if bound is None:
+            return reached.otherwise(F.col(value))
+        reached = reached.when(F.col("rate_sum") * 10 < F.col("rate_n") * int(float(bound) * 10), F.col(value))
+    return reached
+
+
 def ledger_aggregate(rows: DataFrame) -> Report:
     """Monthly courier amounts with the tier picked by the unrounded mean rating.
 
@@ -198,14 +208,7 @@ def ledger_aggregate(rows: DataFrame) -> Report:
         F.sum("tips").alias("tips"),
         *[F.sum(t).alias(t) for t in tiers],
     )
-    ten_sum = F.col("rate_sum") * F.lit(10)
-    pick = None
-    for i, (bound, _, _) in enumerate(LEDGER_TIERS):
-        if bound is None:
-            pick = pick.otherwise(F.col(f"_t{i}"))
-        else:
-            cond = ten_sum < F.col("rate_n") * F.lit(int(float(bound) * 10))
-            pick = F.when(cond, F.col(f"_t{i}")) if pick is None else pick.when(cond, F.col(f"_t{i}"))
+    pick = _of_tier(tiers)
     out = g.select(
         *keys,
         "orders_count",
@@ -240,6 +243,48 @@ def courier_ledger(
     return ledger_aggregate(ledger_rows(base, facts, grain))
 
 
+def payout_statement(base: DataFrame, facts: DataFrame) -> DataFrame:
+    """What each delivery added to its courier's month, next to the line-grain ledger row that it belongs to.
+
+    Amounts are exact, so those of a month add up to the ledger's before that is rounded. Months that the ledger rejects
+    are left out. Sales lines are summed per order before they meet deliveries.
+    """
+    keys = ["courier_id", "settlement_year", "settlement_month"]
+    tiers = [f"_t{i}" for i in range(len(LEDGER_TIERS))]
+    paid = facts.select("order_ref", F.col("total_sum").alias("amount")).groupBy("order_ref").agg(
+        F.count("*").alias("lines"),
+        F.sum("amount").alias("order_sum"),
+        *[F.sum(_tier_pay(share, floor)).alias(t) for t, (_, share, floor) in zip(tiers, LEDGER_TIERS)],
+    )
+    rows = base.join(paid, "order_ref", "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
+    rows = rows.withColumns({"settlement_year": F.year("order_ts"), "settlement_month": F.month("order_ts"), "times": F.greatest("lines", F.lit(1))})
+    # A delivery's rating and tips count once for each line, or once without lines.
+    months = rows.groupBy(*keys).agg(
+        F.sum(F.col("rate") * F.col("times")).alias("rate_sum"), F.sum(F.when(F.col("rate").isNotNull(), F.col("times"))).alias("rate_n")
+    )
+    ledger = ledger_aggregate(ledger_rows(base, facts, "line")).rows
+    ledger = ledger.select(*keys, "rate_avg", "courier_order_sum", "courier_tips_sum", "courier_reward_sum")
+    delivery = F.coalesce(_of_tier(tiers), F.lit(0)).cast("decimal(24,4)")
+    rows = rows.join(months.join(ledger, keys), keys).withColumns(
+        {"delivery_sum": delivery, "tips_sum": (F.col("tip_sum") * F.col("times")).cast(WIDE_MONEY)}
+    )
+    return rows.select(
+        "delivery_id",
+        "order_key",
+        *keys,
+        "rate",
+        F.col("lines").cast("int").alias("lines"),
+        F.coalesce("order_sum", F.lit(0)).cast(WIDE_MONEY).alias("order_sum"),
+        "delivery_sum",
+        "tips_sum",
+        (F.col("delivery_sum") + F.col("tips_sum") * dec(TIP_SHARE)).cast("decimal(24,4)").alias("reward_sum"),
+        "rate_avg",
+        "courier_order_sum",
+        "courier_tips_sum",
+        "courier_reward_sum",
+    )
+
+
 def settlement_trend(report: DataFrame, days: int = 7) -> DataFrame:
     """Each restaurant's orders and reward by day, with their sums over the last ``days`` calendar days.
 

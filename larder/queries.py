@@ -130,6 +130,12 @@ def courier_ledger_all_months(spark: SparkSession, root: str) -> DataFrame:
     return _ledger(spark, root, None, "line")
 
 
+def courier_payout_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery behind the ledger of all months, with its part of the payout."""
+    w = FirstLoad(spark, root)
+    return reports.payout_statement(reports.ledger_base(w.dm_deliveries, w.dm_orders, w.dm_couriers, None), w.fct_product_sales)
+
+
 # ---------------------------------------------------------------- history
 def _history_sources(spark: SparkSession, root: str):
     return Sources(spark, root).read("restaurant_docs")
