@@ -87,7 +87,10 @@ def canonical(text_col: Column | str) -> Column:
     is kept as it came.
     """
     t = _c(text_col)
-    return F.coalesce(F.to_json(F.try_parse_json(t)), t)
+    once = F.to_json(F.try_parse_json(t))
+    # Numbers with an exponent print as doubles (1e2 as 100.0), which read back as decimals and print like these then.
+    has_exponent = t.rlike(r"(^|[:\[,])\s*-?[0-9.]+[eE]")
+    return F.coalesce(F.when(has_exponent, F.to_json(F.try_parse_json(once))).otherwise(once), t)
 
 
 def compact_value(v: Column | str) -> Column:

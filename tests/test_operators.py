@@ -124,3 +124,12 @@ def test_refused_records_fail_the_load_or_are_set_aside(spark):
     refusals.add("job", refused)
     refusals.write(store)
     assert sorted(tuple(r) for r in quarantined(store).collect()) == [("job", "", "missing_id"), ("job", "2", "missing_v")]
+
+
+def test_equal_json_numbers_are_written_alike(spark):
+    texts = ["1e2", "100", "100.0", '{"b": [1.5E1, -2e0], "a": 3}', '{"a":3.0,"b":[15,-2]}', "1e300", "{"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(J.canonical("t").alias("c"))
+    got = [tuple(r) for r in rows.select("c", J.canonical("c")).collect()]
+    assert all(once == twice for once, twice in got)
+    written = [once for once, _ in got]
+    assert written[:5] == ["100"] * 3 + ['{"a":3,"b":[15,-2]}'] * 2 and written[6] == "{"
