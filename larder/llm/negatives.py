@@ -15,9 +15,12 @@ POSITIVES = 5
 NEGATIVES = 5
 # Share of the positive's score that a negative has, in percent.
 WINDOW = (80, 100)
-# Vectors are compared in steps of one 256th, so scores are whole numbers; larger components would not stay exact.
+# Vectors are compared in steps of one 256th, so scores are whole numbers.
 STEPS = 256
-LARGEST = 4096
+# Components and scores beyond this count as this, so that scores fit into 64 bits.
+LARGEST = 2**62
+# Floating-point sums of whole numbers are exact below this.
+EXACT = 2**53
 # Anchors and rows that one task compares at a time.
 ANCHOR_BLOCK = 512
 ROW_BLOCK = 8192
@@ -31,7 +34,7 @@ def spanning_tree(points: np.ndarray) -> list[tuple[int, int, float]]:
     near, parent = np.full(len(points), np.inf), np.full(len(points), -1)
     left, tree, at = np.ones(len(points), bool), [], 0
     while True:
-        tree.append((at, int(parent[at]), float(np.sqrt(max(near[at], 0))) if parent[at] >= 0 else 0.0))
+        tree.append((at, int(parent[at]), float(np.linalg.norm(points[at] - points[parent[at]])) if parent[at] >= 0 else 0.0))
         left[at] = False
         if not left.any():
             return tree
@@ -46,21 +49,35 @@ class Bounds:
 
     def __init__(self, rows: np.ndarray, anchors: np.ndarray):
         self.rows, self.anchors = rows, anchors
-        self.norm = np.sqrt((rows**2).sum(1))
+        self.norm, self.length = np.sqrt((rows**2).sum(1)), np.sqrt((anchors**2).sum(1))
+        self.small = rows.shape[1] * np.abs(rows).max() * np.abs(anchors).max() < EXACT
         self.low, self.high = np.zeros((2, len(anchors), len(rows)))
 
+    def score(self, anchor: int, which: np.ndarray | slice) -> np.ndarray:
+        """Exact scores of the rows ``which``, which then are their bounds too, but for rounding."""
+        rows, point = self.rows[which], self.anchors[anchor]
+        about = rows @ point
+        if self.small:
+            self.low[anchor, which] = self.high[anchor, which] = about
+            return about.astype(np.int64)
+        # Sums of 64-bit integers wrap around, so they are exact whenever the result fits.
+        exact = rows.astype(np.int64) @ point.astype(np.int64)
+        exact = np.where(np.abs(about) < LARGEST, exact, np.where(about > 0, LARGEST, -LARGEST))
+        rounding = np.abs(exact) * 1e-15
+        self.low[anchor, which], self.high[anchor, which] = exact - rounding, exact + rounding
+        return exact
+
     def inherit(self, anchor: int, parent: int, distance: float) -> None:
         if parent < 0:
-            self.low[anchor] = self.high[anchor] = self.rows @ self.anchors[anchor]
+            self.score(anchor, slice(None))
             return
-        slack = self.norm * (distance * (1 + 1e-9)) + 1e-3
+        slack = self.norm * (distance * (1 + 1e-9) + self.length[parent] * 1e-12) + 1e-3
         self.low[anchor], self.high[anchor] = self.low[parent] - slack, self.high[parent] + slack
 
     def scores(self, anchor: int, which: np.ndarray, least: float, most: float) -> tuple[np.ndarray, np.ndarray]:
         """Rows among ``which`` with a score from ``least`` to ``most``; only those whose bounds reach there are scored."""
         near = np.flatnonzero(which & (self.high[anchor] >= least) & (self.low[anchor] <= most))
-        exact = self.rows[near] @ self.anchors[anchor]
-        self.low[anchor, near] = self.high[anchor, near] = exact
+        exact = self.score(anchor, near)
         inside = (exact >= least) & (exact <= most)
         return near[inside], exact[inside]
 
@@ -68,7 +85,8 @@ class Bounds:
 def columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = table.select(["row"]).flatten()
     vectors = rows.column("row.vector").combine_chunks()
-    return rows.column("row.id").to_numpy(), rows.column("row.label").to_numpy(), vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
+    whole = np.floor(vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1) * STEPS)
+    return rows.column("row.id").to_numpy(), rows.column("row.label").to_numpy(), np.clip(whole, -LARGEST, LARGEST)
 
 
 def first_rows(ids: np.ndarray, score: np.ndarray, n: int) -> np.ndarray:
@@ -120,7 +138,8 @@ def best_negatives(anchors: pa.Table, rows: pa.Table, n: int, window: tuple[int,
 
 def in_blocks(rows: DataFrame, mine: str, blocks: int, other: str, others: int) -> DataFrame:
     """Each row in one of ``blocks`` blocks, once for each of the blocks that it meets."""
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(mine)
+    # Both sides of a meeting number their blocks in one type, as equal numbers of two types are dealt to different tasks.
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(mine)
     return rows.select(F.struct(*rows.columns).alias("row"), F.size("vector").alias("length"), block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
 
@@ -146,20 +165,19 @@ def mine_negatives(
     What a row scores with one anchor bounds its score with the next one, by the distance of the two times the row's
     length, and only rows whose bounds reach the window in question are scored. Results are exact.
 
-    Rows without id or label take no part, nor do vectors that are null or empty or hold null, non-finite or very large
-    values (4096 or more). Of rows that repeat an id, the one with the smallest label and vector counts. Only vectors of
+    Rows without id or label take no part, nor do vectors that are null or empty or hold null or non-finite values. Scores
+    from 2**62 on count as 2**62. Of rows that repeat an id, the one with the smallest label and vector counts. Only vectors of
     one length are compared. An anchor without positives, and a positive without negatives, gives no rows, and so does an
     empty table; other columns are not read.
 
     Returns ``anchor_id``, ``positive_id``, ``rank``, ``negative_id``, ``positive_score`` and ``negative_score``.
     """
-    rows = vectors.select(
-        F.col(id).cast("bigint").alias("id"), F.col(label).cast("bigint").alias("label"), F.col(vector).cast("array<double>").alias("vector"), is_anchor.alias("anchor")
-    )
-    usable = (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < LARGEST))
+    kept = "array<float>" if dict(vectors.dtypes)[vector] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id).cast("bigint").alias("id"), F.col(label).cast("bigint").alias("label"), F.col(vector).cast(kept).alias("vector"), is_anchor.alias("anchor"))
+    usable = (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & usable)
     rows = rows.groupBy("id").agg(F.min(F.struct("label", "vector", "anchor")).alias("row")).select("id", "row.*")
-    rows = checkpointed(rows.withColumn("vector", F.transform("vector", lambda x: F.floor(x * STEPS).cast("int"))))
+    rows = checkpointed(rows)
     anchors = rows.where("anchor").drop("anchor")
     n_rows, n_anchors = rows.agg(F.count("*"), F.count_if("anchor")).first()
     row_blocks, anchor_blocks = max(1, ceil(n_rows / ROW_BLOCK)), max(1, ceil(n_anchors / ANCHOR_BLOCK))

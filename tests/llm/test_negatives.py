@@ -29,6 +29,25 @@ def test_equals_brute_force_over_many_blocks(spark, monkeypatch):
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
     found = [tuple(row) for row in mine_negatives(table, F.col("vec_id") % 10 == 0).collect()]
     assert set(found) == brute_force(rows, 10) and len(found) == len(set(found)) > 500
+    # Blocks must also meet where small shuffle partitions aren't put together.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert {tuple(row) for row in mine_negatives(table, F.col("vec_id") % 10 == 0).collect()} == set(found)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_large_components_take_part_exactly(spark):
+    # Vectors made up for the test; scores of the large ones pass 2**53.
+    r = np.random.default_rng(5)
+    x = np.abs(r.normal(size=(200, 8))) + 1
+    x[::2] *= 5000
+    x[::5] *= 40
+    x[20:30] = x[20]
+    rows = [(k, v.tolist(), int(r.integers(0, 3))) for k, v in enumerate(x)]
+    found = [tuple(row) for row in mine_negatives(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"), F.col("vec_id") % 10 == 0).collect()]
+    assert set(found) == brute_force(rows, 10) and len(found) == len(set(found)) > 100
+    assert max(row[4] for row in found) > 2**54
 
 
 def test_tree_connects_all_points_with_the_shortest_edges():
