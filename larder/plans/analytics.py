@@ -7,6 +7,7 @@ already aggregated rows (one per dish of a restaurant-month), never on raw event
 from __future__ import annotations
 
 from decimal import Decimal
+from math import ceil, log2
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -218,11 +219,13 @@ def settlement_reconciliation(lines: DataFrame) -> DataFrame:
 
 
 def approx_distinct_users_daily(stg_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct customers per restaurant and day estimated with a HyperLogLog++ sketch.
+    """Distinct customers per restaurant and day estimated with a HyperLogLog sketch.
 
-    The sketch is merged across partitions, so the whole history is one cheap pass; the
-    estimate is capped by the exact order count, which it can never truly exceed.
+    The sketch is merged across partitions, so the whole history is one cheap pass. It grows with
+    the customers it has seen, so the many small groups cost little. The estimate, with relative
+    standard error ``rsd`` at most, is capped by the exact order count, which it can never truly exceed.
     """
+    size = ceil(2 * log2(1.04 / rsd))  # the sketch has two to the power of this registers at most
     o = decode.orders(stg_orders).where(
         decode.is_closed(F.col("final_status"))
         & F.col("user_id").isNotNull()
@@ -230,7 +233,7 @@ def approx_distinct_users_daily(stg_orders: DataFrame, rsd: float = 0.01) -> Dat
         & F.col("order_ts").isNotNull()
     )
     g = o.groupBy("restaurant_id", F.to_date("order_ts").alias("order_date")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"), F.count("*").alias("orders")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id"), size)).alias("users"), F.count("*").alias("orders")
     )
     return g.select("restaurant_id", "order_date", F.least("users", "orders").alias("users"), "orders")
 

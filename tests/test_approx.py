@@ -3,6 +3,7 @@
 import math
 
 from larder import queries
+from larder.plans import analytics
 from larder.plans.sql import oracle
 from tests.helpers import duck
 
@@ -28,6 +29,14 @@ def test_distinct_users_within_five_percent(spark, sf001):
     assert all(got[k][1] == n and got[k][0] <= n for k, (u, n) in exact.items())
 
 
+def test_distinct_users_of_small_groups_are_counted_exactly(spark):
+    # Orders made up for the test: 40 restaurants with 80 customers a day, who order twice.
+    body = """concat('{"date": "2024-01-05 10:00:00", "final_status": "CLOSED", "user": {"id": "u', id % 3200, '"}, "restaurant": {"id": "r', id % 40, '"}}')"""
+    orders = spark.range(6400).selectExpr("concat('o', id) AS object_id", f"{body} AS object_value", "timestamp_ntz'2024-01-05 11:00:00' AS update_ts")
+    got = analytics.approx_distinct_users_daily(orders).collect()
+    assert len(got) == 40 and {(r.users, r.orders) for r in got} == {(80, 160)}
+
+
 def test_delivery_quantiles_rank_within_one_percent(spark, sf001):
     con = duck(sf001)
     rows = con.execute(
