@@ -24,7 +24,7 @@ def load_sales(store: Store, outbox: DataFrame, lookback: dt.timedelta = LOOKBAC
     """
     cursor = store.cursor(JOB)
     events = outbox if cursor is None else outbox.where(F.col("event_ts") > literal(cursor - lookback))
-    sales, _ = fct.sales_fact(events, dims.current(store.read("dm_products")), store.read("dm_orders"), prefilter=True)
+    sales, _ = fct.sales_fact(events, dims.current(store.read("dm_products")), store.read("dm_orders"), keep=store.keep)
     store.write("fct_product_sales", sales.loaded)
     store.set_cursor(JOB, events.agg(F.max("event_ts")).first()[0])
     store.commit()

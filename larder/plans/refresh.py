@@ -131,18 +131,18 @@ def load_staging(store: Store, batch: Batch, refusals: Refusals, documents_by: s
 # ------------------------------------------------------------------ dimensional layer
 def _orders(store: Store, staged: DataFrame) -> Resolved:
     return dims.orders_dimension(
-        staged, store.read("dm_users"), dims.current(store.read("dm_restaurants")), store.read("dm_timestamps"), prefilter=True
+        staged, store.read("dm_users"), dims.current(store.read("dm_restaurants")), store.read("dm_timestamps"), keep=store.keep
     )
 
 
 def _deliveries(store: Store, staged: DataFrame):
     return dims.deliveries_dimension(
-        staged, store.read("dm_orders"), store.read("dm_couriers"), store.read("dm_timestamps"), prefilter=True
+        staged, store.read("dm_orders"), store.read("dm_couriers"), store.read("dm_timestamps"), keep=store.keep
     )
 
 
 def _facts(store: Store, staged: DataFrame):
-    return fct.sales_fact(staged, dims.current(store.read("dm_products")), store.read("dm_orders"), prefilter=True)
+    return fct.sales_fact(staged, dims.current(store.read("dm_products")), store.read("dm_orders"), keep=store.keep)
 
 
 def _changed(store: Store, table: str, job: str, column: str) -> DataFrame:
@@ -158,9 +158,11 @@ def _add_instants(store: Store, instants: DataFrame) -> None:
 
 
 def load_dimensions(store: Store, refusals: Refusals) -> None:
+    def written(table: str, rows: DataFrame) -> DataFrame:
+        return store.read_folder(table, store.write(table, rows))
+
     users = dims.users_dimension(_changed(store, "stg_users", "dm_users", "update_ts"))
-    refusals.add("dm_users", users.rejected, users.loaded.select("user_id"))
-    store.write("dm_users", users.loaded)
+    refusals.add("dm_users", users.rejected, written("dm_users", users.loaded).select("user_id"))
 
     restaurants = _changed(store, "stg_restaurants", "dm_restaurants", "update_ts")
     named = dims.restaurant_changes(restaurants)
@@ -182,26 +184,25 @@ def load_dimensions(store: Store, refusals: Refusals) -> None:
     _add_instants(store, dims.instants(ts_orders, _changed(store, "stg_deliveries", "dm_timestamps_deliveries", "delivery_ts")))
 
     orders = _orders(store, orders_in)
-    store.write("dm_orders", orders.loaded)
+    loaded_orders = written("dm_orders", orders.loaded)
 
     couriers = dims.couriers_dimension(_changed(store, "stg_couriers", "dm_couriers", "processed_ts"))
-    refusals.add("dm_couriers", couriers.rejected, couriers.loaded.select("courier_id"))
-    store.write("dm_couriers", couriers.loaded)
+    refusals.add("dm_couriers", couriers.rejected, written("dm_couriers", couriers.loaded).select("courier_id"))
 
     deliveries, refused = _deliveries(store, _changed(store, "stg_deliveries", "dm_deliveries", "delivery_ts"))
-    refusals.add("dm_deliveries", refused, deliveries.loaded.select("delivery_id"))
-    store.write("dm_deliveries", deliveries.loaded)
+    loaded_deliveries = written("dm_deliveries", deliveries.loaded)
+    refusals.add("dm_deliveries", refused, loaded_deliveries.select("delivery_id"))
 
     events = _changed(store, "stg_bonus_events", "fct_product_sales", "event_ts")
     sales, refused = _facts(store, events)
     refusals.add("fct_product_sales", decode.unreadable_events(events).unionByName(refused.select("record_key", "reason")))
-    store.write("fct_product_sales", sales.loaded)
+    loaded_sales = written("fct_product_sales", sales.loaded)
 
     loaded = (
-        orders.loaded.select(F.lit("dm_orders").alias("job"), F.col("order_key").alias("source_key"))
-        .unionByName(deliveries.loaded.select(F.lit("dm_deliveries").alias("job"), F.col("delivery_id").alias("source_key")))
+        loaded_orders.select(F.lit("dm_orders").alias("job"), F.col("order_key").alias("source_key"))
+        .unionByName(loaded_deliveries.select(F.lit("dm_deliveries").alias("job"), F.col("delivery_id").alias("source_key")))
         .unionByName(
-            sales.loaded.select(
+            loaded_sales.select(
                 F.lit("fct_product_sales").alias("job"), F.concat_ws("/", "order_key", "product_id").alias("source_key")
             )
         )
@@ -260,12 +261,12 @@ def retry_misses(store: Store) -> int:
 def load_reports(store: Store, run_date: dt.date | None, refusals: Refusals) -> None:
     """Recompute both reports; the ledger covers the month before ``run_date``, or all months without one."""
     facts, orders = store.read("fct_product_sales"), store.read("dm_orders")
-    settlement = reports.settlement_report(facts, orders, store.read("dm_restaurants"), store.read("dm_products"))
+    settlement = reports.settlement_report(facts, orders, store.read("dm_restaurants"), store.read("dm_products"), store.keep)
     day = F.concat_ws("/", "restaurant_id", F.col("settlement_date").cast("string"))
     refusals.add("settlement_report", settlement.rejected.select(day.alias("record_key"), "reason"), settlement.rows.select(day))
     store.write("settlement_report", settlement.rows)
 
-    ledger = reports.courier_ledger(store.read("dm_deliveries"), orders, store.read("dm_couriers"), facts, run_date)
+    ledger = reports.courier_ledger(store.read("dm_deliveries"), orders, store.read("dm_couriers"), facts, run_date, keep=store.keep)
     month = F.concat_ws("/", "courier_id", F.format_string("%04d-%02d", "settlement_year", "settlement_month"))
     job = "courier_ledger" if run_date else "courier_ledger_all_months"
     refusals.add(job, ledger.rejected.select(month.alias("record_key"), "reason"), ledger.rows.select(month))

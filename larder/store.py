@@ -40,6 +40,7 @@ class Store:
         self.root = root.rstrip("/")
         # folders: table -> [[write number, folder], ...]; cursors: what loads report; positions: where jobs and streams go on.
         self._kept = self._last_record() or {"writes": 0, "folders": {}, "cursors": {}, "positions": {}}
+        self._held: list[DataFrame] = []
         self.discard()
 
     # -------------------------------------------------------------- run records
@@ -67,8 +68,15 @@ class Store:
 
     def discard(self) -> None:
         """Forget everything written since the last run ended."""
+        while self._held:
+            self._held.pop().unpersist()
         self._now = json.loads(json.dumps(self._kept))
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``rows`` held until the run ends, for what several of its steps read."""
+        self._held.append(rows.persist())
+        return rows
+
     # -------------------------------------------------------------- tables
     def folders(self, table: str) -> list[str]:
         return [folder for _, folder in self._now["folders"].get(table, [])]
@@ -97,14 +105,22 @@ class Store:
     def changes(self, table: str, since: int | None) -> DataFrame:
         """Current rows of ``table`` that were written after write number ``since``.
 
-        Earlier folders are only searched for the keys that came again, so the work follows the new rows.
+        Earlier folders only matter where a column decides which row is current, and then only that column and the key
+        are read of them, so the work follows the new rows.
         """
-        key, since = list(TABLES[table].key), since or 0
-        new = self._rows(table, [folder for n, folder in self._now["folders"].get(table, []) if n > since])
+        spec, since = TABLES[table], since or 0
+        folders = [folder for n, folder in self._now["folders"].get(table, []) if n > since]
         old = [folder for n, folder in self._now["folders"].get(table, []) if n <= since]
-        if old:
-            new = new.unionByName(self._rows(table, old).join(new.select(*key), key, "left_semi"))
-        return self._latest(table, new).where(F.col(WRITE) > since).drop(WRITE)
+        new = self._rows(table, folders)
+        if len(folders) > 1:
+            new = self._latest(table, new)
+        if old and spec.order:
+            earlier = self._rows(table, old).select(*[F.col(k).alias(f"_{k}") for k in spec.key], F.struct(*spec.order).alias("_order"))
+            beaten = earlier["_order"] > F.struct(*[new[c] for c in spec.order])
+            for k in spec.key:
+                beaten = beaten & (earlier[f"_{k}"] == new[k])
+            new = new.join(earlier, beaten, "left_anti")
+        return new.drop(WRITE)
 
     def write(self, table: str, rows: DataFrame, replace: bool = False) -> str:
         """Add ``rows`` to ``table``, or let them take the place of all its rows; returns their folder.

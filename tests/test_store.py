@@ -63,3 +63,20 @@ def test_cursor_never_moves_back(spark):
     s.set_cursor("stg_users", None)
     s.commit()
     assert Store(spark, s.root).cursor("stg_users") == dt.datetime(2024, 1, 2)
+
+
+def test_changes_leave_out_rows_behind_a_later_version(spark):
+    s = Store(spark, tempfile.mkdtemp())
+    schema = "object_id string, object_value string, update_ts timestamp_ntz"
+    first, last = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 3)
+    s.write("stg_users", spark.createDataFrame([("a", "{}", last), ("b", "{}", first)], schema))
+    s.write("stg_users", spark.createDataFrame([("a", "late", first), ("b", "new", first), ("c", "new", first)], schema))
+    assert {(r.object_id, r.object_value) for r in s.changes("stg_users", 1).collect()} == {("b", "new"), ("c", "new")}
+
+
+def test_kept_rows_are_computed_once_and_let_go_after_the_run(spark):
+    s = Store(spark, tempfile.mkdtemp())
+    rows = s.keep(spark.range(3).selectExpr("id", "rand() AS x"))
+    assert rows.is_cached and rows.collect() == rows.collect()
+    s.commit()
+    assert not rows.is_cached
