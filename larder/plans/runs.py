@@ -82,8 +82,11 @@ def staging_two_batches(spark: SparkSession, root: str, at: dt.datetime = SPLIT_
     return staged_versions(store)
 
 
-def _differences(before: DataFrame, after: DataFrame) -> int:
-    return before.exceptAll(after).count() + after.exceptAll(before).count()
+def _differences(before: DataFrame, after: DataFrame) -> tuple[int, int, int]:
+    """Rows before, rows after, and how many stand in only one of the two; each side is read once."""
+    sides = before.withColumn("_old", F.lit(1)).withColumn("_new", F.lit(0)).unionByName(after.withColumn("_old", F.lit(0)).withColumn("_new", F.lit(1)))
+    rows = sides.groupBy(*before.columns).agg(F.sum("_old").alias("old"), F.sum("_new").alias("new"))
+    return tuple(n or 0 for n in rows.agg(F.sum("old"), F.sum("new"), F.sum(F.abs(F.col("old") - F.col("new")))).first())
 
 
 def refresh_and_rerun(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -99,7 +102,7 @@ def refresh_and_rerun(spark: SparkSession, root: str, run_date: dt.date = DEFAUL
     rows = []
     for t, df in before.items():
         after = store.read(t)
-        rows.append((t, TABLES[t].layer, df.count(), after.count(), _differences(df, after)))
+        rows.append((t, TABLES[t].layer, *_differences(df, after)))
     return spark.createDataFrame(rows, "table_name string, layer string, rows_first bigint, rows_rerun bigint, changed_rows bigint")
 
 

@@ -68,3 +68,10 @@ def test_retry_loads_records_whose_orders_arrive_later(spark, sf0001):
         got = store.read(table).select(*key)
         want = df.select(*key)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, table
+
+
+def test_differences_count_rows_and_repeats(spark):
+    before = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "id int, name string")
+    after = spark.createDataFrame([(1, "a"), (2, None), (3, "d")], "id int, name string")
+    assert runs._differences(before, after) == (4, 3, 3)
+    assert runs._differences(before.limit(0), after.limit(0)) == (0, 0, 0)
