@@ -30,6 +30,11 @@ def load_sales(store: Store, outbox: DataFrame, lookback: dt.timedelta = LOOKBAC
     store.commit()
 
 
+def with_arrival_date(outbox: DataFrame, name: str) -> DataFrame:
+    """The events with the date on which each arrived: that of the latest event which has its own or a smaller id."""
+    return max_before(outbox, "id", "event_ts", "before").withColumn(name, F.to_date(F.greatest("event_ts", "before")))
+
+
 def read_in_daily_runs(outbox: DataFrame, lookback: dt.timedelta = LOOKBACK) -> DataFrame:
     """The events that daily runs would read, with the date of the first run that does.
 
@@ -37,7 +42,7 @@ def read_in_daily_runs(outbox: DataFrame, lookback: dt.timedelta = LOOKBACK) ->
     lies ``lookback`` or more behind the latest event of earlier runs; later runs don't either, as the cursor never moves
     back. So one pass over the outbox tells what all runs read.
     """
-    arrived = max_before(outbox, "id", "event_ts", "before").withColumn("run_date", F.to_date(F.greatest("event_ts", "before")))
+    arrived = with_arrival_date(outbox, "run_date")
     days = arrived.groupBy("run_date").agg(F.max("event_ts").alias("latest"))
     earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)  # one row for each day
     cursors = days.select("run_date", F.max("latest").over(earlier).alias("cursor"))

@@ -11,10 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import analytics, checks, decode, history, lookback, loyalty, profiles, reports, runs
+from larder.plans import analytics, checks, decode, history, lookback, loyalty, profiles, reports, resubmit, runs
 from larder.plans import staging as stg
 from larder.plans.dimensions import current
 from larder.plans.firstload import FirstLoad
+from larder.plans.refresh import Batch
 from larder.sources.tables import Sources
 from larder.streaming import ingest
 from larder.streaming import refresh as stream_refresh
@@ -332,7 +333,8 @@ def warehouse_replay_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resubmit_misses(spark: SparkSession, root: str) -> DataFrame:
-    return runs.resubmitted_keys(spark, root)
+    """Every order and delivery that daily loads bring in, with the records that miss a lookup retried."""
+    return resubmit.resubmitted_keys(spark, Batch.from_sources(Sources(spark, root)))
 
 
 def settlement_drift(spark: SparkSession, root: str) -> DataFrame:
