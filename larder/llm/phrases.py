@@ -25,12 +25,11 @@ SAMPLE_MARGIN = 0.4
 MARK_BITS = 26
 # Text that is read at a time; each byte takes some thirty bytes of memory.
 CHUNK_BYTES = 2 << 20
-# Counts of written phrases that a task gathers before it passes them on, and how many go at a time.
-HELD_ROWS = 500_000
-SENT_ROWS = 50_000
 
 BREAKS = b".,;:!?\n\v\f\r"
 BREAK, SPACE = 10, 32
+# The end of a text. READ_AS gives no byte this value, and like spaces it counts nothing in a hash.
+END = 11
 # Each byte as phrases read it: A-Z in lower case, any end of a piece as a line feed, a tab as a space.
 READ_AS = np.arange(256, dtype=np.uint8)
 READ_AS[ord("A") : ord("Z") + 1] += 32
@@ -38,9 +37,12 @@ READ_AS[list(BREAKS)] = BREAK
 READ_AS[ord("\t")] = SPACE
 # What undoes a multiplication by STEP.
 BACK = np.uint64(pow(int(STEP), -1, 2**64))
+# Values of bytes for a second hash.
+CHECK_VALUE = mix(BYTE_VALUE)
 
-NAMED = "name bigint, n bigint"
-WRITTEN = "lang string, words int, phrase string, n bigint"
+# Names come second, so that the zeros of unproposed phrases lie together and take little room in a shuffle.
+NAMED = "check bigint, name bigint, n bigint, place bigint"
+WRITTEN = "lang string, words int, phrase string, check bigint, name bigint, n bigint"
 
 
 class Marks:
@@ -70,23 +72,29 @@ class Words(NamedTuple):
     start: np.ndarray
     stop: np.ndarray
     name: np.ndarray  # 64-bit hash of each word
+    check: np.ndarray  # another one, independent of the first
+    place: np.ndarray  # 16-bit hash of the text that each word stands in
     joined: np.ndarray  # whether the next word stands in the same piece
 
 
 def read_words(texts: pa.Array) -> Words:
     raw, bounds = text_bytes(texts)
-    data = np.insert(READ_AS[raw], bounds[1:], BREAK)
+    data = np.insert(READ_AS[raw], bounds[1:], END)
     doubled = (data[1:] == SPACE) & (data[:-1] == SPACE)
     if doubled.any():
         data = data[np.append(True, ~doubled)]
-    edges = np.flatnonzero(np.diff((data != SPACE) & (data != BREAK), prepend=False))
+    edges = np.flatnonzero(np.diff((data != SPACE) & (data != BREAK) & (data != END), prepend=False))
     start, stop = edges[::2], edges[1::2]
     if not len(start):
-        return Words(data, start, stop, np.zeros(0, np.uint64), np.zeros(0, bool))
+        none = np.zeros(0, np.uint64)
+        return Words(data, start, stop, none, none, none, np.zeros(0, bool))
     # Bytes are weighted by their place in data, and each sum is divided by the weight of its first place.
-    total = np.add.reduceat(BYTE_VALUE[data] * powers(STEP, len(data)), start)
-    name = mix(total * powers(BACK, len(data))[start])
-    return Words(data, start, stop, name, np.append((start[1:] == stop[:-1] + 1) & (data[stop[:-1]] == SPACE), False))
+    weight, back = powers(STEP, len(data)), powers(BACK, len(data))[start]
+    name, check = (mix(np.add.reduceat(value[data] * weight, start) * back) for value in (BYTE_VALUE, CHECK_VALUE))
+    text = np.searchsorted(np.flatnonzero(data == END), start)
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    place = np.repeat(mix(np.add.reduceat(name, first)) >> np.uint64(48), np.diff(np.append(first, len(start))))
+    return Words(data, start, stop, name, check, place, np.append((start[1:] == stop[:-1] + 1) & (data[stop[:-1]] == SPACE), False))
 
 
 def slices(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
@@ -96,17 +104,18 @@ def slices(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(data[place])]).cast(pa.string())
 
 
-def reached_phrases(words: Words, lang: str, sizes: range, proposed: Marks, missed: Marks | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Size, first words, names and whether proposed, of the phrases that proposed ones reach in texts of one language.
+def reached_phrases(words: Words, lang: str, sizes: range, proposed: Marks, missed: Marks | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Size, first words, names, second hashes and whether proposed, of the phrases that proposed ones reach in texts of one language.
 
     These are phrases whose parts without the first and without the last word are proposed. With ``missed``, they are
-    instead the longer phrases around a missed one that weren't reached so.
+    instead the missed ones and the longer phrases around them that weren't reached so.
     """
     tongue = np.frombuffer(lang.encode() + b"\0", np.uint8).astype(np.uint64)
     seed = mix((tongue * powers(STEP, len(tongue))).sum(keepdims=True))
     # For the phrase of each size that begins at each word: whether it stands in one piece, its hash, whether it is
     # proposed, and whether it holds a missed one.
     whole, total = np.ones(len(words.start), bool), np.zeros(len(words.start), np.uint64)
+    second = total
     known, opened = np.ones(len(words.start) + 1, bool), np.zeros(len(words.start) + 1, bool)
     for size in range(1, sizes.stop):
         n = len(words.start) - size + 1
@@ -114,6 +123,7 @@ def reached_phrases(words: Words, lang: str, sizes: range, proposed: Marks, miss
             return
         whole = whole[:n] & words.joined[size - 2 : size - 2 + n] if size > 1 else whole
         total = total[:n] * STEP + words.name[size - 1 :]
+        second = second[:n] * STEP + words.check[size - 1 :]
         names = mix(total ^ seed)
         reached = whole & known[:n] & known[1 : n + 1]
         known = np.zeros(n, bool)
@@ -121,32 +131,12 @@ def reached_phrases(words: Words, lang: str, sizes: range, proposed: Marks, miss
         wanted = reached
         if missed is not None:
             around = whole & (opened[:n] | opened[1 : n + 1])
-            opened = around | (reached & missed.holds(names))
-            wanted = around & ~reached
+            found = reached & ~known & missed.holds(names)
+            opened = around | found
+            wanted = (around & ~reached) | found
         if size in sizes:
             at = np.flatnonzero(wanted)
-            yield size, at, names[at], known[at]
-
-
-def gathered(found: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """The counts ``n`` of a task, with those of equal keys added up as far as HELD_ROWS of them fit."""
-    held, size = [], 0
-
-    def merged() -> pa.Table:
-        total = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
-        return total.rename_columns({"n_sum": "n"}).select([*keys, "n"])
-
-    for batch in found:
-        held.append(batch)
-        size += batch.num_rows
-        if size >= HELD_ROWS:
-            total = merged()
-            held, size = total.to_batches(), total.num_rows
-            if size > HELD_ROWS // 2:
-                yield from total.to_batches(max_chunksize=SENT_ROWS)
-                held, size = [], 0
-    if held:
-        yield from merged().to_batches(max_chunksize=SENT_ROWS)
+            yield size, at, names[at], (mix(second[at] ^ seed) >> np.uint64(32)) | np.uint64(1), known[at]
 
 
 def in_each_language(batches: Iterator[pa.RecordBatch], count: Callable[[Words, str], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
@@ -163,46 +153,57 @@ def in_each_language(batches: Iterator[pa.RecordBatch], count: Callable[[Words,
 def count_names(docs: DataFrame, sizes: range, proposed: Marks, missed: Marks | None = None) -> DataFrame:
     """How often each proposed phrase occurs and each one on their border, by 64-bit name.
 
-    The border are phrases that are reached but not proposed.
+    The border are phrases that are reached but not proposed. They are many and mostly rare, so they go by name alone,
+    with a ``check`` of 0. Proposed ones are told apart by a second hash as well, and ``place`` names a text that holds
+    the phrase. With ``missed``, all phrases are counted like proposed ones.
     """
     context = docs.sparkSession.sparkContext
     sent, opening = context.broadcast(proposed.bits), context.broadcast(missed.bits) if missed else None
 
-    def count(words: Words, lang: str) -> Iterator[pa.RecordBatch]:
-        for _, _, names, _ in reached_phrases(words, lang, sizes, Marks(sent.value), Marks(opening.value) if opening else None):
-            name, n = np.unique(names, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(n)], ["name", "n"])
-
-    return docs.mapInArrow(lambda batches: in_each_language(batches, count), NAMED).groupBy("name").agg(F.sum("n").alias("n"))
+    def rows(check: np.ndarray, name: np.ndarray, n: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (check, name, n, place)], ["check", "name", "n", "place"])
 
+    def count(words: Words, lang: str) -> Iterator[pa.RecordBatch]:
+        for _, at, names, checks, known in reached_phrases(words, lang, sizes, Marks(sent.value), Marks(opening.value) if opening else None):
+            told = known if opening is None else np.ones(len(at), bool)
+            name, n = np.unique(names[~told], return_counts=True)
+            yield rows(np.zeros_like(name), name, n, np.zeros_like(name))
+            name, first, n = np.unique(names[told], return_index=True, return_counts=True)
+            first = np.flatnonzero(told)[first]
+            yield rows(checks[first], name, n, words.place[at[first]])
 
-def not_marked(names: DataFrame, marks: Marks) -> DataFrame:
-    sent = names.sparkSession.sparkContext.broadcast(marks.bits)
-
-    def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~Marks(sent.value).holds(batch.column(0).to_numpy().view(np.uint64))))
+    counts = docs.mapInArrow(lambda batches: in_each_language(batches, count), NAMED)
+    return counts.groupBy("check", "name").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
 
-    return names.select("name").mapInArrow(left, "name bigint")
 
+def write_phrases(docs: DataFrame, sizes: range, found: DataFrame) -> DataFrame:
+    """The text of each found phrase, and the number of all words as the phrase of size 0.
 
-def count_texts(docs: DataFrame, sizes: range, wanted: Marks) -> DataFrame:
-    """Exact counts of the wanted phrases by their text, and the number of all words as the phrase of size 0."""
-    sent = docs.sparkSession.sparkContext.broadcast(wanted.bits)
+    A phrase is written only where its ``place`` is, not by every task that meets it, so the rows are about as many as
+    the phrases. The marks of places may hold a few others, which the caller drops by name.
+    """
+    context = docs.sparkSession.sparkContext
+    pairs = [name.bitwiseXOR(F.shiftleft("place", 48)) for name in (F.col("name"), F.shiftleft("name", MARK_BITS))]
+    places = [Marks().with_names(found.select(pair.alias("name"))).bits for pair in pairs]
+    sent, sent_places = context.broadcast(Marks().with_names(found).bits), context.broadcast(places)
 
-    def rows(lang: str, size: int, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)), phrase, pa.array(n)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n"])
+    def rows(lang: str, size: int, phrase: pa.Array, check: np.ndarray, name: np.ndarray, n: int) -> pa.RecordBatch:
+        columns = [pa.array([lang] * len(phrase), pa.string()), pa.array(np.full(len(phrase), size, np.int32)), phrase]
+        columns += [pa.array(check.view(np.int64)), pa.array(name.view(np.int64)), pa.array(np.full(len(phrase), n))]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "check", "name", "n"])
 
-    def count(words: Words, lang: str) -> Iterator[pa.RecordBatch]:
-        yield rows(lang, 0, pa.array([""]), np.array([len(words.start)]))
-        for size, at, names, known in reached_phrases(words, lang, sizes, Marks(sent.value)):
-            _, first, n = np.unique(names[known], return_index=True, return_counts=True)
-            first = at[known][first]
-            yield rows(lang, size, slices(words.data, words.start[first], words.stop[first + size - 1]), n)
+    def write(words: Words, lang: str) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(1, np.uint64)
+        yield rows(lang, 0, pa.array([""]), none, none, len(words.start))
+        one, two = (Marks(bits) for bits in sent_places.value)
+        for size, at, names, checks, known in reached_phrases(words, lang, sizes, Marks(sent.value)):
+            place = words.place[at] << np.uint64(48)
+            here = np.flatnonzero(known & one.holds(names ^ place) & two.holds((names << np.uint64(MARK_BITS)) ^ place))
+            here = here[np.unique(names[here], return_index=True)[1]]
+            first = at[here]
+            yield rows(lang, size, slices(words.data, words.start[first], words.stop[first + size - 1]), checks[here], names[here], 0)
 
-    keys = ["lang", "words", "phrase"]
-    return docs.mapInArrow(lambda batches: gathered(in_each_language(batches, count), keys), WRITTEN).groupBy(*keys).agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(lambda batches: in_each_language(batches, write), WRITTEN)
 
 
 def propose(docs: DataFrame, min_count: int, max_words: int, sample: float) -> Marks:
@@ -225,16 +226,19 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     ones that nobody counted. Each of these holds such a phrase, so a further pass that counts all longer phrases around
     them closes the search. The sample decides only whether that pass is needed, never the result.
 
-    So far phrases go by 64-bit names, which keeps the many rare ones small. Should two share a name, it can only seem
-    too frequent, so the last pass counts the few that are left by their text. (Within one chunk of text, equal names
-    are taken for equal phrases.)
+    Phrases on the border go by 64-bit names, which keeps the many rare ones small. Should two share a name, they can
+    only seem too frequent, and the further pass counts them apart. All others are told apart by 96 bits. (Within one
+    chunk of text, equal names are taken for equal phrases.) At last each frequent phrase is written once.
     """
     sizes, marks = range(1, max_words + 1), propose(docs, min_count, max_words, sample)
-    found = checkpointed(count_names(docs, sizes, marks).where(F.col("n") >= min_count))
-    missed = not_marked(found, marks)
+    counted = checkpointed(count_names(docs, sizes, marks).where(F.col("n") >= min_count))
+    found, missed = counted.where("check != 0"), counted.where("check = 0")
     if not missed.isEmpty():
         found = found.union(checkpointed(count_names(docs, sizes, marks, Marks().with_names(missed)).where(F.col("n") >= min_count)))
-    return checkpointed(count_texts(docs, sizes, Marks().with_names(found)).where((F.col("n") >= min_count) | (F.col("words") == 0)))
+    written = checkpointed(write_phrases(docs, sizes, found))
+    total = written.where("words = 0").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    phrases = written.where("words > 0").drop("n").distinct().join(found, ["check", "name"])
+    return checkpointed(total.union(phrases.select("lang", "words", "phrase", "n")))
 
 
 def collocations(

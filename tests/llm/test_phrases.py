@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from larder.llm.phrases import collocations
+from larder.llm.phrases import collocations, count_names, propose, write_phrases
 
 
 def brute_force(docs, min_count, max_words, top):
@@ -59,3 +59,15 @@ def test_products_beyond_64_bits_stay_exact(spark):
     docs = [("en", "p q " * 60000)] * 3
     found = {r.phrase: r for r in collocations(spark.createDataFrame(docs, "lang string, text string")).collect()}
     assert found["p q"].score == 1000 * 180000 * 360000 // (180000 * 180000)
+
+
+def test_each_phrase_is_written_once_however_many_tasks_meet_it(spark):
+    rows = [("en", f"salt and pepper, bread and butter. {k}") for k in range(400)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(16)
+    sizes = range(1, 4)
+    found = count_names(docs, sizes, propose(docs, 50, 3, 1.0)).where("n >= 50 and check != 0").cache()
+    written = write_phrases(docs, sizes, found).where("words > 0")
+    assert found.count() == 11
+    assert sorted(r.phrase for r in written.collect()) == sorted(
+        ["salt", "and", "pepper", "bread", "butter", "salt and", "and pepper", "bread and", "and butter", "salt and pepper", "bread and butter"]
+    )
