@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from larder.operators.quality import quarantined
 from larder.plans.erasure import erase_customer
 from larder.plans.refresh import Batch, refresh
+from larder.plans.replay import Replay
 from larder.schemas import TABLES
 from larder.session import scratch_root
 from larder.sources.tables import SOURCE_COLUMNS, Sources
@@ -142,26 +143,17 @@ def replay(
     root: str,
     every: dt.timedelta,
 ) -> Store:
-    """Replay the history in batches of ``every`` by arrival time, one refresh per batch.
+    """Replay the history in runs that each load what arrived in ``every``, all in one pass.
 
-    The report run date of each batch is the day after its end, as a scheduled run would see.
+    The report date of each run is the day after its end, as a scheduled run would see.
     """
     batch = Batch.from_sources(Sources(spark, root))
     lo, hi = arrival_bounds(batch)
     store = new_store(spark, "replay")
     if lo is None:
         return store
-    edges = []
-    edge = dt.datetime.combine(lo.date(), dt.time())
-    while edge <= hi:
-        edges.append(edge)
-        edge += every
-    for i, start in enumerate(edges):
-        end = edges[i + 1] if i + 1 < len(edges) else None
-        b = batch.arrived(None if i == 0 else start, end)
-        run_date = ((end or start + every) + dt.timedelta(days=1)).date()
-        refresh(store, b, run_date)
-    return store
+    start = dt.datetime.combine(lo.date(), dt.time())
+    return Replay(store, batch, start, every, (hi - start) // every + 1).run()
 
 
 def arrival_bounds(batch: Batch):

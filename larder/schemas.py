@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -120,14 +120,14 @@ TABLES: dict[str, TableSpec] = {
 }
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, *extra: Column) -> DataFrame:
     """Rows shaped as ``table``: declared columns in order, cast to declared types (ANSI casts).
 
-    Columns that ``df`` lacks take their declared default; one without a default is an error.
+    Columns that ``df`` lacks take their declared default; one without a default is an error. ``extra`` columns come last.
     """
     spec = TABLES[table]
     missing = [c for c in spec.columns if c not in df.columns and c not in spec.zero]
     if missing:
         raise ValueError(f"{table} needs the columns {missing}")
     values = {c: F.col(c) if c in df.columns else F.lit(0) for c in spec.columns}
-    return df.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    return df.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields], *extra)

@@ -102,6 +102,10 @@ class Store:
     def read_folder(self, table: str, folder: str) -> DataFrame:
         return self._rows(table, [folder]).drop(WRITE)
 
+    def read_folders(self, table: str) -> DataFrame:
+        """All stored rows of ``table``, with those that later ones replace."""
+        return self._rows(table, self.folders(table)).drop(WRITE)
+
     def changes(self, table: str, since: int | None) -> DataFrame:
         """Current rows of ``table`` that were written after write number ``since``.
 
@@ -135,6 +139,24 @@ class Store:
         self._now["folders"][table] = [*earlier, [number, folder]]
         return folder
 
+    def write_runs(self, table: str, rows: DataFrame, run: str, runs: int, place: int, writes: int) -> DataFrame:
+        """Add what each of ``runs`` runs writes to ``table``, at once: a folder for each run that has rows.
+
+        Column ``run`` counts the runs from 0, and ``rows`` hold one row for each key and run. The folders are numbered as
+        if the runs had come one after the other, each with as many ``writes``, of which this one is at ``place``. Returns
+        the stored rows with their ``run``.
+        """
+        number = (F.col(run) * writes + place).cast("long")
+        base = f"{self.root}/{table}/runs-{uuid.uuid4().hex[:8]}"
+        conform(rows, table, number.alias(WRITE), number.alias("write")).write.partitionBy("write").parquet(base)
+        path, fs = self._path(base)
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        found = sorted((int(n.removeprefix("write=")), f"{base}/{n}") for n in names if n.startswith("write="))
+        self._now["folders"][table] = [*self._now["folders"].get(table, []), *[list(f) for f in found]]
+        self._now["writes"] = max(self._now["writes"], (runs - 1) * writes + place)
+        stored = self._rows(table, [folder for _, folder in found])
+        return stored.withColumn(run, ((F.col(WRITE) - place) / writes).cast("int")).drop(WRITE)
+
     def reset(self, table: str) -> None:
         self.write(table, self.spark.createDataFrame([], TABLES[table].schema), replace=True)
 
